@@ -1,0 +1,4 @@
+"""Reference SQL (DuckDB dialect) stating what each job returns, over the landed tables
+registered as views under their own names. Tests compare the Spark jobs with these."""
+
+REFERENCE_SQL: dict[str, str] = {}
