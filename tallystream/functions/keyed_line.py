@@ -22,7 +22,7 @@ def decode_keyed_lines(df: DataFrame, value_col: str = "value", keep: list[str]
     staged = df.select(*keep, toks.alias("__t"))
     second = F.get(F.col("__t"), 1)
     ts_num = F.expr("try_cast(get(__t, 1) AS BIGINT)")
-    ok = F.coalesce((F.size("__t") >= 2) & second.rlike(r"^[+-]?[0-9]+$") & ts_num.isNotNull(),
+    ok = F.coalesce((F.size("__t") >= 2) & second.rlike(r"^[+-]?[0-9]+\z") & ts_num.isNotNull(),
                     F.lit(False))
     return (staged.withColumn(flag, ok)
             .select(*keep,

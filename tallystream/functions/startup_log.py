@@ -75,7 +75,7 @@ def decode_startup_log(df: DataFrame, value_col: str = "value", keep: list[str]
     staged = df.select(*keep, F.col(value_col).alias("__raw"), parsed.alias("__p"))
     ts_text = F.col("__p.ts")
     ts_num = F.expr("try_cast(__p.ts AS BIGINT)")
-    ts_ok = ts_text.isNull() | (ts_text.rlike(r"^-?[0-9]+$") & ts_num.isNotNull())
+    ts_ok = ts_text.isNull() | (ts_text.rlike(r"^-?[0-9]+\z") & ts_num.isNotNull())
     ok = is_json_object_text(F.col("__raw"), F.col("__p")) & F.coalesce(ts_ok, F.lit(False))
     fields = [F.when(F.col(flag), F.col(f"__p.{name}")).alias(name) for name in TEXT_FIELDS]
     ts = F.when(F.col(flag), F.coalesce(ts_num, F.lit(0).cast("bigint"))).alias("ts")
