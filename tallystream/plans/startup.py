@@ -182,12 +182,13 @@ def channel_processing_time_sliding(spark: SparkSession, folder: str, size_ms: i
 
 # -- routes ---------------------------------------------------------------------------------
 
-ROUTE_RULES = [("apple", F.col("ch") == F.lit("appstore"))]
+APPLE_CHANNEL = "appstore"
 OTHER_ROUTE = "other"
 
 
 def tag_routes(recs: DataFrame) -> DataFrame:
-    return split_routes(recs, ROUTE_RULES, OTHER_ROUTE)
+    """Route ``apple`` for channel appstore exactly, ``other`` for the rest (null included)."""
+    return split_routes(recs, [("apple", F.col("ch") == F.lit(APPLE_CHANNEL))], OTHER_ROUTE)
 
 
 def route_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,7 +230,7 @@ def union_routes_to_topic(spark: SparkSession, folder: str) -> DataFrame:
 def appstore_records(spark: SparkSession, folder: str) -> DataFrame:
     """Device, user and event time of every record of channel appstore (append-only)."""
     recs = decoded_records(startup_raw(spark, folder))
-    return recs.where(F.col("ch") == "appstore").select("kafka_partition", "msg_offset", "mid", "uid", "ts")
+    return recs.where(F.col("ch") == APPLE_CHANNEL).select("kafka_partition", "msg_offset", "mid", "uid", "ts")
 
 
 # -- replay positions -----------------------------------------------------------------------
