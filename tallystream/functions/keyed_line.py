@@ -24,12 +24,14 @@ def decode_keyed_lines(df: DataFrame, value_col: str = "value", keep: list[str]
     ts_num = F.expr("try_cast(get(__t, 1) AS BIGINT)")
     ok = F.coalesce((F.size("__t") >= 2) & second.rlike(r"^[+-]?[0-9]+\z") & ts_num.isNotNull(),
                     F.lit(False))
-    return (staged.withColumn(flag, ok)
-            .select(*keep,
-                    F.when(F.col(flag), F.get(F.col("__t"), 0)).alias("key"),
-                    F.when(F.col(flag), ts_num).alias("ts"),
-                    F.when(F.col(flag), F.lit(1)).cast("int").alias("n"),
-                    flag))
+    checked = staged.select(*keep, "__t", ok.alias("__ok"))
+    fenced = checked.select(F.inline(F.array(F.struct(*[F.col(c) for c in keep], "__t", "__ok"))))
+    valid = F.col("__ok")
+    return fenced.select(*keep,
+                         F.when(valid, F.get(F.col("__t"), 0)).alias("key"),
+                         F.when(valid, F.expr("try_cast(get(__t, 1) AS BIGINT)")).alias("ts"),
+                         F.when(valid, F.lit(1)).cast("int").alias("n"),
+                         valid.alias(flag))
 
 
 def tap_line(label: str, *cols: Column) -> Column:

@@ -69,6 +69,10 @@ def decode_startup_log(df: DataFrame, value_col: str = "value", keep: list[str]
 
     ``keep`` lists input columns to carry along (all input columns when None). Rows whose
     flag is false are rejects; their record fields are null.
+
+    The decoded row is produced by a one-element generator, so a later filter on ``flag``
+    stays above the parse instead of being pushed below it (which would parse each message
+    once per reference).
     """
     keep = list(df.columns) if keep is None else list(keep)
     parsed = F.from_json(F.col(value_col), _PARSE_SCHEMA, _JSON_OPTIONS)
@@ -77,10 +81,11 @@ def decode_startup_log(df: DataFrame, value_col: str = "value", keep: list[str]
     ts_num = F.expr("try_cast(__p.ts AS BIGINT)")
     ts_ok = ts_text.isNull() | (ts_text.rlike(r"^-?[0-9]+\z") & ts_num.isNotNull())
     ok = is_json_object_text(F.col("__raw"), F.col("__p")) & F.coalesce(ts_ok, F.lit(False))
-    fields = [F.when(F.col(flag), F.col(f"__p.{name}")).alias(name) for name in TEXT_FIELDS]
-    ts = F.when(F.col(flag), F.coalesce(ts_num, F.lit(0).cast("bigint"))).alias("ts")
-    return (staged.withColumn(flag, ok)
-            .select(*keep, *fields, ts, flag))
+    checked = staged.select(*keep, "__p", ok.alias("__ok"))
+    fenced = checked.select(F.inline(F.array(F.struct(*[F.col(c) for c in keep], "__p", "__ok"))))
+    fields = [F.when(F.col("__ok"), F.col(f"__p.{name}")).alias(name) for name in TEXT_FIELDS]
+    ts = F.when(F.col("__ok"), F.coalesce(F.expr("try_cast(__p.ts AS BIGINT)"), F.lit(0).cast("bigint")))
+    return fenced.select(*keep, *fields, ts.alias("ts"), F.col("__ok").alias(flag))
 
 
 def render_startup_log(prefix: str = "StartUpLog") -> Column:

@@ -40,9 +40,10 @@ def bucket_width(df: DataFrame, order_value: Column, rows_per_bucket: int = DEFA
 
 
 def floor_bucket(order_value: Column, width: int) -> Column:
-    """Bucket number ``floor(order_value / width)`` with integer arithmetic."""
+    """Bucket id of an integer value: the largest multiple of ``width`` not above it.
+    Non-decreasing in the value, exact in integer arithmetic."""
     value = order_value.cast("long")
-    return ((value - F.pmod(value, F.lit(width))) / F.lit(width)).cast("long")
+    return value - F.pmod(value, F.lit(width).cast("long"))
 
 
 def _key_slots(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
@@ -53,7 +54,7 @@ def _key_slots(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
         dtype = df.schema[name].dataType
         if isinstance(dtype, T.StringType):
             filler = F.lit("")
-        elif isinstance(dtype, (T.NumericType,)):
+        elif isinstance(dtype, T.NumericType):
             filler = F.lit(0).cast(dtype)
         elif isinstance(dtype, T.BooleanType):
             filler = F.lit(False)
@@ -65,31 +66,61 @@ def _key_slots(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
     return df, slots
 
 
+def _restore_keys(df: DataFrame, keys: list[str], types: dict) -> list[Column]:
+    return [F.when(F.col(f"__kn{i}"), F.lit(None).cast(types[k])).otherwise(F.col(f"__kv{i}")).alias(k)
+            for i, k in enumerate(keys)]
+
+
+def _stage(df: DataFrame, keys: list[str], bucket: Column) -> tuple[DataFrame, list[str], list[str], dict]:
+    """Keys as null-safe slots plus the bucket, hash-partitioned on (slots, bucket). Only the
+    slots, bucket and the frame's other columns cross the shuffle; the key columns are rebuilt
+    from the slots afterwards, so every branch reading the shuffle needs the same columns and
+    Spark reuses the one exchange."""
+    types = {k: df.schema[k].dataType for k in keys}
+    payload = [c for c in df.columns if c not in keys]
+    slots_df, slots = _key_slots(df, keys)
+    part = slots + ["__b"]
+    staged = slots_df.select(*slots, F.coalesce(bucket, F.lit(0).cast("long")).alias("__b"),
+                             *payload).repartition(*part)
+    return staged, slots, part, types
+
+
+def _prefix_before(totals: DataFrame, slots: list[str], part: list[str], sums: dict) -> DataFrame:
+    """Per (key, bucket): sums of the per-bucket totals over the key's earlier buckets."""
+    before = Window.partitionBy(*slots).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(*part, *[F.coalesce(F.sum(src).over(before), F.lit(0)).cast("long").alias(dst)
+                                  for src, dst in sums.items()])
+
+
 def running_count(df: DataFrame, keys: list[str], order: list[Column | str], bucket: Column,
                   out: str = "cnt", dedupe_on: list[str] | None = None) -> DataFrame:
     """Adds ``out``: the 1-based position of each row among its key's rows in ``order``.
 
     ``bucket`` must be non-decreasing along ``order`` (for example an arrival-time bucket
-    when arrival time leads the order). ``dedupe_on`` names columns that identify a row; rows
-    repeating an identity are dropped first, inside the same shuffle (copies must share key
-    and bucket, as whole-row copies do).
+    when arrival time leads the order). ``dedupe_on`` names columns that identify a record:
+    rows tying on the whole ``order`` (which must include those columns) are copies of one
+    record and are kept once. Copies must share key and bucket, as whole-row copies do; they
+    are dropped inside the same shuffle and sort as the numbering.
     """
-    slots_df, slots = _key_slots(df, keys)
-    staged = slots_df.withColumn("__b", bucket)
-    part = slots + ["__b"]
-    staged = staged.repartition(*part)
+    staged, slots, part, types = _stage(df, keys, bucket)
+    w = Window.partitionBy(*part).orderBy(*order)
     if dedupe_on:
-        staged = staged.dropDuplicates(part + list(dedupe_on))
-    local = staged.withColumn(
-        "__pos", F.row_number().over(Window.partitionBy(*part).orderBy(*order)).cast("long"))
+        names = {o for o in order if isinstance(o, str)}
+        missing = [c for c in dedupe_on if c not in names]
+        if missing:
+            raise ValueError(f"order must include the identity columns {missing}")
+        ident = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
+        local = (staged.withColumn("__pos", F.dense_rank().over(w).cast("long"))
+                 .withColumn("__dup", F.coalesce(F.lag(ident).over(w).eqNullSafe(ident), F.lit(False)))
+                 .where(~F.col("__dup")).drop("__dup"))
+    else:
+        local = staged.withColumn("__pos", F.row_number().over(w).cast("long"))
     totals = local.groupBy(*part).agg(F.max("__pos").alias("__n"))
-    prefix = totals.select(
-        *part,
-        F.coalesce(F.sum("__n").over(Window.partitionBy(*slots).orderBy("__b")
-                                     .rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).cast("long").alias("__base"))
-    joined = local.join(prefix, on=part, how="inner")
-    return joined.withColumn(out, F.col("__base") + F.col("__pos")).drop(*part, "__pos", "__base")
+    prefix = _prefix_before(totals, slots, part, {"__n": "__base"})
+    joined = local.join(prefix, on=part, how="left")
+    rest = [c for c in staged.columns if c not in part]
+    return joined.select(*_restore_keys(joined, keys, types), *rest,
+                         (F.col("__base") + F.col("__pos")).alias(out))
 
 
 def running_sum(df: DataFrame, keys: list[str], order: list[Column | str], bucket: Column,
@@ -97,21 +128,18 @@ def running_sum(df: DataFrame, keys: list[str], order: list[Column | str], bucke
     """Adds ``out``: per key, the sum of ``value`` over rows at or before this one in
     ``order``; optionally ``position`` too (the 1-based running count). Same bucketed plan as
     :func:`running_count`."""
-    slots_df, slots = _key_slots(df, keys)
-    part = slots + ["__b"]
-    staged = slots_df.withColumn("__b", bucket).repartition(*part)
+    staged, slots, part, types = _stage(df, keys, bucket)
     w_local = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = (staged.withColumn("__pos", F.count(F.lit(1)).over(w_local).cast("long"))
              .withColumn("__acc", F.sum(value).over(w_local)))
     totals = local.groupBy(*part).agg(F.max("__pos").alias("__n"), F.sum(value).alias("__s"))
-    before = Window.partitionBy(*slots).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = totals.select(*part,
-                           F.coalesce(F.sum("__n").over(before), F.lit(0)).cast("long").alias("__nb"),
-                           F.coalesce(F.sum("__s").over(before), F.lit(0)).alias("__sb"))
-    joined = local.join(prefix, on=part, how="inner").withColumn(out, F.col("__sb") + F.col("__acc"))
+    prefix = _prefix_before(totals, slots, part, {"__n": "__nb", "__s": "__sb"})
+    joined = local.join(prefix, on=part, how="left")
+    rest = [c for c in staged.columns if c not in part]
+    cols = [*_restore_keys(joined, keys, types), *rest, (F.col("__sb") + F.col("__acc")).alias(out)]
     if position:
-        joined = joined.withColumn(position, F.col("__nb") + F.col("__pos"))
-    return joined.drop(*part, "__pos", "__acc", "__nb", "__sb")
+        cols.append((F.col("__nb") + F.col("__pos")).alias(position))
+    return joined.select(*cols)
 
 
 def count_window(df: DataFrame, keys: list[str], order: list[Column | str], bucket: Column,
