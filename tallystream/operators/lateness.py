@@ -9,19 +9,20 @@ sees the whole input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .ordered import DEFAULT_ROWS_PER_BUCKET, running_max_global
+from .ordered import running_max_global
 from .windows import window_start
 
 
-def late_rows(df: DataFrame, arrival: str, ts: str, size_ms: int, delay_ms: int = 0,
-              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def late_rows(df: DataFrame, arrival: list[Column | str], bucket: Column, ts: str, size_ms: int,
+              delay_ms: int = 0) -> DataFrame:
     """Rows dropped by a watermark of ``max(ts seen) - delay_ms`` from tumbling windows of
-    ``size_ms``; adds watermark_ms and window_end_ms. ``arrival`` must be unique per row."""
-    marked = running_max_global(df, order=arrival, value=ts, out="__maxts",
-                                rows_per_bucket=rows_per_bucket)
+    ``size_ms``; adds watermark_ms and window_end_ms. ``arrival`` must order rows totally;
+    ``bucket`` is non-decreasing along it (see
+    :func:`tallystream.operators.ordered.running_max_global`)."""
+    marked = running_max_global(df, order=arrival, bucket=bucket, value=ts, out="__maxts")
     watermark = F.col("__maxts") - F.lit(delay_ms)
     end = window_start(F.col(ts), size_ms) + F.lit(size_ms)
     return (marked.withColumn("watermark_ms", watermark)

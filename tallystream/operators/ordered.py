@@ -171,22 +171,22 @@ def count_window(df: DataFrame, keys: list[str], order: list[Column | str], buck
             .drop(*slots, "__k", "__S", "__S_old"))
 
 
-def running_max_global(df: DataFrame, order: str, value: str, out: str,
-                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, inclusive: bool = False) -> DataFrame:
-    """Adds ``out``: the largest ``value`` over all rows before this one in ``order`` (an
-    integer column, unique per row), or including it when ``inclusive``; null for none.
-
-    The global order is cut into ranges of ``order``; each range is handled in its own task,
-    and the maxima of earlier ranges come from a small per-range table.
+def running_max_global(df: DataFrame, order: list[Column | str], bucket: Column, value: str, out: str,
+                       inclusive: bool = False) -> DataFrame:
+    """Adds ``out``: the largest ``value`` over all rows before this one in ``order`` (or up to
+    and including it when ``inclusive``); null when there is none. ``order`` must be total
+    (no ties) and ``bucket`` non-decreasing along it.
+
+    The global order is cut into buckets; each bucket is handled by its own task, and the
+    maxima of earlier buckets come from a small per-bucket table (one row per bucket).
     """
-    width = bucket_width(df, F.col(order), rows_per_bucket)
-    staged = df.withColumn("__b", floor_bucket(F.col(order), width)).repartition("__b")
+    staged = df.withColumn("__b", F.coalesce(bucket, F.lit(0).cast("long"))).repartition("__b")
     frame_end = 0 if inclusive else -1
     local = staged.withColumn(
-        "__m", F.max(value).over(Window.partitionBy("__b").orderBy(order)
+        "__m", F.max(value).over(Window.partitionBy("__b").orderBy(*order)
                                  .rowsBetween(Window.unboundedPreceding, frame_end)))
     totals = local.groupBy("__b").agg(F.max(value).alias("__bm"))
     prefix = totals.select("__b", F.max("__bm").over(
         Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)).alias("__pm"))
-    joined = local.join(prefix, on="__b", how="inner")
+    joined = local.join(prefix, on="__b", how="left")
     return joined.withColumn(out, F.greatest(F.col("__m"), F.col("__pm"))).drop("__b", "__m", "__pm")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.keyed_line import decode_keyed_lines as _decode, tap_line
 from ..operators.lateness import late_rows
-from ..operators.ordered import DEFAULT_ROWS_PER_BUCKET
+from ..operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_width, floor_bucket
 from ..operators.windows import session_windows, sliding, tumbling
 from ..sources.tables import read_table
 
@@ -23,7 +23,7 @@ def decoded_lines(lines: DataFrame) -> DataFrame:
         .where(F.col("valid")).select("line_id", "key", "ts", "n")
 
 
-def keyed_line_rejects(lines: DataFrame) -> DataFrame:
+def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that do not decode, with line_id and the raw value."""
     return _decode(lines.select("line_id", "value"), keep=["line_id", "value"]) \
         .where(~F.col("valid")).select("line_id", "value")
@@ -67,6 +67,12 @@ def late_rows_dropped(spark: SparkSession, folder: str, size_ms: int = 5_000, de
                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Lines a zero-delay watermark drops from tumbling windows, judged in arrival order."""
     rows = decoded_lines(keyed_lines(spark, folder))
-    dropped = late_rows(rows, arrival="line_id", ts="ts", size_ms=size_ms, delay_ms=delay_ms,
-                        rows_per_bucket=rows_per_bucket)
+    width = bucket_width(rows, F.col("line_id"), rows_per_bucket)
+    dropped = late_rows(rows, ["line_id"], floor_bucket(F.col("line_id"), width), "ts",
+                        size_ms=size_ms, delay_ms=delay_ms)
     return dropped.select("line_id", "key", "ts", "watermark_ms", "window_end_ms")
+
+
+def keyed_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Socket lines that do not decode, with line_id and the raw value, for inspection."""
+    return rejected_lines(keyed_lines(spark, folder))

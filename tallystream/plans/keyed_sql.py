@@ -63,3 +63,15 @@ SELECT line_id, key, ts, watermark_ms, window_end_ms FROM (
     FROM valid
 ) WHERE watermark_ms IS NOT NULL AND window_end_ms - 1 <= watermark_ms
 """
+
+REJECTED_KEYED_LINES_SQL = """
+WITH tokenized AS (
+    SELECT line_id, value,
+           CASE WHEN value <> '' AND rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                ELSE string_split(rtrim(value, ' '), ' ') END AS toks
+    FROM keyed_lines
+)
+SELECT line_id, value FROM tokenized
+WHERE NOT COALESCE(len(toks) >= 2 AND regexp_full_match(toks[2], '[+-]?[0-9]+')
+                   AND TRY_CAST(toks[2] AS BIGINT) IS NOT NULL, false)
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.startup_log import (STARTUP_LOG_FIELDS, decode_startup_log, is_json_object_text,
                                      render_startup_log, strip_json_ws)
 from ..operators.changelog import adds_only, retract_log
+from ..operators.lateness import late_rows
 from ..operators.ordered import (DEFAULT_ROWS_PER_BUCKET, bucket_width, count_window, floor_bucket,
                                  running_count, running_sum)
 from ..operators.routing import connect_map, route_totals as _route_totals, select_route, split_routes
@@ -180,6 +181,18 @@ def channel_processing_time_sliding(spark: SparkSession, folder: str, size_ms: i
                    [F.count(F.lit(1)).alias("cnt")])
 
 
+def startup_late_records(spark: SparkSession, folder: str, size_ms: int = 10_000, delay_ms: int = 0,
+                         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Records that an event-time watermark (largest ``ts`` seen in arrival order, minus
+    ``delay_ms``) would drop from the channel tumbling windows: their window had already
+    fired when they arrived. Shows how much a live windowed count misses for a given delay."""
+    raw = startup_raw(spark, folder)
+    recs = decoded_records(raw, extra=["topic", "kafka_ts"]).select(*RECORD_ID, "kafka_ts", "ch", "ts")
+    dropped = late_rows(recs, ARRIVAL_ORDER, _arrival_bucket(raw, rows_per_bucket), "ts",
+                        size_ms=size_ms, delay_ms=delay_ms)
+    return dropped.select("kafka_partition", "msg_offset", "ch", "ts", "watermark_ms", "window_end_ms")
+
+
 # -- routes ---------------------------------------------------------------------------------
 
 APPLE_CHANNEL = "appstore"

@@ -192,3 +192,13 @@ SELECT kafka_partition, msg_offset,
            coalesce(logHourMinute, 'null'), CAST(ts AS VARCHAR)) || ')' AS value
 FROM decoded
 """
+
+LATE_STARTUP_RECORDS_SQL = _STARTUP_CTES + """
+SELECT kafka_partition, msg_offset, ch, ts, watermark_ms, window_end_ms FROM (
+    SELECT kafka_partition, msg_offset, ch, ts,
+           max(ts) OVER (ORDER BY kafka_ts, kafka_partition, msg_offset, topic
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark_ms,
+           ts - ((ts % 10000) + 10000) % 10000 + 10000 AS window_end_ms
+    FROM decoded
+) WHERE watermark_ms IS NOT NULL AND window_end_ms - 1 <= watermark_ms
+"""

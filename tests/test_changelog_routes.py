@@ -57,6 +57,6 @@ def test_late_rows(spark):
     rows = [(1, "k", 1000), (2, "k", 7000), (3, "k", 2000), (4, "k", 3000), (5, "k", 6000), (6, "k", 12000),
             (7, "j", 9999), (8, "j", 4999)]
     df = spark.createDataFrame(rows, "line_id long, key string, ts long")
-    out = late_rows(df, "line_id", "ts", 5000, rows_per_bucket=2)
+    out = late_rows(df, ["line_id"], floor_bucket(F.col("line_id"), 2), "ts", 5000)
     assert sorted((r["line_id"], r["watermark_ms"], r["window_end_ms"]) for r in out.collect()) == [
         (3, 7000, 5000), (4, 7000, 5000), (7, 12000, 10000), (8, 12000, 5000)]

@@ -42,6 +42,8 @@ JOBS = [
     (keyed.keyed_sliding_sum, keyed_sql.KEYED_SLIDING_COUNTS_SQL),
     (keyed.detail_tap_lines, keyed_sql.DETAIL_TAP_LINES_SQL),
     (keyed.late_rows_dropped, keyed_sql.LATE_DROPPED_LINES_SQL),
+    (keyed.keyed_line_rejects, keyed_sql.REJECTED_KEYED_LINES_SQL),
+    (startup.startup_late_records, startup_sql.LATE_STARTUP_RECORDS_SQL),
 ]
 
 # Jobs whose order-dependent work is cut into buckets; run again with tiny buckets so rows
@@ -53,6 +55,7 @@ BUCKETED = [
     (words.running_word_count, words_sql.RUNNING_WORD_COUNTS_SQL),
     (keyed.keyed_session_sum, keyed_sql.KEYED_SESSION_COUNTS_SQL),
     (keyed.late_rows_dropped, keyed_sql.LATE_DROPPED_LINES_SQL),
+    (startup.startup_late_records, startup_sql.LATE_STARTUP_RECORDS_SQL),
 ]
 
 

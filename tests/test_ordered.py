@@ -70,7 +70,7 @@ def test_global_running_max(spark):
     rng = random.Random(5)
     rows = [(i, rng.randint(-100, 100)) for i in range(500)]
     df = spark.createDataFrame(rows, "seq long, v long")
-    got = {r["seq"]: r["m"] for r in running_max_global(df, "seq", "v", "m", rows_per_bucket=37).collect()}
+    got = {r["seq"]: r["m"] for r in running_max_global(df, ["seq"], floor_bucket(F.col("seq"), 37), "v", "m").collect()}
     best, want = None, {}
     for seq, v in rows:
         want[seq] = best
