@@ -43,7 +43,9 @@ def floor_bucket(order_value: Column, width: int) -> Column:
     """Bucket id of an integer value: the largest multiple of ``width`` not above it.
     Non-decreasing in the value, exact in integer arithmetic."""
     value = order_value.cast("long")
-    return value - F.pmod(value, F.lit(width).cast("long"))
+    # Values within one width of the smallest long share the lowest bucket.
+    return F.coalesce(F.try_subtract(value, F.pmod(value, F.lit(width).cast("long"))),
+                      F.lit(-(2 ** 63)).cast("long"))
 
 
 def _key_slots(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:

@@ -18,8 +18,14 @@ from .ordered import DEFAULT_ROWS_PER_BUCKET, _key_slots, bucket_width, floor_bu
 
 
 def window_start(ts: Column, size_ms: int) -> Column:
-    """Start of the tumbling window holding ``ts``: ``floor(ts / size) * size``."""
-    return ts - F.pmod(ts, F.lit(size_ms))
+    """Start of the tumbling window holding ``ts``: ``floor(ts / size) * size`` (null where
+    that falls outside the long range)."""
+    return F.try_subtract(ts, F.pmod(ts, F.lit(size_ms).cast("long")))
+
+
+def window_end(start: Column, size_ms: int) -> Column:
+    """``start + size`` (null where that falls outside the long range)."""
+    return F.try_add(start, F.lit(size_ms).cast("long"))
 
 
 def _first_by_arrival(first_col: str | None, arrival: str | None):
@@ -38,7 +44,7 @@ def tumbling(df: DataFrame, keys: list[str], ts: str, size_ms: int, measures: li
     grouped = df.groupBy(*keys, start.alias("window_start_ms"))
     out = grouped.agg(*_first_by_arrival(first_col, arrival), *measures)
     return out.select(*keys, "window_start_ms",
-                      (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
+                      window_end(F.col("window_start_ms"), size_ms).alias("window_end_ms"),
                       *[c for c in out.columns if c not in (*keys, "window_start_ms")])
 
 
@@ -51,12 +57,13 @@ def sliding(df: DataFrame, keys: list[str], ts: str, size_ms: int, slide_ms: int
     copies = -(-size_ms // slide_ms)
     last = window_start(F.col(ts), slide_ms)
     expanded = (df.select("*", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("__i"))
-                .withColumn("__s", last - F.col("__i") * F.lit(slide_ms))
-                .where(F.col(ts) < F.col("__s") + F.lit(size_ms)))
+                .withColumn("__s", F.try_subtract(last, F.col("__i") * F.lit(slide_ms).cast("long")))
+                .where(F.col("__s").isNotNull()
+                       & (F.coalesce(window_end(F.col("__s"), size_ms) > F.col(ts), F.lit(True)))))
     grouped = expanded.groupBy(*keys, F.col("__s").alias("window_start_ms"))
     out = grouped.agg(*_first_by_arrival(first_col, arrival), *measures)
     return out.select(*keys, "window_start_ms",
-                      (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
+                      window_end(F.col("window_start_ms"), size_ms).alias("window_end_ms"),
                       *[c for c in out.columns if c not in (*keys, "window_start_ms")])
 
 
@@ -107,7 +114,7 @@ def session_windows(df: DataFrame, keys: list[str], ts: str, gap_ms: int, arriva
                    F.sum("__cnt").alias("__cnt"),
                    F.min_by(F.col("__first"), F.col("__first.__a")).alias("__first")))
     cols = [*keys, F.col("__lo").alias("window_start_ms"),
-            (F.col("__hi") + F.lit(gap_ms)).alias("window_end_ms")]
+            window_end(F.col("__hi"), gap_ms).alias("window_end_ms")]
     if first_col:
         cols.append(F.col("__first.__f").alias(f"first_{first_col}"))
     cols.append(F.col("__cnt").alias("cnt"))

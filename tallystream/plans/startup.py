@@ -22,7 +22,7 @@ from ..operators.ordered import (DEFAULT_ROWS_PER_BUCKET, bucket_width, count_wi
 from ..operators.routing import connect_map, route_totals as _route_totals, select_route, split_routes
 from ..operators.windows import sliding, tumbling
 from ..sources.tables import read_table
-from ..sources.topic import RECORD_ID, consumer_lag, land_records, pending_records
+from ..sources.topic import RECORD_ID, consumer_lag, distinct_records, land_records, pending_records
 
 TOPIC = "app_startup"
 CONSUMER_GROUP = "startup_app"
@@ -47,7 +47,7 @@ def decoded_records(raw: DataFrame, extra: list[str] | None = None) -> DataFrame
     extra = list(extra or [])
     dec = _decoded_all(raw).where(F.col("decoded"))
     keep = list(dict.fromkeys([*RECORD_ID, *extra, *STARTUP_LOG_FIELDS]))
-    return dec.select(*keep).dropDuplicates(RECORD_ID).select(*RECORD_COLUMNS, *extra)
+    return distinct_records(dec.select(*keep)).select(*RECORD_COLUMNS, *extra)
 
 
 def _arrival_bucket(raw: DataFrame, rows_per_bucket: int):
@@ -74,8 +74,7 @@ def decode_startup_messages(spark: SparkSession, folder: str) -> DataFrame:
 def startup_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine: distinct records whose message does not decode, with the raw value."""
     dec = _decoded_all(startup_raw(spark, folder)).where(~F.col("decoded"))
-    return dec.select(*RECORD_ID, "value").dropDuplicates(RECORD_ID) \
-              .select("kafka_partition", "msg_offset", "value")
+    return distinct_records(dec.select(*RECORD_ID, "value")).select("kafka_partition", "msg_offset", "value")
 
 
 def land_startup_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,8 +263,7 @@ def consumer_group_lag(spark: SparkSession, folder: str, topic: str = TOPIC) ->
 
 def search_documents(raw: DataFrame, index: str = TOPIC) -> DataFrame:
     """Index payloads: every distinct record whose value is one JSON object, whole."""
-    landed = raw.select(*RECORD_ID, "value").dropDuplicates(RECORD_ID)
-    docs = landed.where(is_json_object_text(F.col("value")))
+    docs = distinct_records(raw.select(*RECORD_ID, "value").where(is_json_object_text(F.col("value"))))
     doc_id = F.concat_ws("-", "topic", F.col("kafka_partition").cast("string"),
                          F.col("msg_offset").cast("string"))
     return docs.select(F.lit(index).alias("index"), doc_id.alias("doc_id"),

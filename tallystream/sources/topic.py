@@ -28,10 +28,17 @@ LANDED_SCHEMA = T.StructType([
 ])
 
 
+def distinct_records(df: DataFrame) -> DataFrame:
+    """One row per record identity. Rows sharing an identity are whole-row copies, so this is
+    a ``distinct`` over the given columns: a hash aggregate on grouping keys, with copies
+    already dropped inside each task before the shuffle."""
+    return df.distinct()
+
+
 def land_records(raw: DataFrame) -> DataFrame:
     """One row per record identity, values byte for byte (nothing is parsed)."""
-    return raw.dropDuplicates(RECORD_ID).select(
-        "topic", "kafka_partition", "msg_offset", "kafka_ts", "msg_key", "value")
+    return distinct_records(raw.select(
+        "topic", "kafka_partition", "msg_offset", "kafka_ts", "msg_key", "value"))
 
 
 def current_commits(offsets: DataFrame, group_id: str | None = None,
@@ -60,7 +67,7 @@ def pending_records(raw: DataFrame, offsets: DataFrame, group_id: str, topic: st
     records = raw.where(F.col("topic") == topic)
     pending = (records.join(F.broadcast(commits), on="kafka_partition", how="inner")
                .where(F.col("msg_offset") >= F.col("committed_offset")))
-    return pending.dropDuplicates(RECORD_ID).select("kafka_partition", "msg_offset", "kafka_ts", "value")
+    return distinct_records(pending.select("kafka_partition", "msg_offset", "kafka_ts", "value"))
 
 
 def consumer_lag(raw: DataFrame, offsets: DataFrame, topic: str) -> DataFrame:
