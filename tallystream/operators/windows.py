@@ -81,11 +81,12 @@ def session_windows(df: DataFrame, keys: list[str], ts: str, gap_ms: int, arriva
     sessions are already final.
     """
     width = bucket_width(df, F.col(ts), rows_per_bucket)
+    types = {k: df.schema[k].dataType for k in keys}
     slots_df, slots = _key_slots(df, keys)
     part = slots + ["__b"]
     weight = F.col(count_col).cast("long") if count_col else F.lit(1).cast("long")
-    carry = F.col(first_col) if first_col else F.lit(None)
-    staged = (slots_df.select(*keys, *slots, F.col(ts).alias("__t"), F.col(arrival).alias("__a"),
+    carry = F.col(first_col) if first_col else F.lit(None).cast("long")
+    staged = (slots_df.select(*slots, F.col(ts).alias("__t"), F.col(arrival).alias("__a"),
                               weight.alias("__w"), carry.alias("__f"))
               .withColumn("__b", floor_bucket(F.col("__t"), width))
               .repartition(*part))
@@ -94,11 +95,11 @@ def session_windows(df: DataFrame, keys: list[str], ts: str, gap_ms: int, arriva
              .withColumn("__new", F.when(F.col("__prev").isNull()
                                          | (F.col("__t") - F.col("__prev") > F.lit(gap_ms)), 1).otherwise(0))
              .withColumn("__sid", F.sum("__new").over(w_order.rowsBetween(Window.unboundedPreceding, 0))))
+    # Fixed-width buffers only, so both aggregates below are hash aggregates.
     pieces = (local.groupBy(*part, "__sid")
-              .agg(*[F.first(k).alias(k) for k in keys],
-                   F.min("__t").alias("__lo"), F.max("__t").alias("__hi"),
+              .agg(F.min("__t").alias("__lo"), F.max("__t").alias("__hi"),
                    F.sum("__w").alias("__cnt"),
-                   F.min_by(F.struct("__a", "__f"), F.col("__a")).alias("__first")))
+                   F.min("__a").alias("__fa"), F.min_by("__f", "__a").alias("__ff")))
     pieces = pieces.withColumn("__last_sid", F.max("__sid").over(Window.partitionBy(*part)))
     edge = (F.col("__sid") == 1) | (F.col("__sid") == F.col("__last_sid"))
     inner = pieces.where(~edge)
@@ -109,13 +110,14 @@ def session_windows(df: DataFrame, keys: list[str], ts: str, gap_ms: int, arriva
                                           | (F.col("__lo") - F.col("__prev_hi") > F.lit(gap_ms)), 1).otherwise(0))
               .withColumn("__mid", F.sum("__new").over(w_key.rowsBetween(Window.unboundedPreceding, 0)))
               .groupBy(*slots, "__mid")
-              .agg(*[F.first(k).alias(k) for k in keys],
-                   F.min("__lo").alias("__lo"), F.max("__hi").alias("__hi"),
+              .agg(F.min("__lo").alias("__lo"), F.max("__hi").alias("__hi"),
                    F.sum("__cnt").alias("__cnt"),
-                   F.min_by(F.col("__first"), F.col("__first.__a")).alias("__first")))
-    cols = [*keys, F.col("__lo").alias("window_start_ms"),
+                   F.min("__fa").alias("__fa"), F.min_by("__ff", "__fa").alias("__ff")))
+    keys_back = [F.when(F.col(f"__kn{i}"), F.lit(None).cast(types[k])).otherwise(F.col(f"__kv{i}")).alias(k)
+                 for i, k in enumerate(keys)]
+    cols = [*keys_back, F.col("__lo").alias("window_start_ms"),
             window_end(F.col("__hi"), gap_ms).alias("window_end_ms")]
     if first_col:
-        cols.append(F.col("__first.__f").alias(f"first_{first_col}"))
+        cols.append(F.col("__ff").alias(f"first_{first_col}"))
     cols.append(F.col("__cnt").alias("cnt"))
     return inner.select(*cols).unionByName(merged.select(*cols))
