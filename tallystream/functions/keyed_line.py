@@ -34,7 +34,9 @@ def decode_keyed_lines(df: DataFrame, value_col: str = "value", keep: list[str]
                          valid.alias(flag))
 
 
-def tap_line(label: str, *cols: Column) -> Column:
-    """``label> (c1,c2,...)``: the labelled tuple text a printing sink shows."""
+def tap_line(label: str | None, *cols: Column) -> Column:
+    """``label> (c1,c2,...)``, or ``(c1,c2,...)`` without a label: the tuple text a printing
+    sink shows."""
     parts = [F.coalesce(c.cast("string"), F.lit("null")) for c in cols]
-    return F.concat(F.lit(f"{label}> ("), F.concat_ws(",", *parts), F.lit(")"))
+    prefix = f"{label}> (" if label else "("
+    return F.concat(F.lit(prefix), F.concat_ws(",", *parts), F.lit(")"))

@@ -7,11 +7,14 @@ Lines of a file that landed twice count twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.tokens import explode_tokens, split_tokens
 from ..operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_width, floor_bucket, running_count
+from ..sinks.files import read_csv, write_csv, write_tap
+from ..sources.lines import read_text_files
 from ..sources.tables import read_table
 
 # Arrival order of tokens: file landing time, file, line, position in the line.
@@ -34,6 +37,25 @@ def word_count_csv(spark: SparkSession, folder: str) -> DataFrame:
     return count_words(text_lines(spark, folder))
 
 
+def word_count_files(spark: SparkSession, input_path: str, output_path: str,
+                     printed_path: str | None = None) -> DataFrame:
+    """The batch word count job over text files: reads every line under ``input_path``,
+    writes ``word,cnt`` CSV to ``output_path`` (refusing an existing folder) and, with
+    ``printed_path``, the printed ``(word,cnt)`` lines as text. Returns the counts.
+
+    The counts (one row per distinct word) are kept for the two writes instead of being
+    computed twice.
+    """
+    counts = count_words(read_text_files(spark, input_path)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_csv(counts, output_path)
+        if printed_path:
+            write_tap(counts, None, ["word", "cnt"], printed_path)
+    finally:
+        counts.unpersist()
+    return read_csv(spark, output_path, "word string, cnt long")
+
+
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line with its tokens, in order."""
     lines = text_lines(spark, folder)

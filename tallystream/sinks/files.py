@@ -10,16 +10,27 @@ from ..functions.keyed_line import tap_line
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Rows as CSV parts in ``path``: no header, fields quoted only where needed (an empty
-    string is written as ``""``, a null as nothing). Refuses to write into an existing path."""
-    df.write.mode("errorifexists").option("header", "false").csv(path)
+    string is written as ``""``, a null as nothing), leading and trailing white space kept.
+    Refuses to write into an existing path."""
+    (df.write.mode("errorifexists").option("header", "false")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
 
 
-def tap(df: DataFrame, label: str, cols: list[str | Column]) -> DataFrame:
+def read_csv(spark, path: str, schema: str):
+    """Reads what :func:`write_csv` wrote: a quoted empty field is the empty string, not null,
+    and quoted fields may hold line breaks."""
+    return (spark.read.schema(schema).option("nullValue", "\u0001").option("multiLine", "true")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .csv(path))
+
+
+def tap(df: DataFrame, label: str | None, cols: list[str | Column]) -> DataFrame:
     """The rows as printed tap lines ``label> (c1,c2,...)`` in a ``line`` column."""
     return df.select(tap_line(label, *[F.col(c) if isinstance(c, str) else c for c in cols]).alias("line"))
 
 
-def write_tap(df: DataFrame, label: str, cols: list[str | Column], path: str) -> None:
+def write_tap(df: DataFrame, label: str | None, cols: list[str | Column], path: str) -> None:
     """Batch tap: the labelled lines as text files in ``path`` (appending)."""
     tap(df, label, cols).write.mode("append").text(path)
 

@@ -27,8 +27,9 @@ KEYED_LINE_SCHEMA = T.StructType([
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Plain text files as lines: file_path, value, landed_at (the file's modification
-    time). Each file is split across tasks by Spark as usual."""
-    return (spark.read.text(path)
+    time). Lines end at line feeds only, so a carriage return before one stays in the line.
+    Files are split across tasks by Spark as usual."""
+    return (spark.read.option("lineSep", "\n").text(path)
             .select(F.col("_metadata.file_path").alias("file_path"), "value",
                     F.col("_metadata.file_modification_time").alias("landed_at")))
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql.utils import AnalysisException
 
 from tallystream.plans.words import count_words
-from tallystream.sinks.files import tap, write_batch_partition, write_csv
+from tallystream.sinks.files import read_csv, tap, write_batch_partition, write_csv
 from tallystream.sinks.stores import index_documents, insert_once, write_hash_fields
 from tallystream.sinks.topic import land_once
 
@@ -20,8 +20,7 @@ def test_csv_round_trip_and_refusal(spark, tmp_path):
     counts = count_words(spark.createDataFrame([(v,) for v in LINES], "value string"))
     out = str(tmp_path / "wc")
     write_csv(counts, out)
-    # A quoted empty field is the empty word; keep the reader from mapping it to null.
-    back = spark.read.schema("word string, cnt long").option("nullValue", "\u0001").csv(out)
+    back = read_csv(spark, out, "word string, cnt long")
     assert {(r["word"], r["cnt"]) for r in back.collect()} == {
         ("a", 5), ("b", 2), ("", 3), ("a\tb", 1), ("x,y", 1), ("A", 1)}
     text = "".join(open(p).read() for p in glob.glob(out + "/part-*"))
@@ -125,3 +124,18 @@ def test_batch_partition_replay_overwrites(spark, tmp_path):
     write_batch_partition(df, out, 3)
     write_batch_partition(df.limit(1), out, 4)
     assert spark.read.parquet(out).count() == 3
+
+
+def test_word_count_job_over_text_files(spark, tmp_path):
+    from tallystream.plans.words import word_count_files
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    # Made-up text files; the second has Windows line ends, kept inside the last token.
+    (folder / "a.txt").write_text("a b a\na  b\n a\na \n\n  \na\tb\nx,y A\n")
+    (folder / "b.txt").write_bytes(b"a b\r\nb\r\n")
+    counts = word_count_files(spark, str(folder), str(tmp_path / "out"), str(tmp_path / "printed"))
+    assert {(r["word"], r["cnt"]) for r in counts.collect()} == {
+        ("a", 6), ("b", 2), ("b\r", 2), ("", 3), ("a\tb", 1), ("x,y", 1), ("A", 1)}
+    printed = spark.read.text(str(tmp_path / "printed")).collect()
+    assert "(a,6)" in {r["value"] for r in printed}
