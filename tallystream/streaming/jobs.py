@@ -48,13 +48,24 @@ def distinct_deliveries(raw: DataFrame, dedupe_delay: str = "1 hour") -> DataFra
 
 
 def decoded_stream(raw: DataFrame, dedupe_delay: str | None = "1 hour") -> DataFrame:
-    """Decoded start-up records of a topic stream, with kafka_ts and the identity kept."""
+    """Decoded start-up records of a topic stream, with kafka_ts and the identity kept;
+    repeated deliveries are dropped on a ``dedupe_delay`` watermark of the append time."""
     src = distinct_deliveries(raw, dedupe_delay) if dedupe_delay else raw
     dec = decode_startup_log(src.select(*RECORD_ID, "kafka_ts", "value"),
                              keep=[*RECORD_ID, "kafka_ts"])
     return dec.where(F.col("decoded")).drop("decoded")
 
 
+def decoded_event_time_stream(raw: DataFrame, delay: str = "0 seconds") -> DataFrame:
+    """Decoded start-up records with ``rowtime`` (from ``ts``) watermarked ``delay`` behind
+    the largest event time. A query has one watermark, so repeated deliveries are dropped
+    within this one: copies share ``ts``, and a copy arriving after the watermark passed it
+    is late data that the windows drop anyway."""
+    dec = decode_startup_log(raw.select(*RECORD_ID, "kafka_ts", "value"), keep=[*RECORD_ID, "kafka_ts"])
+    timed = with_rowtime(dec.where(F.col("decoded")).drop("decoded"), "ts", delay)
+    return timed.dropDuplicatesWithinWatermark(RECORD_ID)
+
+
 def with_rowtime(df: DataFrame, ts_ms: str = "ts", delay: str = "0 seconds",
                  name: str = "rowtime") -> DataFrame:
     """Event-time attribute from epoch milliseconds, with a watermark ``delay`` behind the
@@ -89,7 +100,7 @@ def channel_tumble_count_stream(raw: DataFrame, size: str = "10 seconds",
                                 delay: str = "0 seconds") -> DataFrame:
     """Per channel and event-time tumbling window, the count of non-null channel values;
     each window is emitted once, when the watermark passes its end (append mode)."""
-    timed = with_rowtime(decoded_stream(raw), "ts", delay)
+    timed = decoded_event_time_stream(raw, delay)
     out = timed.groupBy("ch", F.window("rowtime", size)).agg(F.count("ch").alias("cnt"))
     return out.select("ch", *_window_ms(F.col("window")), "cnt")
 
@@ -108,7 +119,7 @@ def channel_tumble_count_stream_sql(spark: SparkSession, raw: DataFrame, view: s
                                     size: str = "10 seconds", delay: str = "0 seconds") -> DataFrame:
     """The tumbling count as SQL text over the decoded stream registered as ``view``; the
     watermark on ``rowtime`` carries through the view."""
-    with_rowtime(decoded_stream(raw), "ts", delay).createOrReplaceTempView(view)
+    decoded_event_time_stream(raw, delay).createOrReplaceTempView(view)
     return spark.sql(CHANNEL_TUMBLE_STREAM_SQL.format(table=view, size=size))
 
 

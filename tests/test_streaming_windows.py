@@ -81,3 +81,70 @@ def test_decoded_and_rejects_outputs(spark, tmp_path):
     rejects = sorted((r["msg_offset"], r["value"]) for r in spark.read.parquet(str(tmp_path / "rej")).collect())
     assert decoded == [(1, "a", 5), (3, "b", 0)]
     assert rejects == [(2, "{bad"), (4, ""), (5, None), (6, json.dumps({"ts": "soon"}).replace(" ", ""))]
+
+
+START_UP_RECORDS = [
+    {"mid": "m1", "uid": "u1", "ch": "appstore", "ts": 1000},
+    {"mid": "m2", "uid": "u2", "ch": "web", "ts": 2000},
+    {"mid": "m3", "uid": "u3", "ch": "appstore", "ts": 9999},
+    {"mid": "m1", "uid": "u1", "ch": "appstore", "ts": 10000},
+    {"mid": "m4", "uid": "u4", "ch": "AppStore", "ts": 12000},
+    {"mid": "m5", "uid": "u5", "ch": "web", "ts": 31000},
+]
+
+
+def topic_rows(offset, record):
+    import datetime as dt
+    return {"kafka_partition": 0, "msg_offset": offset, "topic": "app_startup",
+            "kafka_ts": dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=offset),
+            "msg_key": None, "value": json.dumps(record)}
+
+
+def test_sql_and_table_tumbling_streams_agree(spark, tmp_path):
+    landing = str(tmp_path / "topic")
+    land_batches(landing, [START_UP_RECORDS[:3], START_UP_RECORDS[3:5], START_UP_RECORDS[5:]],
+                 topic_rows, TOPIC_ARROW)
+    raw = read_topic_stream(spark, "app_startup", landing_path=landing, max_per_trigger=1)
+    table = jobs.start(jobs.channel_tumble_count_stream(raw), str(tmp_path / "ck1"),
+                       fmt="memory", query_name="tumble_table")
+    table.processAllAvailable()
+    table.stop()
+    raw2 = read_topic_stream(spark, "app_startup", landing_path=landing, max_per_trigger=1)
+    sql = jobs.start(jobs.channel_tumble_count_stream_sql(spark, raw2, "startup_stream"),
+                     str(tmp_path / "ck2"), fmt="memory", query_name="tumble_sql")
+    sql.processAllAvailable()
+    sql.stop()
+    want = [("AppStore", 10000, 20000, 1), ("appstore", 0, 10000, 2), ("appstore", 10000, 20000, 1),
+            ("web", 0, 10000, 1)]
+    assert sorted(tuple(r) for r in spark.table("tumble_table").collect()) == want
+    assert sorted(tuple(r) for r in spark.table("tumble_sql").collect()) == want
+
+
+def test_hash_store_stream_holds_final_totals(spark, tmp_path):
+    from test_sinks import FileHashClient, fold_hash
+
+    landing = str(tmp_path / "topic")
+    land_batches(landing, [START_UP_RECORDS[:2], START_UP_RECORDS[2:4], START_UP_RECORDS[4:]],
+                 topic_rows, TOPIC_ARROW)
+    folder = str(tmp_path / "hash")
+    os.makedirs(folder)
+    raw = read_topic_stream(spark, "app_startup", landing_path=landing, max_per_trigger=1)
+    query = jobs.start(jobs.channel_totals_stream(raw), str(tmp_path / "ck"), mode="update",
+                       foreach_batch=outputs.hash_store(lambda: FileHashClient(folder)))
+    query.processAllAvailable()
+    query.stop()
+    assert fold_hash(folder) == {"channel_sum": {"appstore": "3", "web": "2", "AppStore": "1"}}
+
+
+def test_landing_stream_replayed_from_scratch_adds_nothing(spark, tmp_path):
+    landing = str(tmp_path / "topic")
+    records = START_UP_RECORDS + START_UP_RECORDS[:2]
+    land_batches(landing, [records[:4], records[4:]], lambda i, r: topic_rows((i - 1) % 6 + 1, r),
+                 TOPIC_ARROW)
+    table = str(tmp_path / "landed")
+    for run in range(2):
+        raw = read_topic_stream(spark, "app_startup", landing_path=landing, max_per_trigger=1)
+        query = jobs.start(raw, str(tmp_path / f"ck{run}"), foreach_batch=outputs.landing_table(spark, table))
+        query.processAllAvailable()
+        query.stop()
+    assert spark.read.parquet(table).count() == 6
