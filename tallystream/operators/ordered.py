@@ -144,6 +144,61 @@ def running_sum(df: DataFrame, keys: list[str], order: list[Column | str], bucke
     return joined.select(*cols)
 
 
+def running_reduce(df: DataFrame, keys: list[str], order: list[str], bucket: Column, value: str,
+                   combine, out: str) -> DataFrame:
+    """Adds ``out``: per key, ``value`` folded with ``combine`` over rows at or before this one
+    in ``order``. ``combine`` is an associative binary NumPy ufunc (``np.add``,
+    ``np.maximum``, ``np.minimum``, ``np.multiply``, ``np.bitwise_or``, ...), applied with its
+    vectorized ``accumulate``.
+
+    Associativity lets the fold run per (key, bucket) in parallel: each bucket folds its own
+    rows, a small per-key table folds the buckets' totals, and each row combines its bucket's
+    prefix with its local result. ``order`` names plain columns.
+    """
+    import numpy as np
+    import pandas as pd
+
+    staged, slots, part, types = _stage(df, keys, bucket)
+    value_type = df.schema[value].dataType
+    local_schema = T.StructType(staged.schema.fields + [T.StructField("__acc", value_type)])
+
+    def fold_bucket(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values(order, kind="stable", ignore_index=True)
+        frame["__acc"] = combine.accumulate(frame[value].to_numpy())
+        return frame
+
+    local = staged.groupBy(*part).applyInPandas(fold_bucket, local_schema)
+    totals = local.groupBy(*part).agg(F.max_by("__acc", F.struct(*order)).alias("__t"))
+    prefix_schema = T.StructType([f for f in totals.schema.fields if f.name in part]
+                                 + [T.StructField("__p", value_type), T.StructField("__has", T.BooleanType())])
+
+    def fold_prefix(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("__b", kind="stable", ignore_index=True)
+        running = combine.accumulate(frame["__t"].to_numpy())
+        frame["__p"] = np.concatenate([running[:1], running[:-1]]) if len(frame) else running
+        frame["__has"] = np.arange(len(frame)) > 0
+        return frame[[*part, "__p", "__has"]]
+
+    prefix = totals.groupBy(*slots).applyInPandas(fold_prefix, prefix_schema)
+    joined = local.join(prefix, on=part, how="left")
+    folded = F.when(F.col("__has"), _ufunc_column(combine, F.col("__p"), F.col("__acc"))).otherwise(F.col("__acc"))
+    rest = [c for c in staged.columns if c not in part]
+    return joined.select(*_restore_keys(joined, keys, types), *rest, folded.alias(out))
+
+
+def _ufunc_column(combine, left: Column, right: Column) -> Column:
+    """The ufunc as a Spark expression, so the final combine stays in the JVM."""
+    import numpy as np
+
+    table = {np.add: left + right, np.multiply: left * right,
+             np.maximum: F.greatest(left, right), np.minimum: F.least(left, right),
+             np.bitwise_or: left.bitwiseOR(right), np.bitwise_and: left.bitwiseAND(right),
+             np.bitwise_xor: left.bitwiseXOR(right)}
+    if combine not in table:
+        raise ValueError(f"unsupported combine function {combine!r}")
+    return table[combine]
+
+
 def count_window(df: DataFrame, keys: list[str], order: list[Column | str], bucket: Column,
                  size: int, slide: int, value: str | None = None,
                  ordinal: str = "ordinal", total: str = "total",

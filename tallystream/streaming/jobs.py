@@ -176,3 +176,42 @@ def running_word_count_stream(lines: DataFrame) -> DataFrame:
     counted = running_count_stream(tokens, "word", order, ["file_path", "line_no", "token_pos"],
                                    out="running_cnt")
     return counted.select("file_path", "line_no", "token_pos", "word", "running_cnt")
+
+
+def appstore_records_stream(raw: DataFrame) -> DataFrame:
+    """Device, user and event time of channel appstore records; an append-only stream."""
+    recs = decoded_stream(raw)
+    return recs.where(F.col("ch") == "appstore").select("kafka_partition", "msg_offset", "mid", "uid", "ts")
+
+
+def channel_count_changelog_stream(raw: DataFrame) -> DataFrame:
+    """Retract change log of the per-channel count table, from the running-count state:
+    ``(false, previous)`` then ``(true, new)`` per record; the null channel's value stays 0."""
+    from ..operators.changelog import retract_log
+
+    counted = channel_running_count_stream(raw)
+    null_ch = F.col("ch").isNull()
+    log = retract_log(counted, "cnt",
+                      value_of=F.when(null_ch, F.lit(0)).otherwise(F.col("cnt")),
+                      previous_of=F.when(null_ch, F.lit(0)).otherwise(F.col("cnt") - 1))
+    return log.select("kafka_partition", "msg_offset", "is_add", "ch", "cnt")
+
+
+def route_stream(raw: DataFrame, route: str) -> DataFrame:
+    """Decoded records of one route (``apple`` for channel appstore, ``other`` otherwise)."""
+    from ..operators.routing import select_route, split_routes
+
+    tagged = split_routes(decoded_stream(raw), [("apple", F.col("ch") == "appstore")], "other")
+    return select_route(tagged, route)
+
+
+def start_tap(df: DataFrame, label: str | None, cols: list[str], checkpoint: str,
+              path: str | None = None) -> StreamingQuery:
+    """Print a stream's rows as ``label> (c1,c2,...)`` lines: to text files under ``path``,
+    or to the console when no path is given."""
+    from ..sinks.files import tap
+
+    lines = tap(df, label, cols).withColumnRenamed("line", "value")
+    if path:
+        return start(lines, checkpoint, fmt="text", path=path)
+    return start(lines, checkpoint, fmt="console", options={"truncate": "false"})

@@ -76,3 +76,20 @@ def test_global_running_max(spark):
         want[seq] = best
         best = v if best is None else max(best, v)
     assert got == want
+
+
+def test_running_reduce_with_ufuncs_matches_brute_force(spark):
+    import numpy as np
+
+    from tallystream.operators.ordered import running_reduce
+
+    rng = random.Random(9)
+    rows = [(i, rng.choice(["a", "b", None]), rng.randint(-20, 20)) for i in range(300)]
+    df = spark.createDataFrame(rows, "seq long, k string, v long")
+    for combine, op in ((np.add, lambda a, b: a + b), (np.maximum, max), (np.minimum, min)):
+        got = running_reduce(df, ["k"], ["seq"], floor_bucket(F.col("seq"), 17), "v", combine, "r")
+        acc, want = {}, {}
+        for seq, key, value in rows:
+            acc[key] = value if key not in acc else op(acc[key], value)
+            want[seq] = acc[key]
+        assert {r["seq"]: r["r"] for r in got.collect()} == want

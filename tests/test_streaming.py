@@ -119,3 +119,40 @@ def test_channel_totals_stream_final_state(spark, data_root, topic_landing, tmp_
     want = startup.channel_totals(spark, os.path.join(data_root, "odd"))
     problem = diff_rows(spark_rows(spark.table("totals_stream")), spark_rows(want))
     assert not problem, problem
+
+
+def test_changelog_and_appstore_streams_equal_batch(spark, data_root, topic_landing, tmp_path):
+    landing, _ = topic_landing
+    folder = os.path.join(data_root, "odd")
+    raw = read_topic_stream(spark, "app_startup", landing_path=landing, max_per_trigger=2)
+    log = jobs.start(jobs.channel_count_changelog_stream(raw), str(tmp_path / "ck1"), fmt="parquet",
+                     path=str(tmp_path / "log"))
+    log.processAllAvailable()
+    log.stop()
+    problem = diff_rows(spark_rows(spark.read.parquet(str(tmp_path / "log"))),
+                        spark_rows(startup.channel_count_changelog(spark, folder)))
+    assert not problem, problem
+    raw = read_topic_stream(spark, "app_startup", landing_path=landing, max_per_trigger=2)
+    apple = jobs.start(jobs.appstore_records_stream(raw), str(tmp_path / "ck2"), fmt="parquet",
+                       path=str(tmp_path / "apple"))
+    apple.processAllAvailable()
+    apple.stop()
+    problem = diff_rows(spark_rows(spark.read.parquet(str(tmp_path / "apple"))),
+                        spark_rows(startup.appstore_records(spark, folder)))
+    assert not problem, problem
+
+
+def test_tap_stream_writes_labelled_lines(spark, data_root, tmp_path):
+    landing = str(tmp_path / "lines")
+    land_in_pieces(os.path.join(data_root, "sf0.001", "keyed_lines.parquet"), landing, 2, sort_by=["line_id"])
+    from tallystream.sources.lines import KEYED_LINE_SCHEMA
+
+    lines = stream_landed_rows(spark, landing, KEYED_LINE_SCHEMA)
+    rows = jobs.decoded_keyed_stream(lines)
+    query = jobs.start_tap(rows, "detail", ["key", "ts", "n"], str(tmp_path / "ck"), path=str(tmp_path / "tap"))
+    query.processAllAvailable()
+    query.stop()
+    printed = sorted(r["value"] for r in spark.read.text(str(tmp_path / "tap")).collect())
+    from tallystream.plans import keyed
+    want = sorted(r["tap_line"] for r in keyed.detail_tap_lines(spark, os.path.join(data_root, "sf0.001")).collect())
+    assert printed == want
