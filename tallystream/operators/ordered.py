@@ -30,13 +30,19 @@ DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
 def bucket_width(df: DataFrame, order_value: Column, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
     """A bucket width for ``order_value`` (an integer column) that gives about
-    ``rows_per_bucket`` rows per bucket on average, from one pass over that column only."""
-    stats = df.agg(F.count(order_value).alias("n"), F.min(order_value).alias("lo"),
-                   F.max(order_value).alias("hi")).first()
-    if not stats or not stats["n"]:
+    ``rows_per_bucket`` rows per bucket, from one pass over that column only.
+
+    The width is sized on the span holding the middle 98% of the values, so a few far-off
+    values (such as times in the wrong unit) do not stretch it; values outside that span
+    get buckets of the same width, which are sparse.
+    """
+    stats = df.agg(F.count(order_value).alias("n"),
+                   F.percentile_approx(order_value, [0.01, 0.99], 10_000).alias("q")).first()
+    if not stats or not stats["n"] or not stats["q"]:
         return 1
-    span = int(stats["hi"]) - int(stats["lo"]) + 1
-    return max(1, math.ceil(span * rows_per_bucket / stats["n"]))
+    lo, hi = int(stats["q"][0]), int(stats["q"][1])
+    inside = max(1.0, 0.98 * stats["n"])
+    return max(1, math.ceil((hi - lo + 1) * rows_per_bucket / inside))
 
 
 def floor_bucket(order_value: Column, width: int) -> Column:
