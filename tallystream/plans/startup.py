@@ -34,10 +34,11 @@ def startup_raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "startup_raw")
 
 
-def _decoded_all(raw: DataFrame) -> DataFrame:
-    """Every delivered row with its decode result (before removing repeated deliveries)."""
-    return decode_startup_log(raw.select(*RECORD_ID, "kafka_ts", "value"),
-                              keep=[*RECORD_ID, "kafka_ts", "value"])
+def _decoded_all(raw: DataFrame, with_value: bool = False) -> DataFrame:
+    """Every delivered row with its decode result (before removing repeated deliveries);
+    the raw message text is carried along only when ``with_value``."""
+    keep = [*RECORD_ID, "kafka_ts", *(["value"] if with_value else [])]
+    return decode_startup_log(raw.select(*RECORD_ID, "kafka_ts", "value"), keep=keep)
 
 
 def decoded_records(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -73,7 +74,7 @@ def decode_startup_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def startup_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine: distinct records whose message does not decode, with the raw value."""
-    dec = _decoded_all(startup_raw(spark, folder)).where(~F.col("decoded"))
+    dec = _decoded_all(startup_raw(spark, folder), with_value=True).where(~F.col("decoded"))
     return distinct_records(dec.select(*RECORD_ID, "value")).select("kafka_partition", "msg_offset", "value")
 
 

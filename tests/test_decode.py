@@ -2,7 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
 
 from tallystream.functions.startup_log import decode_startup_log, render_startup_log
 
