@@ -26,9 +26,8 @@ STARTUP_LOG_SCHEMA = T.StructType(
     + [T.StructField("ts", T.LongType())])
 
 _CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in STARTUP_LOG_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())])
+# Only ts and the corrupt-record marker are needed to tell whether a message decodes.
+_CHECK_SCHEMA = T.StructType([T.StructField("ts", T.StringType()), T.StructField(_CORRUPT, T.StringType())])
 
 # Strict JSON: no single quotes, no bare NaN/Infinity, malformed text kept in _corrupt_record.
 _JSON_OPTIONS = {
@@ -55,7 +54,7 @@ def is_json_object_text(value: Column | str, parsed: Column | None = None) -> Co
     """
     value = F.col(value) if isinstance(value, str) else value
     if parsed is None:
-        parsed = F.from_json(value, _PARSE_SCHEMA, _JSON_OPTIONS)
+        parsed = F.from_json(value, _CHECK_SCHEMA, _JSON_OPTIONS)
     core = strip_json_ws(value)
     return F.coalesce(
         value.isNotNull() & parsed.isNotNull() & parsed[_CORRUPT].isNull()
@@ -63,19 +62,29 @@ def is_json_object_text(value: Column | str, parsed: Column | None = None) -> Co
         F.lit(False))
 
 
+def _parse_schema(fields: list[str]) -> T.StructType:
+    wanted = list(dict.fromkeys([*fields, "ts"]))
+    return T.StructType([T.StructField(name, T.StringType()) for name in wanted]
+                        + [T.StructField(_CORRUPT, T.StringType())])
+
+
 def decode_startup_log(df: DataFrame, value_col: str = "value", keep: list[str] | None = None,
-                       flag: str = "decoded") -> DataFrame:
-    """Adds the twelve record fields and a boolean ``flag`` column (true if decoded).
+                       flag: str = "decoded", fields: list[str] | tuple[str, ...] = STARTUP_LOG_FIELDS) -> DataFrame:
+    """Adds the record ``fields`` (all twelve by default) and a boolean ``flag`` column (true
+    if decoded).
 
     ``keep`` lists input columns to carry along (all input columns when None). Rows whose
-    flag is false are rejects; their record fields are null.
+    flag is false are rejects; their record fields are null. Whether a message decodes does
+    not depend on ``fields``: the parser reads the whole text and ``ts`` always, but builds
+    only the requested fields, so jobs that need one or two fields parse faster.
 
     The decoded row is produced by a one-element generator, so a later filter on ``flag``
     stays above the parse instead of being pushed below it (which would parse each message
     once per reference).
     """
     keep = list(df.columns) if keep is None else list(keep)
-    parsed = F.from_json(F.col(value_col), _PARSE_SCHEMA, _JSON_OPTIONS)
+    fields = [name for name in STARTUP_LOG_FIELDS if name in set(fields)]
+    parsed = F.from_json(F.col(value_col), _parse_schema(fields), _JSON_OPTIONS)
     staged = df.select(*keep, F.col(value_col).alias("__raw"), parsed.alias("__p"))
     ts_text = F.col("__p.ts")
     ts_num = F.expr("try_cast(__p.ts AS BIGINT)")
@@ -83,9 +92,14 @@ def decode_startup_log(df: DataFrame, value_col: str = "value", keep: list[str]
     ok = is_json_object_text(F.col("__raw"), F.col("__p")) & F.coalesce(ts_ok, F.lit(False))
     checked = staged.select(*keep, "__p", ok.alias("__ok"))
     fenced = checked.select(F.inline(F.array(F.struct(*[F.col(c) for c in keep], "__p", "__ok"))))
-    fields = [F.when(F.col("__ok"), F.col(f"__p.{name}")).alias(name) for name in TEXT_FIELDS]
-    ts = F.when(F.col("__ok"), F.coalesce(F.expr("try_cast(__p.ts AS BIGINT)"), F.lit(0).cast("bigint")))
-    return fenced.select(*keep, *fields, ts.alias("ts"), F.col("__ok").alias(flag))
+    out = []
+    for name in fields:
+        if name == "ts":
+            out.append(F.when(F.col("__ok"), F.coalesce(F.expr("try_cast(__p.ts AS BIGINT)"),
+                                                        F.lit(0).cast("bigint"))).alias("ts"))
+        else:
+            out.append(F.when(F.col("__ok"), F.col(f"__p.{name}")).alias(name))
+    return fenced.select(*keep, *out, F.col("__ok").alias(flag))
 
 
 def render_startup_log(prefix: str = "StartUpLog") -> Column:

@@ -34,21 +34,24 @@ def startup_raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "startup_raw")
 
 
-def _decoded_all(raw: DataFrame, with_value: bool = False) -> DataFrame:
+def _decoded_all(raw: DataFrame, with_value: bool = False,
+                 fields: list[str] | tuple[str, ...] = STARTUP_LOG_FIELDS) -> DataFrame:
     """Every delivered row with its decode result (before removing repeated deliveries);
     the raw message text is carried along only when ``with_value``."""
     keep = [*RECORD_ID, "kafka_ts", *(["value"] if with_value else [])]
-    return decode_startup_log(raw.select(*RECORD_ID, "kafka_ts", "value"), keep=keep)
+    return decode_startup_log(raw.select(*RECORD_ID, "kafka_ts", "value"), keep=keep, fields=fields)
 
 
-def decoded_records(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Distinct decoded records: kafka_partition, msg_offset, the twelve fields, then
-    ``extra`` columns (from topic, kafka_ts). Only decoded columns cross the shuffle that
-    removes repeated deliveries."""
+def decoded_records(raw: DataFrame, extra: list[str] | None = None,
+                    fields: list[str] | tuple[str, ...] = STARTUP_LOG_FIELDS) -> DataFrame:
+    """Distinct decoded records: kafka_partition, msg_offset, the record ``fields`` (all
+    twelve by default, in record order), then ``extra`` columns (from topic, kafka_ts). Only
+    the decoded columns asked for cross the shuffle that removes repeated deliveries."""
     extra = list(extra or [])
-    dec = _decoded_all(raw).where(F.col("decoded"))
-    keep = list(dict.fromkeys([*RECORD_ID, *extra, *STARTUP_LOG_FIELDS]))
-    return distinct_records(dec.select(*keep)).select(*RECORD_COLUMNS, *extra)
+    fields = [name for name in STARTUP_LOG_FIELDS if name in set(fields)]
+    dec = _decoded_all(raw, fields=fields).where(F.col("decoded"))
+    keep = list(dict.fromkeys([*RECORD_ID, *extra, *fields]))
+    return distinct_records(dec.select(*keep)).select("kafka_partition", "msg_offset", *fields, *extra)
 
 
 def _arrival_bucket(raw: DataFrame, rows_per_bucket: int):
@@ -60,7 +63,7 @@ def _arrival_bucket(raw: DataFrame, rows_per_bucket: int):
 def _channel_positions(raw: DataFrame, rows_per_bucket: int, out: str = "cnt") -> DataFrame:
     """Each distinct decoded record with its 1-based position among its channel's records in
     arrival order. Removing repeated deliveries happens inside the same shuffle."""
-    dec = _decoded_all(raw).where(F.col("decoded")).select(*RECORD_ID, "kafka_ts", "ch")
+    dec = _decoded_all(raw, fields=["ch"]).where(F.col("decoded")).select(*RECORD_ID, "kafka_ts", "ch")
     return running_count(dec, ["ch"], ARRIVAL_ORDER, _arrival_bucket(raw, rows_per_bucket),
                          out=out, dedupe_on=RECORD_ID)
 
@@ -96,7 +99,7 @@ def channel_running_reduce(spark: SparkSession, folder: str,
                            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Running fold of (ch, 1) pairs per channel by addition, emitted at every record."""
     raw = startup_raw(spark, folder)
-    pairs = (decoded_records(raw, extra=["topic", "kafka_ts"])
+    pairs = (decoded_records(raw, extra=["topic", "kafka_ts"], fields=["ch"])
              .select(*RECORD_ID, "kafka_ts", "ch", F.lit(1).cast("long").alias("n")))
     folded = running_sum(pairs, ["ch"], ARRIVAL_ORDER, _arrival_bucket(raw, rows_per_bucket),
                          value="n", out="cnt")
@@ -108,7 +111,7 @@ def channel_count_window(spark: SparkSession, folder: str, size: int = 10, slide
     """Count window per channel: at every ``slide``-th record, the count of the channel's last
     ``size`` records."""
     raw = startup_raw(spark, folder)
-    dec = _decoded_all(raw).where(F.col("decoded")).select(*RECORD_ID, "kafka_ts", "ch")
+    dec = _decoded_all(raw, fields=["ch"]).where(F.col("decoded")).select(*RECORD_ID, "kafka_ts", "ch")
     fired = count_window(dec, ["ch"], ARRIVAL_ORDER, _arrival_bucket(raw, rows_per_bucket),
                          size=size, slide=slide, dedupe_on=RECORD_ID)
     return fired.select("ch", F.col("ordinal").cast("long"), F.col("total").cast("long"))
@@ -116,7 +119,7 @@ def channel_count_window(spark: SparkSession, folder: str, size: int = 10, slide
 
 def channel_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Final state of the per-channel count table: count of non-null channel values."""
-    recs = decoded_records(startup_raw(spark, folder))
+    recs = decoded_records(startup_raw(spark, folder), fields=["ch"])
     return recs.groupBy("ch").agg(F.count("ch").alias("cnt"))
 
 
@@ -175,7 +178,7 @@ def channel_tumble_count_sql(spark: SparkSession, folder: str) -> DataFrame:
 def channel_processing_time_sliding(spark: SparkSession, folder: str, size_ms: int = 10_000,
                                     slide_ms: int = 3_000) -> DataFrame:
     """Records per channel in sliding windows on arrival time (``kafka_ts``)."""
-    recs = decoded_records(startup_raw(spark, folder), extra=["kafka_ts"]) \
+    recs = decoded_records(startup_raw(spark, folder), extra=["kafka_ts"], fields=["ch"]) \
         .withColumn("arrival_ms", F.unix_millis("kafka_ts"))
     return sliding(recs, ["ch"], "arrival_ms", size_ms, slide_ms,
                    [F.count(F.lit(1)).alias("cnt")])
@@ -187,7 +190,8 @@ def startup_late_records(spark: SparkSession, folder: str, size_ms: int = 10_000
     ``delay_ms``) would drop from the channel tumbling windows: their window had already
     fired when they arrived. Shows how much a live windowed count misses for a given delay."""
     raw = startup_raw(spark, folder)
-    recs = decoded_records(raw, extra=["topic", "kafka_ts"]).select(*RECORD_ID, "kafka_ts", "ch", "ts")
+    recs = decoded_records(raw, extra=["topic", "kafka_ts"], fields=["ch", "ts"]) \
+        .select(*RECORD_ID, "kafka_ts", "ch", "ts")
     dropped = late_rows(recs, ARRIVAL_ORDER, _arrival_bucket(raw, rows_per_bucket), "ts",
                         size_ms=size_ms, delay_ms=delay_ms)
     return dropped.select("kafka_partition", "msg_offset", "ch", "ts", "watermark_ms", "window_end_ms")
@@ -206,7 +210,7 @@ def tag_routes(recs: DataFrame) -> DataFrame:
 
 def route_split(spark: SparkSession, folder: str) -> DataFrame:
     """Every record tagged with its route: apple for channel appstore, other otherwise."""
-    recs = decoded_records(startup_raw(spark, folder))
+    recs = decoded_records(startup_raw(spark, folder), fields=["ch"])
     return tag_routes(recs).select("kafka_partition", "msg_offset", "ch", "routes")
 
 
@@ -218,13 +222,13 @@ def route_select(spark: SparkSession, folder: str, route: str = "apple") -> Data
 
 def route_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Records of channel appstore against all other channels: exactly two rows."""
-    recs = tag_routes(decoded_records(startup_raw(spark, folder)))
+    recs = tag_routes(decoded_records(startup_raw(spark, folder), fields=["ch"]))
     return _route_totals(recs, ["apple", OTHER_ROUTE])
 
 
 def connect_route_channels(spark: SparkSession, folder: str) -> DataFrame:
     """The apple and other streams, each mapped to its channel text, merged into one."""
-    tagged = tag_routes(decoded_records(startup_raw(spark, folder)))
+    tagged = tag_routes(decoded_records(startup_raw(spark, folder), fields=["ch"]))
     apple, other = select_route(tagged, "apple"), select_route(tagged, OTHER_ROUTE)
 
     def to_channel(side: DataFrame) -> DataFrame:
@@ -242,7 +246,7 @@ def union_routes_to_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 def appstore_records(spark: SparkSession, folder: str) -> DataFrame:
     """Device, user and event time of every record of channel appstore (append-only)."""
-    recs = decoded_records(startup_raw(spark, folder))
+    recs = decoded_records(startup_raw(spark, folder), fields=["mid", "uid", "ch", "ts"])
     return recs.where(F.col("ch") == APPLE_CHANNEL).select("kafka_partition", "msg_offset", "mid", "uid", "ts")
 
 
@@ -278,13 +282,13 @@ def startup_to_search_index(spark: SparkSession, folder: str, index: str = TOPIC
 
 def startup_to_sql_table(spark: SparkSession, folder: str) -> DataFrame:
     """Rows for the relational table: identity, then mid, uid, ch, area, ts."""
-    recs = decoded_records(startup_raw(spark, folder))
+    recs = decoded_records(startup_raw(spark, folder), fields=["mid", "uid", "ch", "area", "ts"])
     return recs.select("kafka_partition", "msg_offset", "mid", "uid", "ch", "area", "ts")
 
 
 def channel_totals_to_hash_store(spark: SparkSession, folder: str, hash_name: str = "channel_sum") -> DataFrame:
     """Hash payload: field = channel, value = its record count as text; null channel left out."""
-    recs = decoded_records(startup_raw(spark, folder)).where(F.col("ch").isNotNull())
+    recs = decoded_records(startup_raw(spark, folder), fields=["ch"]).where(F.col("ch").isNotNull())
     totals = recs.groupBy("ch").agg(F.count(F.lit(1)).alias("cnt"))
     return totals.select(F.lit(hash_name).alias("hash"), F.col("ch").alias("field"),
                          F.col("cnt").cast("string").alias("value"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.keyed_line import decode_keyed_lines, tap_line
-from ..functions.startup_log import decode_startup_log
+from ..functions.startup_log import STARTUP_LOG_FIELDS, decode_startup_log
 from ..functions.tokens import explode_tokens
 from ..sources.topic import RECORD_ID
 from .state import count_window_stream, running_count_stream
@@ -47,21 +47,25 @@ def distinct_deliveries(raw: DataFrame, dedupe_delay: str = "1 hour") -> DataFra
     return raw.withWatermark("kafka_ts", dedupe_delay).dropDuplicatesWithinWatermark(RECORD_ID)
 
 
-def decoded_stream(raw: DataFrame, dedupe_delay: str | None = "1 hour") -> DataFrame:
-    """Decoded start-up records of a topic stream, with kafka_ts and the identity kept;
-    repeated deliveries are dropped on a ``dedupe_delay`` watermark of the append time."""
+def decoded_stream(raw: DataFrame, dedupe_delay: str | None = "1 hour",
+                   fields: list[str] | tuple[str, ...] = STARTUP_LOG_FIELDS) -> DataFrame:
+    """Decoded start-up records of a topic stream (the record ``fields`` asked for), with
+    kafka_ts and the identity kept; repeated deliveries are dropped on a ``dedupe_delay``
+    watermark of the append time."""
     src = distinct_deliveries(raw, dedupe_delay) if dedupe_delay else raw
     dec = decode_startup_log(src.select(*RECORD_ID, "kafka_ts", "value"),
-                             keep=[*RECORD_ID, "kafka_ts"])
+                             keep=[*RECORD_ID, "kafka_ts"], fields=fields)
     return dec.where(F.col("decoded")).drop("decoded")
 
 
-def decoded_event_time_stream(raw: DataFrame, delay: str = "0 seconds") -> DataFrame:
+def decoded_event_time_stream(raw: DataFrame, delay: str = "0 seconds",
+                              fields: list[str] | tuple[str, ...] = STARTUP_LOG_FIELDS) -> DataFrame:
     """Decoded start-up records with ``rowtime`` (from ``ts``) watermarked ``delay`` behind
     the largest event time. A query has one watermark, so repeated deliveries are dropped
     within this one: copies share ``ts``, and a copy arriving after the watermark passed it
     is late data that the windows drop anyway."""
-    dec = decode_startup_log(raw.select(*RECORD_ID, "kafka_ts", "value"), keep=[*RECORD_ID, "kafka_ts"])
+    dec = decode_startup_log(raw.select(*RECORD_ID, "kafka_ts", "value"), keep=[*RECORD_ID, "kafka_ts"],
+                             fields=list(dict.fromkeys([*fields, "ts"])))
     timed = with_rowtime(dec.where(F.col("decoded")).drop("decoded"), "ts", delay)
     return timed.dropDuplicatesWithinWatermark(RECORD_ID)
 
@@ -80,27 +84,27 @@ def _window_ms(window: Column) -> list[Column]:
 
 def channel_count_window_stream(raw: DataFrame, size: int = 10, slide: int = 2) -> DataFrame:
     """Live count window per channel: (ch, ordinal, total) at every ``slide``-th record."""
-    pairs = decoded_stream(raw).select("ch", *ARRIVAL_ORDER)
+    pairs = decoded_stream(raw, fields=["ch"]).select("ch", *ARRIVAL_ORDER)
     return count_window_stream(pairs, "ch", ARRIVAL_ORDER, size, slide)
 
 
 def channel_running_count_stream(raw: DataFrame) -> DataFrame:
     """Every record with its channel's running count (kafka_partition, msg_offset, ch, cnt)."""
-    pairs = decoded_stream(raw).select("ch", *ARRIVAL_ORDER)
+    pairs = decoded_stream(raw, fields=["ch"]).select("ch", *ARRIVAL_ORDER)
     counted = running_count_stream(pairs, "ch", ARRIVAL_ORDER, ["kafka_partition", "msg_offset"])
     return counted.select("kafka_partition", "msg_offset", "ch", "cnt")
 
 
 def channel_totals_stream(raw: DataFrame) -> DataFrame:
     """Per-channel count of non-null channel values; run in update or complete mode."""
-    return decoded_stream(raw).groupBy("ch").agg(F.count("ch").alias("cnt"))
+    return decoded_stream(raw, fields=["ch"]).groupBy("ch").agg(F.count("ch").alias("cnt"))
 
 
 def channel_tumble_count_stream(raw: DataFrame, size: str = "10 seconds",
                                 delay: str = "0 seconds") -> DataFrame:
     """Per channel and event-time tumbling window, the count of non-null channel values;
     each window is emitted once, when the watermark passes its end (append mode)."""
-    timed = decoded_event_time_stream(raw, delay)
+    timed = decoded_event_time_stream(raw, delay, fields=["ch", "ts"])
     out = timed.groupBy("ch", F.window("rowtime", size)).agg(F.count("ch").alias("cnt"))
     return out.select("ch", *_window_ms(F.col("window")), "cnt")
 
@@ -126,7 +130,7 @@ def channel_tumble_count_stream_sql(spark: SparkSession, raw: DataFrame, view: s
 def channel_arrival_sliding_stream(raw: DataFrame, size: str = "10 seconds",
                                    slide: str = "3 seconds") -> DataFrame:
     """Records per channel in sliding windows on arrival time; run in update mode."""
-    out = decoded_stream(raw).groupBy("ch", F.window("kafka_ts", size, slide)) \
+    out = decoded_stream(raw, fields=["ch"]).groupBy("ch", F.window("kafka_ts", size, slide)) \
         .agg(F.count(F.lit(1)).alias("cnt"))
     return out.select("ch", *_window_ms(F.col("window")), "cnt")
 
@@ -180,7 +184,7 @@ def running_word_count_stream(lines: DataFrame) -> DataFrame:
 
 def appstore_records_stream(raw: DataFrame) -> DataFrame:
     """Device, user and event time of channel appstore records; an append-only stream."""
-    recs = decoded_stream(raw)
+    recs = decoded_stream(raw, fields=["mid", "uid", "ch", "ts"])
     return recs.where(F.col("ch") == "appstore").select("kafka_partition", "msg_offset", "mid", "uid", "ts")
 
 
