@@ -156,7 +156,8 @@ GROUP BY ch, ts - pmod(ts, 10000)
 
 def register_startup_table(spark: SparkSession, raw: DataFrame, name: str | None = None) -> str:
     """Registers the decoded records as a queryable table (a temp view); returns its name.
-    ``ts`` is the event time in epoch ms and ``rowtime`` the same as a timestamp."""
+    ``ts`` is the event time in epoch ms. (The streaming form adds a watermarked ``rowtime``;
+    see :func:`tallystream.streaming.jobs.channel_tumble_count_stream_sql`.)"""
     name = name or f"startup_log_{uuid.uuid4().hex[:10]}"
     decoded_records(raw).createOrReplaceTempView(name)
     return name

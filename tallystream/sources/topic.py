@@ -91,6 +91,32 @@ def starting_offsets_json(spark: SparkSession, offsets: DataFrame, group_id: str
     return json.dumps({topic: {str(r["kafka_partition"]): int(r["committed_offset"]) for r in rows}})
 
 
+def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
+               starting_offsets: str = "earliest", ending_offsets: str = "latest",
+               options: dict | None = None) -> DataFrame:
+    """A bounded read of the topic (batch) in the landed schema; needs the Kafka connector."""
+    reader = (spark.read.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic).option("startingOffsets", starting_offsets)
+              .option("endingOffsets", ending_offsets))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load().select(
+        F.col("partition").alias("kafka_partition"), F.col("offset").alias("msg_offset"),
+        "topic", F.col("timestamp").alias("kafka_ts"),
+        F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("value"))
+
+
+def pending_stream(raw_stream: DataFrame, offsets: DataFrame, group_id: str, topic: str) -> DataFrame:
+    """A topic stream resumed at a consumer group's current commits: records at or after the
+    committed offset of each partition the group committed (a stream-static join with the
+    commit table, which has one row per topic partition and is broadcast)."""
+    commits = current_commits(offsets, group_id, topic).select("kafka_partition", "committed_offset")
+    return (raw_stream.where(F.col("topic") == topic)
+            .join(F.broadcast(commits), on="kafka_partition", how="inner")
+            .where(F.col("msg_offset") >= F.col("committed_offset"))
+            .drop("committed_offset"))
+
+
 def read_topic_stream(spark: SparkSession, topic: str, bootstrap_servers: str | None = None,
                       landing_path: str | None = None, starting_offsets: str = "earliest",
                       max_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:

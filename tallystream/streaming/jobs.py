@@ -128,10 +128,13 @@ def channel_tumble_count_stream_sql(spark: SparkSession, raw: DataFrame, view: s
 
 
 def channel_arrival_sliding_stream(raw: DataFrame, size: str = "10 seconds",
-                                   slide: str = "3 seconds") -> DataFrame:
-    """Records per channel in sliding windows on arrival time; run in update mode."""
-    out = decoded_stream(raw, fields=["ch"]).groupBy("ch", F.window("kafka_ts", size, slide)) \
-        .agg(F.count(F.lit(1)).alias("cnt"))
+                                   slide: str = "3 seconds", clock: str = "arrival") -> DataFrame:
+    """Records per channel in sliding windows on arrival time (``kafka_ts``), or on the
+    processing clock with ``clock="processing"`` (the micro-batch time); run in update mode."""
+    recs = decoded_stream(raw, fields=["ch"])
+    if clock == "processing":
+        recs = recs.withColumn("kafka_ts", F.current_timestamp())
+    out = recs.groupBy("ch", F.window("kafka_ts", size, slide)).agg(F.count(F.lit(1)).alias("cnt"))
     return out.select("ch", *_window_ms(F.col("window")), "cnt")
 
 

@@ -65,6 +65,24 @@ def relational_table(spark: SparkSession, url: str, table: str, properties: dict
     return write
 
 
+def commit_offsets(spark: SparkSession, offsets_path: str, group_id: str,
+                   inner: Callable[[DataFrame, int], None] | None = None) -> Callable[[DataFrame, int], None]:
+    """Runs ``inner`` on each batch of topic records, then appends the group's commits to an
+    offsets history table (group_id, topic, kafka_partition, committed_offset, committed_at,
+    metadata): per partition, one past the largest offset of the batch. A replayed batch
+    commits the same offsets again, which leaves the current commit unchanged."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if inner is not None:
+            inner(batch, batch_id)
+        commits = (batch.groupBy("topic", "kafka_partition")
+                   .agg((F.max("msg_offset") + 1).alias("committed_offset"))
+                   .select(F.lit(group_id).alias("group_id"), "topic", "kafka_partition",
+                           "committed_offset", F.current_timestamp().alias("committed_at"),
+                           F.lit(f"batch {batch_id}").alias("metadata")))
+        commits.write.mode("append").parquet(offsets_path)
+    return write
+
+
 def landing_table(spark: SparkSession, table_path: str) -> Callable[[DataFrame, int], None]:
     """Lands each batch of topic records, skipping identities already landed."""
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -148,3 +148,23 @@ def test_landing_stream_replayed_from_scratch_adds_nothing(spark, tmp_path):
         query.processAllAvailable()
         query.stop()
     assert spark.read.parquet(table).count() == 6
+
+
+def test_group_commits_let_a_restart_resume(spark, tmp_path):
+    from tallystream.sources.topic import pending_stream
+
+    landing = str(tmp_path / "topic")
+    land_batches(landing, [START_UP_RECORDS[:3], START_UP_RECORDS[3:]], topic_rows, TOPIC_ARROW)
+    offsets = str(tmp_path / "offsets")
+    raw = read_topic_stream(spark, "app_startup", landing_path=landing, max_per_trigger=1)
+    first = jobs.start(raw.where("msg_offset <= 3"), str(tmp_path / "ck1"),
+                       foreach_batch=outputs.commit_offsets(spark, offsets, "startup_app"))
+    first.processAllAvailable()
+    first.stop()
+    # A fresh query (no checkpoint) resumes from the group's commits.
+    raw = read_topic_stream(spark, "app_startup", landing_path=landing)
+    resumed = pending_stream(raw, spark.read.parquet(offsets), "startup_app", "app_startup")
+    query = jobs.start(resumed, str(tmp_path / "ck2"), fmt="memory", query_name="resumed")
+    query.processAllAvailable()
+    query.stop()
+    assert sorted(r["msg_offset"] for r in spark.table("resumed").collect()) == [4, 5, 6]
