@@ -29,21 +29,28 @@ def publish_stream(df: DataFrame, bootstrap_servers: str, topic: str, checkpoint
 
 def land_once(spark: SparkSession, records: DataFrame, table_path: str) -> None:
     """Appends topic records to a Parquet table partitioned by ``kafka_partition``, skipping
-    identities already landed. Only the stored rows of the partitions and offset ranges
-    present in ``records`` are read back (partition and row-group pruning), so reruns and
-    replays add nothing and the check does not scan the whole table."""
+    identities already landed, so reruns and replays add nothing.
+
+    Only stored rows that could collide are read back: for each (topic, partition) in
+    ``records`` a literal predicate on the partition and the incoming offset range, which
+    Parquet partition pruning and row-group statistics turn into a small read however long
+    the table's history. The predicate list has one entry per topic partition.
+    """
     fresh = records.dropDuplicates(RECORD_ID)
     try:
         existing = spark.read.parquet(table_path)
     except AnalysisException:
         existing = None
     if existing is not None:
-        ranges = fresh.groupBy("topic", "kafka_partition").agg(
-            F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi"))
-        # One row per topic partition in the batch: a bounded table.
-        landed = (existing.select(*RECORD_ID)
-                  .join(F.broadcast(ranges), ["topic", "kafka_partition"])
-                  .where(F.col("msg_offset").between(F.col("lo"), F.col("hi")))
-                  .select(*RECORD_ID))
-        fresh = fresh.join(landed, RECORD_ID, "left_anti")
+        ranges = (fresh.groupBy("topic", "kafka_partition")
+                  .agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi")).collect())
+        if ranges:
+            overlap = None
+            for r in ranges:
+                cond = ((F.col("kafka_partition") == F.lit(r["kafka_partition"]))
+                        & (F.col("topic") == F.lit(r["topic"]))
+                        & F.col("msg_offset").between(F.lit(r["lo"]), F.lit(r["hi"])))
+                overlap = cond if overlap is None else overlap | cond
+            landed = existing.where(overlap).select(*RECORD_ID)
+            fresh = fresh.join(landed, RECORD_ID, "left_anti")
     fresh.write.mode("append").partitionBy("kafka_partition").parquet(table_path)
