@@ -33,6 +33,7 @@ JOBS = {
     "connect_route_channels": startup.connect_route_channels,
     "appstore_records": startup.appstore_records,
     "startup_late_records": startup.startup_late_records,
+    "channel_window_completeness": startup.channel_window_completeness,
     "resume_from_group_offsets": startup.resume_from_group_offsets,
     "consumer_group_lag": startup.consumer_group_lag,
     "startup_to_search_index": startup.startup_to_search_index,

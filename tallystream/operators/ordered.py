@@ -243,13 +243,19 @@ def running_max_global(df: DataFrame, order: list[Column | str], bucket: Column,
     The global order is cut into buckets; each bucket is handled by its own task, and the
     maxima of earlier buckets come from a small per-bucket table (one row per bucket).
     """
-    staged = df.withColumn("__b", F.coalesce(bucket, F.lit(0).cast("long"))).repartition("__b")
+    bucketed = df.withColumn("__b", F.coalesce(bucket, F.lit(0).cast("long")))
+    # Per-bucket maxima straight from the input: partial aggregation leaves one row per task
+    # and bucket to shuffle, instead of a second shuffle of the rows. The maxima are taken
+    # over buckets with rows, which is every bucket; using the row count keeps a
+    # duplicate-removing step that feeds ``df`` in this branch too (a maximum alone would let
+    # the optimizer drop it), so that step's shuffle is reused instead of the input being read
+    # and decoded again.
+    totals = bucketed.groupBy("__b").agg(F.max(value).alias("__bm"), F.count(F.lit(1)).alias("__rows"))
     frame_end = 0 if inclusive else -1
-    local = staged.withColumn(
+    local = bucketed.repartition("__b").withColumn(
         "__m", F.max(value).over(Window.partitionBy("__b").orderBy(*order)
                                  .rowsBetween(Window.unboundedPreceding, frame_end)))
-    totals = local.groupBy("__b").agg(F.max(value).alias("__bm"))
-    prefix = totals.select("__b", F.max("__bm").over(
+    prefix = totals.select("__b", F.max(F.when(F.col("__rows") > 0, F.col("__bm"))).over(
         Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)).alias("__pm"))
     joined = local.join(prefix, on="__b", how="left")
     return joined.withColumn(out, F.greatest(F.col("__m"), F.col("__pm"))).drop("__b", "__m", "__pm")

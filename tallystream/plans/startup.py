@@ -198,6 +198,32 @@ def startup_late_records(spark: SparkSession, folder: str, size_ms: int = 10_000
     return dropped.select("kafka_partition", "msg_offset", "ch", "ts", "watermark_ms", "window_end_ms")
 
 
+def channel_window_completeness(spark: SparkSession, folder: str, size_ms: int = 10_000, delay_ms: int = 0,
+                                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Per channel and event-time tumbling window: all records, the records a live count
+    with a watermark ``delay_ms`` behind the largest event time would have dropped as late,
+    and the share it would have counted. Guides the choice of a watermark delay.
+
+    Both sides are per-window aggregates (partial aggregation first); they are joined on
+    (channel, window) with the null channel matched as a group of its own.
+    """
+    raw = startup_raw(spark, folder)
+    recs = decoded_records(raw, extra=["topic", "kafka_ts"], fields=["ch", "ts"])
+    totals = tumbling(recs, ["ch"], "ts", size_ms, [F.count(F.lit(1)).alias("records")])
+    late = late_rows(recs.select(*RECORD_ID, "kafka_ts", "ch", "ts"), ARRIVAL_ORDER,
+                     _arrival_bucket(raw, rows_per_bucket), "ts", size_ms=size_ms, delay_ms=delay_ms)
+    dropped = (late.groupBy(F.col("ch").alias("late_ch"),
+                            (F.col("window_end_ms") - F.lit(size_ms)).alias("late_start"))
+               .agg(F.count(F.lit(1)).alias("dropped")))
+    joined = totals.join(dropped, totals["ch"].eqNullSafe(dropped["late_ch"])
+                         & (totals["window_start_ms"] == dropped["late_start"]), "left")
+    dropped_cnt = F.coalesce(F.col("dropped"), F.lit(0)).cast("long")
+    return joined.select("ch", "window_start_ms", "window_end_ms", F.col("records").cast("long"),
+                         dropped_cnt.alias("dropped"),
+                         (F.col("records") - dropped_cnt).cast("long").alias("live"),
+                         ((F.col("records") - dropped_cnt) / F.col("records")).alias("live_share"))
+
+
 # -- routes ---------------------------------------------------------------------------------
 
 APPLE_CHANNEL = "appstore"

@@ -202,3 +202,19 @@ SELECT kafka_partition, msg_offset, ch, ts, watermark_ms, window_end_ms FROM (
     FROM decoded
 ) WHERE watermark_ms IS NOT NULL AND window_end_ms - 1 <= watermark_ms
 """
+
+CHANNEL_WINDOW_COMPLETENESS_SQL = _STARTUP_CTES + """
+, judged AS (
+    SELECT ch, ts,
+           max(ts) OVER (ORDER BY kafka_ts, kafka_partition, msg_offset, topic
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark_ms,
+           ts - ((ts % 10000) + 10000) % 10000 AS window_start_ms
+    FROM decoded
+)
+SELECT ch, window_start_ms, window_start_ms + 10000 AS window_end_ms,
+       count(*) AS records,
+       CAST(count(*) FILTER (WHERE watermark_ms IS NOT NULL AND window_start_ms + 10000 - 1 <= watermark_ms) AS BIGINT) AS dropped,
+       CAST(count(*) FILTER (WHERE watermark_ms IS NULL OR window_start_ms + 10000 - 1 > watermark_ms) AS BIGINT) AS live,
+       count(*) FILTER (WHERE watermark_ms IS NULL OR window_start_ms + 10000 - 1 > watermark_ms) / count(*) AS live_share
+FROM judged GROUP BY ch, window_start_ms
+"""

@@ -44,6 +44,7 @@ JOBS = [
     (keyed.late_rows_dropped, keyed_sql.LATE_DROPPED_LINES_SQL),
     (keyed.keyed_line_rejects, keyed_sql.REJECTED_KEYED_LINES_SQL),
     (startup.startup_late_records, startup_sql.LATE_STARTUP_RECORDS_SQL),
+    (startup.channel_window_completeness, startup_sql.CHANNEL_WINDOW_COMPLETENESS_SQL),
 ]
 
 # Jobs whose order-dependent work is cut into buckets; run again with tiny buckets so rows
@@ -56,6 +57,7 @@ BUCKETED = [
     (keyed.keyed_session_sum, keyed_sql.KEYED_SESSION_COUNTS_SQL),
     (keyed.late_rows_dropped, keyed_sql.LATE_DROPPED_LINES_SQL),
     (startup.startup_late_records, startup_sql.LATE_STARTUP_RECORDS_SQL),
+    (startup.channel_window_completeness, startup_sql.CHANNEL_WINDOW_COMPLETENESS_SQL),
 ]
 
 
