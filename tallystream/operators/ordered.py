@@ -131,12 +131,29 @@ def running_count(df: DataFrame, keys: list[str], order: list[Column | str], buc
                          (F.col("__base") + F.col("__pos")).alias(out))
 
 
+def _drop_copies(staged: DataFrame, part: list[str], order: list[Column | str],
+                 dedupe_on: list[str]) -> DataFrame:
+    """Keeps one row of each run of rows tying on the whole ``order`` (copies of a record sit
+    next to each other in it). Runs inside the (key, bucket) partitions, reusing their sort."""
+    names = {o for o in order if isinstance(o, str)}
+    missing = [c for c in dedupe_on if c not in names]
+    if missing:
+        raise ValueError(f"order must include the identity columns {missing}")
+    ident = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
+    w = Window.partitionBy(*part).orderBy(*order)
+    return (staged.withColumn("__dup", F.coalesce(F.lag(ident).over(w).eqNullSafe(ident), F.lit(False)))
+            .where(~F.col("__dup")).drop("__dup"))
+
+
 def running_sum(df: DataFrame, keys: list[str], order: list[Column | str], bucket: Column,
-                value: str, out: str, position: str | None = None) -> DataFrame:
+                value: str, out: str, position: str | None = None,
+                dedupe_on: list[str] | None = None) -> DataFrame:
     """Adds ``out``: per key, the sum of ``value`` over rows at or before this one in
     ``order``; optionally ``position`` too (the 1-based running count). Same bucketed plan as
-    :func:`running_count`."""
+    :func:`running_count`, including ``dedupe_on``."""
     staged, slots, part, types = _stage(df, keys, bucket)
+    if dedupe_on:
+        staged = _drop_copies(staged, part, order, dedupe_on)
     w_local = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = (staged.withColumn("__pos", F.count(F.lit(1)).over(w_local).cast("long"))
              .withColumn("__acc", F.sum(value).over(w_local)))
@@ -220,9 +237,8 @@ def count_window(df: DataFrame, keys: list[str], order: list[Column | str], buck
         ranked = running_count(df, keys, order, bucket, out=ordinal, dedupe_on=dedupe_on)
         fired = ranked.where(F.pmod(F.col(ordinal), F.lit(slide)) == 0)
         return fired.withColumn(total, F.least(F.col(ordinal), F.lit(size)).cast("long"))
-    if dedupe_on:
-        df = df.dropDuplicates(list(dedupe_on))
-    ranked = running_sum(df, keys, order, bucket, value=value, out="__S", position=ordinal)
+    ranked = running_sum(df, keys, order, bucket, value=value, out="__S", position=ordinal,
+                         dedupe_on=dedupe_on)
     fired = ranked.where(F.pmod(F.col(ordinal), F.lit(slide)) == 0)
     slots_df, slots = _key_slots(fired, keys)
     earlier_df, _ = _key_slots(ranked, keys)

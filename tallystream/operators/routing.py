@@ -34,6 +34,31 @@ def connect_map(left: DataFrame, right: DataFrame, left_fn: Callable[[DataFrame]
     return left_fn(left).unionByName(right_fn(right))
 
 
+def merge_routes(tagged: DataFrame, mappers: dict[str, dict[str, Column]],
+                 routes: str = "routes") -> DataFrame:
+    """Selects several routes of one tagged stream, maps each with its own projection and
+    merges them, in one pass: each row is emitted once per route it carries among
+    ``mappers`` (as selecting every route and merging would), with that route's columns.
+
+    ``mappers`` maps a route name to its output columns by name; every route gives the same
+    names. Unlike separate selections joined by a union, the input is read and decoded once.
+    """
+    names = list(mappers)
+    outputs = list(mappers[names[0]])
+    if any(list(m) != outputs for m in mappers.values()):
+        raise ValueError("every route must give the same output columns")
+    per_route = (tagged.select("*", F.explode(F.col(routes)).alias("__route"))
+                 .where(F.col("__route").isin(names)))
+    cols = []
+    for out in outputs:
+        expr = None
+        for route in names:
+            test = F.col("__route") == route
+            expr = F.when(test, mappers[route][out]) if expr is None else expr.when(test, mappers[route][out])
+        cols.append(expr.alias(out))
+    return per_route.select(*cols)
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """Merge frames of one schema, keeping duplicates."""
     out = frames[0]

@@ -19,7 +19,7 @@ from ..operators.changelog import adds_only, retract_log
 from ..operators.lateness import late_rows
 from ..operators.ordered import (DEFAULT_ROWS_PER_BUCKET, bucket_width, count_window, floor_bucket,
                                  running_count, running_sum)
-from ..operators.routing import connect_map, route_totals as _route_totals, select_route, split_routes
+from ..operators.routing import merge_routes, route_totals as _route_totals, select_route, split_routes
 from ..operators.windows import sliding, tumbling
 from ..sources.tables import read_table
 from ..sources.topic import RECORD_ID, consumer_lag, distinct_records, land_records, pending_records
@@ -99,10 +99,10 @@ def channel_running_reduce(spark: SparkSession, folder: str,
                            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Running fold of (ch, 1) pairs per channel by addition, emitted at every record."""
     raw = startup_raw(spark, folder)
-    pairs = (decoded_records(raw, extra=["topic", "kafka_ts"], fields=["ch"])
+    pairs = (_decoded_all(raw, fields=["ch"]).where(F.col("decoded"))
              .select(*RECORD_ID, "kafka_ts", "ch", F.lit(1).cast("long").alias("n")))
     folded = running_sum(pairs, ["ch"], ARRIVAL_ORDER, _arrival_bucket(raw, rows_per_bucket),
-                         value="n", out="cnt")
+                         value="n", out="cnt", dedupe_on=RECORD_ID)
     return folded.select("kafka_partition", "msg_offset", "ch", F.col("cnt").cast("long"))
 
 
@@ -254,21 +254,20 @@ def route_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def connect_route_channels(spark: SparkSession, folder: str) -> DataFrame:
-    """The apple and other streams, each mapped to its channel text, merged into one."""
+    """The apple and other streams, each mapped to its channel text, merged into one (one
+    pass over the records; nothing is matched or joined)."""
     tagged = tag_routes(decoded_records(startup_raw(spark, folder), fields=["ch"]))
-    apple, other = select_route(tagged, "apple"), select_route(tagged, OTHER_ROUTE)
-
-    def to_channel(side: DataFrame) -> DataFrame:
-        return side.select("kafka_partition", "msg_offset", "ch")
-
-    return connect_map(apple, other, to_channel, to_channel)
+    to_channel = {"kafka_partition": F.col("kafka_partition"), "msg_offset": F.col("msg_offset"),
+                  "ch": F.col("ch")}
+    return merge_routes(tagged, {"apple": to_channel, OTHER_ROUTE: to_channel})
 
 
 def union_routes_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Apple and other streams merged and rendered as ``StartUpLog(...)`` text messages."""
     tagged = tag_routes(decoded_records(startup_raw(spark, folder)))
-    merged = select_route(tagged, "apple").unionByName(select_route(tagged, OTHER_ROUTE))
-    return merged.select("kafka_partition", "msg_offset", render_startup_log().alias("value"))
+    rendered = {"kafka_partition": F.col("kafka_partition"), "msg_offset": F.col("msg_offset"),
+                "value": render_startup_log()}
+    return merge_routes(tagged, {"apple": rendered, OTHER_ROUTE: rendered})
 
 
 def appstore_records(spark: SparkSession, folder: str) -> DataFrame:

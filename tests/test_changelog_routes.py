@@ -60,3 +60,18 @@ def test_late_rows(spark):
     out = late_rows(df, ["line_id"], floor_bucket(F.col("line_id"), 2), "ts", 5000)
     assert sorted((r["line_id"], r["watermark_ms"], r["window_end_ms"]) for r in out.collect()) == [
         (3, 7000, 5000), (4, 7000, 5000), (7, 12000, 10000), (8, 12000, 5000)]
+
+
+def test_merge_routes_equals_selections_merged(spark):
+    from tallystream.operators.routing import connect_map, merge_routes
+
+    df = spark.createDataFrame([(1, "appstore"), (2, "web"), (3, None), (4, "both")], "seq long, ch string")
+    tagged = split_routes(df, [("apple", F.col("ch") == "appstore"), ("web", F.col("ch").isin("web", "both")),
+                               ("other", F.col("ch") == "both")], "other")
+    one_pass = merge_routes(tagged, {"apple": {"seq": F.col("seq"), "tag": F.lit("A")},
+                                     "other": {"seq": F.col("seq"), "tag": F.lit("O")}})
+    separate = connect_map(select_route(tagged, "apple"), select_route(tagged, "other"),
+                           lambda d: d.select("seq", F.lit("A").alias("tag")),
+                           lambda d: d.select("seq", F.lit("O").alias("tag")))
+    assert sorted(tuple(r) for r in one_pass.collect()) == sorted(tuple(r) for r in separate.collect()) == [
+        (1, "A"), (3, "O"), (4, "O")]
