@@ -37,7 +37,7 @@ def bucket_width(df: DataFrame, order_value: Column, rows_per_bucket: int = DEFA
     get buckets of the same width, which are sparse.
     """
     stats = df.agg(F.count(order_value).alias("n"),
-                   F.percentile_approx(order_value, [0.01, 0.99], 10_000).alias("q")).first()
+                   F.percentile_approx(order_value, [0.01, 0.99], 1_000).alias("q")).first()
     if not stats or not stats["n"] or not stats["q"]:
         return 1
     lo, hi = int(stats["q"][0]), int(stats["q"][1])
