@@ -241,6 +241,23 @@ def route_split(spark: SparkSession, folder: str) -> DataFrame:
     return tag_routes(recs).select("kafka_partition", "msg_offset", "ch", "routes")
 
 
+# Labels under which the route streams are printed: each route, and the merged channels.
+ROUTE_LABELS = {"apple": "this is apple", "other": "this is other"}
+MERGED_LABEL = "all"
+
+
+def route_tap_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Printed lines of the route streams: each record, rendered as ``StartUpLog(...)``,
+    under its route's label, and each channel of the merged stream under ``all``."""
+    tagged = tag_routes(decoded_records(startup_raw(spark, folder)))
+    labelled = {route: {"line": F.concat(F.lit(f"{label}> "), render_startup_log())}
+                for route, label in ROUTE_LABELS.items()}
+    merged = merge_routes(tagged, {route: {"line": F.concat(F.lit(f"{MERGED_LABEL}> "),
+                                                            F.coalesce(F.col("ch"), F.lit("null")))}
+                                   for route in ROUTE_LABELS})
+    return merge_routes(tagged, labelled).unionByName(merged)
+
+
 def route_select(spark: SparkSession, folder: str, route: str = "apple") -> DataFrame:
     """Full records of one route (``apple`` or ``other``)."""
     recs = tag_routes(decoded_records(startup_raw(spark, folder)))

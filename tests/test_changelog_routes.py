@@ -75,3 +75,17 @@ def test_merge_routes_equals_selections_merged(spark):
                            lambda d: d.select("seq", F.lit("O").alias("tag")))
     assert sorted(tuple(r) for r in one_pass.collect()) == sorted(tuple(r) for r in separate.collect()) == [
         (1, "A"), (3, "O"), (4, "O")]
+
+
+def test_route_tap_lines(spark, data_root):
+    import os
+
+    from tallystream.plans import startup
+
+    folder = os.path.join(data_root, "sf0.001")
+    lines = [r["line"] for r in startup.route_tap_lines(spark, folder).collect()]
+    records = startup.decode_startup_messages(spark, folder).count()
+    apple = startup.appstore_records(spark, folder).count()
+    assert sum(line.startswith("this is apple> StartUpLog(") for line in lines) == apple
+    assert sum(line.startswith("this is other> StartUpLog(") for line in lines) == records - apple
+    assert sum(line.startswith("all> ") for line in lines) == records
