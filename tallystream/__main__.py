@@ -34,6 +34,7 @@ JOBS = {
     "appstore_records": startup.appstore_records,
     "startup_late_records": startup.startup_late_records,
     "channel_window_completeness": startup.channel_window_completeness,
+    "channel_daily_devices": startup.channel_daily_devices,
     "resume_from_group_offsets": startup.resume_from_group_offsets,
     "consumer_group_lag": startup.consumer_group_lag,
     "startup_to_search_index": startup.startup_to_search_index,

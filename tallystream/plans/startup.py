@@ -224,6 +224,17 @@ def channel_window_completeness(spark: SparkSession, folder: str, size_ms: int =
                          ((F.col("records") - dropped_cnt) / F.col("records")).alias("live_share"))
 
 
+def channel_daily_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per client-local day (``logDate`` as sent) and channel: start-ups and distinct devices
+    (``mid``), the daily active devices of each channel. Records without a device are counted
+    as start-ups only. The distinct count groups by (day, channel, device) first, so a hot
+    channel spreads over its devices; no key needs one task."""
+    recs = decoded_records(startup_raw(spark, folder), fields=["mid", "ch", "logDate"])
+    per_device = recs.groupBy("logDate", "ch", "mid").agg(F.count(F.lit(1)).alias("n"))
+    return per_device.groupBy("logDate", "ch").agg(
+        F.sum("n").cast("long").alias("startups"), F.count("mid").cast("long").alias("devices"))
+
+
 # -- routes ---------------------------------------------------------------------------------
 
 APPLE_CHANNEL = "appstore"

@@ -218,3 +218,8 @@ SELECT ch, window_start_ms, window_start_ms + 10000 AS window_end_ms,
        count(*) FILTER (WHERE watermark_ms IS NULL OR window_start_ms + 10000 - 1 > watermark_ms) / count(*) AS live_share
 FROM judged GROUP BY ch, window_start_ms
 """
+
+CHANNEL_DAILY_DEVICES_SQL = _STARTUP_CTES + """
+SELECT logDate, ch, count(*) AS startups, count(DISTINCT mid) AS devices
+FROM decoded GROUP BY logDate, ch
+"""

@@ -45,6 +45,7 @@ JOBS = [
     (keyed.keyed_line_rejects, keyed_sql.REJECTED_KEYED_LINES_SQL),
     (startup.startup_late_records, startup_sql.LATE_STARTUP_RECORDS_SQL),
     (startup.channel_window_completeness, startup_sql.CHANNEL_WINDOW_COMPLETENESS_SQL),
+    (startup.channel_daily_devices, startup_sql.CHANNEL_DAILY_DEVICES_SQL),
 ]
 
 # Jobs whose order-dependent work is cut into buckets; run again with tiny buckets so rows
