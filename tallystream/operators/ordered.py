@@ -100,6 +100,20 @@ def _prefix_before(totals: DataFrame, slots: list[str], part: list[str], sums: d
                                   for src, dst in sums.items()])
 
 
+def _drop_copies(staged: DataFrame, part: list[str], order: list[Column | str],
+                 dedupe_on: list[str]) -> DataFrame:
+    """Keeps one row of each run of rows tying on the whole ``order`` (copies of a record sit
+    next to each other in it). Runs inside the (key, bucket) partitions, reusing their sort."""
+    names = {o for o in order if isinstance(o, str)}
+    missing = [c for c in dedupe_on if c not in names]
+    if missing:
+        raise ValueError(f"order must include the identity columns {missing}")
+    ident = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
+    w = Window.partitionBy(*part).orderBy(*order)
+    return (staged.withColumn("__dup", F.coalesce(F.lag(ident).over(w).eqNullSafe(ident), F.lit(False)))
+            .where(~F.col("__dup")).drop("__dup"))
+
+
 def running_count(df: DataFrame, keys: list[str], order: list[Column | str], bucket: Column,
                   out: str = "cnt", dedupe_on: list[str] | None = None) -> DataFrame:
     """Adds ``out``: the 1-based position of each row among its key's rows in ``order``.
@@ -111,18 +125,9 @@ def running_count(df: DataFrame, keys: list[str], order: list[Column | str], buc
     are dropped inside the same shuffle and sort as the numbering.
     """
     staged, slots, part, types = _stage(df, keys, bucket)
-    w = Window.partitionBy(*part).orderBy(*order)
     if dedupe_on:
-        names = {o for o in order if isinstance(o, str)}
-        missing = [c for c in dedupe_on if c not in names]
-        if missing:
-            raise ValueError(f"order must include the identity columns {missing}")
-        ident = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-        local = (staged.withColumn("__pos", F.dense_rank().over(w).cast("long"))
-                 .withColumn("__dup", F.coalesce(F.lag(ident).over(w).eqNullSafe(ident), F.lit(False)))
-                 .where(~F.col("__dup")).drop("__dup"))
-    else:
-        local = staged.withColumn("__pos", F.row_number().over(w).cast("long"))
+        staged = _drop_copies(staged, part, order, dedupe_on)
+    local = staged.withColumn("__pos", F.row_number().over(Window.partitionBy(*part).orderBy(*order)).cast("long"))
     totals = local.groupBy(*part).agg(F.max("__pos").alias("__n"))
     prefix = _prefix_before(totals, slots, part, {"__n": "__base"})
     joined = local.join(prefix, on=part, how="left")
@@ -131,20 +136,6 @@ def running_count(df: DataFrame, keys: list[str], order: list[Column | str], buc
                          (F.col("__base") + F.col("__pos")).alias(out))
 
 
-def _drop_copies(staged: DataFrame, part: list[str], order: list[Column | str],
-                 dedupe_on: list[str]) -> DataFrame:
-    """Keeps one row of each run of rows tying on the whole ``order`` (copies of a record sit
-    next to each other in it). Runs inside the (key, bucket) partitions, reusing their sort."""
-    names = {o for o in order if isinstance(o, str)}
-    missing = [c for c in dedupe_on if c not in names]
-    if missing:
-        raise ValueError(f"order must include the identity columns {missing}")
-    ident = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    w = Window.partitionBy(*part).orderBy(*order)
-    return (staged.withColumn("__dup", F.coalesce(F.lag(ident).over(w).eqNullSafe(ident), F.lit(False)))
-            .where(~F.col("__dup")).drop("__dup"))
-
-
 def running_sum(df: DataFrame, keys: list[str], order: list[Column | str], bucket: Column,
                 value: str, out: str, position: str | None = None,
                 dedupe_on: list[str] | None = None) -> DataFrame:
