@@ -28,15 +28,19 @@ from pyspark.sql import types as T
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
 
-def bucket_width(df: DataFrame, order_value: Column, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
+def bucket_width(df: DataFrame, order_value: Column, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                 weight: Column | None = None) -> int:
     """A bucket width for ``order_value`` (an integer column) that gives about
-    ``rows_per_bucket`` rows per bucket, from one pass over that column only.
+    ``rows_per_bucket`` rows per bucket, from one pass over that column only. With
+    ``weight``, each input row stands for that many rows to be bucketed (such as the tokens of
+    a line).
 
     The width is sized on the span holding the middle 98% of the values, so a few far-off
     values (such as times in the wrong unit) do not stretch it; values outside that span
     get buckets of the same width, which are sparse.
     """
-    stats = df.agg(F.count(order_value).alias("n"),
+    total = F.count(order_value) if weight is None else F.sum(F.when(order_value.isNotNull(), weight))
+    stats = df.agg(total.alias("n"),
                    F.percentile_approx(order_value, [0.01, 0.99], 1_000).alias("q")).first()
     if not stats or not stats["n"] or not stats["q"]:
         return 1

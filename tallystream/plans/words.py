@@ -67,19 +67,15 @@ def running_word_count(spark: SparkSession, folder: str,
     """At every token occurrence, the word's running total so far in arrival order.
 
     Frequent words are spread over many tasks: the landing-time line is cut into buckets whose
-    width targets ``rows_per_bucket`` tokens (estimated from the lines in one pass).
+    width targets ``rows_per_bucket`` tokens (sized from the lines and their token counts in
+    one pass).
     """
     lines = text_lines(spark, folder)
     landed_ms = F.unix_millis(F.col("landed_at"))
-    per_line = max(1, _tokens_per_line(lines))
-    width = bucket_width(lines, landed_ms, max(1, rows_per_bucket // per_line))
+    width = bucket_width(lines, landed_ms, rows_per_bucket, weight=F.size(split_tokens(F.col("value"))))
     tokens = lines.select("file_path", "line_no", "landed_at", explode_tokens(F.col("value")))
     tokens = tokens.withColumn("token_pos", (F.col("token_pos") + 1).cast("int"))
     ranked = running_count(tokens, ["word"], TOKEN_ARRIVAL_ORDER, floor_bucket(landed_ms, width),
                            out="running_cnt")
     return ranked.select("file_path", "line_no", "token_pos", "word", "running_cnt")
 
-
-def _tokens_per_line(lines: DataFrame) -> int:
-    row = lines.agg(F.avg(F.size(split_tokens(F.col("value")))).alias("a")).first()
-    return int(row["a"] or 1)
