@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .ordered import running_max_global
-from .windows import window_end, window_start
+from .windows import window_end_of
 
 
 def late_rows(df: DataFrame, arrival: list[Column | str], bucket: Column, ts: str, size_ms: int,
@@ -24,7 +24,7 @@ def late_rows(df: DataFrame, arrival: list[Column | str], bucket: Column, ts: st
     :func:`tallystream.operators.ordered.running_max_global`)."""
     marked = running_max_global(df, order=arrival, bucket=bucket, value=ts, out="__maxts")
     watermark = F.col("__maxts") - F.lit(delay_ms)
-    end = window_end(window_start(F.col(ts), size_ms), size_ms)
+    end = window_end_of(F.col(ts), size_ms)
     return (marked.withColumn("watermark_ms", watermark)
             .withColumn("window_end_ms", end)
             .where(F.col("watermark_ms").isNotNull() & (F.col("window_end_ms") - 1 <= F.col("watermark_ms")))

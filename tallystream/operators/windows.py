@@ -28,6 +28,13 @@ def window_end(start: Column, size_ms: int) -> Column:
     return F.try_add(start, F.lit(size_ms).cast("long"))
 
 
+def window_end_of(ts: Column, size_ms: int) -> Column:
+    """End of the tumbling window holding ``ts``, computed from ``ts`` so it exists even
+    where the window's start is below the long range (null only above it)."""
+    size = F.lit(size_ms).cast("long")
+    return F.try_add(ts, size - F.pmod(ts, size))
+
+
 def _first_by_arrival(first_col: str | None, arrival: str | None):
     if first_col is None:
         return []
@@ -67,6 +74,12 @@ def sliding(df: DataFrame, keys: list[str], ts: str, size_ms: int, slide_ms: int
                       *[c for c in out.columns if c not in (*keys, "window_start_ms")])
 
 
+def _gap_exceeded(current: Column, previous: Column, gap_ms: int) -> Column:
+    """True when ``current`` starts a new session after ``previous`` (none, or more than the
+    gap later). A difference too large for a long is certainly more than the gap."""
+    return F.coalesce(F.try_subtract(current, previous) > F.lit(gap_ms), F.lit(True))
+
+
 def session_windows(df: DataFrame, keys: list[str], ts: str, gap_ms: int, arrival: str,
                     count_col: str | None = None, first_col: str | None = None,
                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
@@ -92,8 +105,7 @@ def session_windows(df: DataFrame, keys: list[str], ts: str, gap_ms: int, arriva
               .repartition(*part))
     w_order = Window.partitionBy(*part).orderBy("__t", "__a")
     local = (staged.withColumn("__prev", F.lag("__t").over(w_order))
-             .withColumn("__new", F.when(F.col("__prev").isNull()
-                                         | (F.col("__t") - F.col("__prev") > F.lit(gap_ms)), 1).otherwise(0))
+             .withColumn("__new", F.when(_gap_exceeded(F.col("__t"), F.col("__prev"), gap_ms), 1).otherwise(0))
              .withColumn("__sid", F.sum("__new").over(w_order.rowsBetween(Window.unboundedPreceding, 0))))
     # Fixed-width buffers only, so both aggregates below are hash aggregates.
     pieces = (local.groupBy(*part, "__sid")
@@ -106,8 +118,7 @@ def session_windows(df: DataFrame, keys: list[str], ts: str, gap_ms: int, arriva
     edges = pieces.where(edge)
     w_key = Window.partitionBy(*slots).orderBy("__lo")
     merged = (edges.withColumn("__prev_hi", F.lag("__hi").over(w_key))
-              .withColumn("__new", F.when(F.col("__prev_hi").isNull()
-                                          | (F.col("__lo") - F.col("__prev_hi") > F.lit(gap_ms)), 1).otherwise(0))
+              .withColumn("__new", F.when(_gap_exceeded(F.col("__lo"), F.col("__prev_hi"), gap_ms), 1).otherwise(0))
               .withColumn("__mid", F.sum("__new").over(w_key.rowsBetween(Window.unboundedPreceding, 0)))
               .groupBy(*slots, "__mid")
               .agg(F.min("__lo").alias("__lo"), F.max("__hi").alias("__hi"),

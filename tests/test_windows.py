@@ -75,3 +75,20 @@ def test_session_counts_add_up_with_many_buckets(spark):
             group.append(item)
         want.add((key, group[0][0], group[-1][0] + 5000, min(group, key=lambda x: x[1])[0], len(group)))
     assert {tuple(r) for r in out.collect()} == want
+
+
+def test_extreme_times_do_not_abort_windows(spark):
+    from tallystream.operators.lateness import late_rows
+    from tallystream.operators.ordered import floor_bucket
+
+    lines = ["k 9223372036854775807", "k -9223372036854775808", "k 5", "k 9223372036854775000"]
+    df = spark.createDataFrame([(i + 1, v) for i, v in enumerate(lines)], "line_id long, value string")
+    rows = decode_keyed_lines(df, keep=["line_id"]).where("valid")
+    assert rows.count() == 4
+    count = [F.count(F.lit(1)).alias("cnt")]
+    assert tumbling(rows, ["key"], "ts", 5000, count).agg(F.sum("cnt")).first()[0] == 4
+    assert sliding(rows, ["key"], "ts", 5000, 1000, count).count() > 0
+    sessions = session_windows(rows, ["key"], "ts", 5000, arrival="line_id", rows_per_bucket=1)
+    assert sessions.agg(F.sum("cnt")).first()[0] == 4
+    late = late_rows(rows, ["line_id"], floor_bucket(F.col("line_id"), 2), "ts", 5000)
+    assert {r["line_id"] for r in late.collect()} == {2, 3}
