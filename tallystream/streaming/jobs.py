@@ -222,3 +222,15 @@ def start_tap(df: DataFrame, label: str | None, cols: list[str], checkpoint: str
     if path:
         return start(lines, checkpoint, fmt="text", path=path)
     return start(lines, checkpoint, fmt="console", options={"truncate": "false"})
+
+
+def union_routes_stream(raw: DataFrame) -> DataFrame:
+    """The apple and other route streams merged and rendered as ``StartUpLog(...)`` text,
+    ready to publish without a key (see :func:`tallystream.sinks.topic.publish_stream`)."""
+    from ..functions.startup_log import render_startup_log
+    from ..operators.routing import merge_routes, split_routes
+
+    tagged = split_routes(decoded_stream(raw), [("apple", F.col("ch") == "appstore")], "other")
+    rendered = {"kafka_partition": F.col("kafka_partition"), "msg_offset": F.col("msg_offset"),
+                "value": render_startup_log()}
+    return merge_routes(tagged, {"apple": rendered, "other": rendered})

@@ -156,3 +156,15 @@ def test_tap_stream_writes_labelled_lines(spark, data_root, tmp_path):
     from tallystream.plans import keyed
     want = sorted(r["tap_line"] for r in keyed.detail_tap_lines(spark, os.path.join(data_root, "sf0.001")).collect())
     assert printed == want
+
+
+def test_union_routes_stream_equals_batch(spark, data_root, topic_landing, tmp_path):
+    landing, _ = topic_landing
+    raw = read_topic_stream(spark, "app_startup", landing_path=landing, max_per_trigger=3)
+    query = jobs.start(jobs.union_routes_stream(raw), str(tmp_path / "ck"), fmt="parquet",
+                       path=str(tmp_path / "out"))
+    query.processAllAvailable()
+    query.stop()
+    want = startup.union_routes_to_topic(spark, os.path.join(data_root, "odd"))
+    problem = diff_rows(spark_rows(spark.read.parquet(str(tmp_path / "out"))), spark_rows(want))
+    assert not problem, problem
