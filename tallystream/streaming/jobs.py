@@ -43,7 +43,13 @@ def start(df: DataFrame, checkpoint: str, mode: str = "append", fmt: str | None
 
 
 def distinct_deliveries(raw: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
-    """Drop repeated deliveries (same topic, partition, offset) of a topic stream."""
+    """Drop repeated deliveries (same topic, partition, offset) of a topic stream.
+
+    The identities seen are kept in state until the append-time watermark (newest
+    ``kafka_ts`` seen minus ``dedupe_delay``) passes them. A record arriving with an append
+    time older than the watermark is dropped as a late copy, so choose a delay above the
+    largest lag between partitions of a micro-batch; pass ``dedupe_delay=None`` to
+    :func:`decoded_stream` when the source never repeats records."""
     return raw.withWatermark("kafka_ts", dedupe_delay).dropDuplicatesWithinWatermark(RECORD_ID)
 
 
