@@ -168,3 +168,20 @@ def test_union_routes_stream_equals_batch(spark, data_root, topic_landing, tmp_p
     want = startup.union_routes_to_topic(spark, os.path.join(data_root, "odd"))
     problem = diff_rows(spark_rows(spark.read.parquet(str(tmp_path / "out"))), spark_rows(want))
     assert not problem, problem
+
+
+def test_arrival_sliding_stream_final_counts_equal_batch(spark, data_root, topic_landing, tmp_path):
+    from pyspark.sql import functions as F
+
+    landing, _ = topic_landing
+    raw = read_topic_stream(spark, "app_startup", landing_path=landing, max_per_trigger=2)
+    query = jobs.start(jobs.channel_arrival_sliding_stream(raw), str(tmp_path / "ck"), mode="update",
+                       fmt="memory", query_name="arrival_sliding")
+    query.processAllAvailable()
+    query.stop()
+    # Update mode re-emits a window whenever its count grows; its last count is the largest.
+    updates = spark.table("arrival_sliding")
+    final = updates.groupBy("ch", "window_start_ms", "window_end_ms").agg(F.max("cnt").alias("cnt"))
+    want = startup.channel_processing_time_sliding(spark, os.path.join(data_root, "odd"))
+    problem = diff_rows(spark_rows(final), spark_rows(want))
+    assert not problem, problem
