@@ -54,18 +54,19 @@ def test_negative_times_use_floor(spark):
     assert sorted((r["window_start_ms"], r["cnt"]) for r in out.collect()) == [(-10000, 1), (-5000, 2)]
 
 
-def test_session_counts_add_up_with_many_buckets(spark):
+def test_sessions_match_brute_force_with_many_buckets(spark):
     import random
     rng = random.Random(11)
     rows, t = [], 0
     for i in range(600):
         t += rng.choice([0, 1, 4999, 5000, 5001, 20000])
-        rows.append((i, rng.choice(["hot", "hot", "hot", "c"]), t))
+        rows.append((i, rng.choice(["hot", "hot", "hot", "c", None]), t))
+    rows += [(600 + i, key, ts) for i, (_, key, ts) in enumerate(rows[:30])]  # lines sent twice
     rng.shuffle(rows)
     df = spark.createDataFrame(rows, "line_id long, key string, ts long")
     out = session_windows(df, ["key"], "ts", 5000, arrival="line_id", first_col="ts", rows_per_bucket=9)
     want = set()
-    for key in {"hot", "c"}:
+    for key in {"hot", "c", None}:
         mine = sorted((ts, lid) for lid, k, ts in rows if k == key)
         group = [mine[0]]
         for item in mine[1:]:
