@@ -37,6 +37,23 @@ def decoded_and_rejects(decoded_path: str, rejects_path: str) -> Callable[[DataF
     return write
 
 
+def table_and_tap(table_path: str, tap_path: str, label: str | None,
+                  cols: list[str]) -> Callable[[DataFrame, int], None]:
+    """Writes each batch of results to a table and its printed ``label> (c1,...)`` lines to a
+    text folder, both one sub-folder per batch, so a replayed batch replaces its own output."""
+    from ..sinks.files import tap
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        try:
+            write_batch_partition(kept, table_path, batch_id)
+            write_batch_partition(tap(kept, label, cols).withColumnRenamed("line", "value"),
+                                  tap_path, batch_id, fmt="text")
+        finally:
+            kept.unpersist()
+    return write
+
+
 def hash_store(client_factory: Callable, hash_name: str = "channel_sum") -> Callable[[DataFrame, int], None]:
     """For an update-mode per-channel count stream (ch, cnt): set the changed fields of the
     hash; null channels are left out."""

@@ -185,3 +185,21 @@ def test_arrival_sliding_stream_final_counts_equal_batch(spark, data_root, topic
     want = startup.channel_processing_time_sliding(spark, os.path.join(data_root, "odd"))
     problem = diff_rows(spark_rows(final), spark_rows(want))
     assert not problem, problem
+
+
+def test_count_window_stream_to_table_and_printed_lines(spark, data_root, topic_landing, tmp_path):
+    from tallystream.streaming import outputs
+
+    landing, _ = topic_landing
+    raw = read_topic_stream(spark, "app_startup", landing_path=landing, max_per_trigger=2)
+    writer = outputs.table_and_tap(str(tmp_path / "table"), str(tmp_path / "printed"), "count window",
+                                   ["ch", "total"])
+    query = jobs.start(jobs.channel_count_window_stream(raw), str(tmp_path / "ck"), foreach_batch=writer)
+    query.processAllAvailable()
+    query.stop()
+    table = spark.read.parquet(str(tmp_path / "table")).drop("batch_id")
+    want = startup.channel_count_window(spark, os.path.join(data_root, "odd"))
+    assert not diff_rows(spark_rows(table), spark_rows(want))
+    printed = spark.read.text(str(tmp_path / "printed"))
+    assert printed.count() == want.count()
+    assert printed.where("value LIKE 'count window> (%)'").count() == want.count()
