@@ -168,3 +168,18 @@ def test_group_commits_let_a_restart_resume(spark, tmp_path):
     query.processAllAvailable()
     query.stop()
     assert sorted(r["msg_offset"] for r in spark.table("resumed").collect()) == [4, 5, 6]
+
+
+def test_sliding_stream_emits_every_window_once(spark, tmp_path):
+    landing = str(tmp_path / "lines")
+    sentinel = 10 ** 12  # a far-future line that moves the watermark past every real window
+    land_batches(landing, [[10000, 11500], [sentinel]], keyed_row)
+    lines = stream_landed_rows(spark, landing, KEYED_LINE_SCHEMA, max_files_per_trigger=1)
+    query = jobs.start(jobs.keyed_sliding_stream(lines), str(tmp_path / "ck"), mode="append",
+                       fmt="memory", query_name="sliding_live")
+    query.processAllAvailable()
+    query.stop()
+    got = sorted((r["window_start_ms"], r["window_end_ms"], r["first_ts"], r["cnt"])
+                 for r in spark.table("sliding_live").where(f"window_start_ms < {sentinel - 5000}").collect())
+    assert got == [(6000, 11000, 10000, 1), (7000, 12000, 10000, 2), (8000, 13000, 10000, 2),
+                   (9000, 14000, 10000, 2), (10000, 15000, 10000, 2), (11000, 16000, 11500, 1)]
