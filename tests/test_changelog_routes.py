@@ -10,6 +10,7 @@ from tallystream.operators.lateness import late_rows
 from tallystream.operators.ordered import floor_bucket, running_count
 from tallystream.operators.routing import route_totals, select_route, split_routes
 
+# Start-up records made up for the test.
 RECORDS = [
     {"mid": "m1", "uid": "u1", "appid": "app", "area": "north", "os": "ios", "ch": "appstore",
      "logType": "startup", "vs": "1.0", "logDate": "1970-01-01", "logHour": "00",

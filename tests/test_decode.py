@@ -6,6 +6,9 @@ import json
 from tallystream.functions.startup_log import decode_startup_log, render_startup_log
 
 
+# Every message below is made up for the test, some deliberately malformed.
+
+
 def decode(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
     return decode_startup_log(df, keep=["i"]).orderBy("i").collect()

@@ -91,6 +91,7 @@ def test_search_index_bulks_of_ten_with_stable_ids(spark, tmp_path):
 
 
 def test_jdbc_insert_once(spark):
+    # Rows made up for the test; the database is an in-memory embedded one.
     url = f"jdbc:derby:memory:tally{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     rows = [(0, i, f"m{i}", None if i % 3 else f"u{i}", "web", "north", 1000 + i) for i in range(30)]

@@ -83,6 +83,7 @@ def test_decoded_and_rejects_outputs(spark, tmp_path):
     assert rejects == [(2, "{bad"), (4, ""), (5, None), (6, json.dumps({"ts": "soon"}).replace(" ", ""))]
 
 
+# Start-up records made up for the test.
 START_UP_RECORDS = [
     {"mid": "m1", "uid": "u1", "ch": "appstore", "ts": 1000},
     {"mid": "m2", "uid": "u2", "ch": "web", "ts": 2000},
