@@ -2,10 +2,8 @@
 
 import json
 
-
 from tallystream.functions.startup_log import decode_startup_log, render_startup_log
 
-
 # Every message below is made up for the test, some deliberately malformed.
 
 
