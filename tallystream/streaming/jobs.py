@@ -88,22 +88,23 @@ def _window_ms(window: Column) -> list[Column]:
             F.unix_millis(window.end).alias("window_end_ms")]
 
 
-def channel_count_window_stream(raw: DataFrame, size: int = 10, slide: int = 2) -> DataFrame:
+def channel_count_window_stream(raw: DataFrame, size: int = 10, slide: int = 2,
+                                dedupe_delay: str | None = "1 hour") -> DataFrame:
     """Live count window per channel: (ch, ordinal, total) at every ``slide``-th record."""
-    pairs = decoded_stream(raw, fields=["ch"]).select("ch", *ARRIVAL_ORDER)
+    pairs = decoded_stream(raw, dedupe_delay, fields=["ch"]).select("ch", *ARRIVAL_ORDER)
     return count_window_stream(pairs, "ch", ARRIVAL_ORDER, size, slide)
 
 
-def channel_running_count_stream(raw: DataFrame) -> DataFrame:
+def channel_running_count_stream(raw: DataFrame, dedupe_delay: str | None = "1 hour") -> DataFrame:
     """Every record with its channel's running count (kafka_partition, msg_offset, ch, cnt)."""
-    pairs = decoded_stream(raw, fields=["ch"]).select("ch", *ARRIVAL_ORDER)
+    pairs = decoded_stream(raw, dedupe_delay, fields=["ch"]).select("ch", *ARRIVAL_ORDER)
     counted = running_count_stream(pairs, "ch", ARRIVAL_ORDER, ["kafka_partition", "msg_offset"])
     return counted.select("kafka_partition", "msg_offset", "ch", "cnt")
 
 
-def channel_totals_stream(raw: DataFrame) -> DataFrame:
+def channel_totals_stream(raw: DataFrame, dedupe_delay: str | None = "1 hour") -> DataFrame:
     """Per-channel count of non-null channel values; run in update or complete mode."""
-    return decoded_stream(raw, fields=["ch"]).groupBy("ch").agg(F.count("ch").alias("cnt"))
+    return decoded_stream(raw, dedupe_delay, fields=["ch"]).groupBy("ch").agg(F.count("ch").alias("cnt"))
 
 
 def channel_tumble_count_stream(raw: DataFrame, size: str = "10 seconds",
