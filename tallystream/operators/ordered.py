@@ -118,8 +118,19 @@ def _drop_copies(staged: DataFrame, part: list[str], order: list[Column | str],
             .where(~F.col("__dup")).drop("__dup"))
 
 
+def _input_totals(df: DataFrame, keys: list[str], bucket: Column, part: list[str],
+                  value: str | None = None) -> DataFrame:
+    """Per-(key, bucket) row counts (and sums of ``value``) straight from the input: partial
+    aggregation leaves one row per task and (key, bucket) to shuffle."""
+    src, _ = _key_slots(df, keys)
+    src = src.withColumn("__b", F.coalesce(bucket, F.lit(0).cast("long")))
+    aggs = [F.count(F.lit(1)).alias("__n")] + ([F.sum(value).alias("__s")] if value else [])
+    return src.groupBy(*part).agg(*aggs)
+
+
 def running_count(df: DataFrame, keys: list[str], order: list[Column | str], bucket: Column,
-                  out: str = "cnt", dedupe_on: list[str] | None = None) -> DataFrame:
+                  out: str = "cnt", dedupe_on: list[str] | None = None,
+                  recount_input: bool = False) -> DataFrame:
     """Adds ``out``: the 1-based position of each row among its key's rows in ``order``.
 
     ``bucket`` must be non-decreasing along ``order`` (for example an arrival-time bucket
@@ -127,12 +138,22 @@ def running_count(df: DataFrame, keys: list[str], order: list[Column | str], buc
     rows tying on the whole ``order`` (which must include those columns) are copies of one
     record and are kept once. Copies must share key and bucket, as whole-row copies do; they
     are dropped inside the same shuffle and sort as the numbering.
+
+    The per-bucket totals come from the numbered rows (sorted a second time, from the same
+    shuffle). With ``recount_input`` they come from a partially aggregated second pass over
+    the input instead, which is cheaper when the input is a scan with light projections;
+    it cannot drop copies, so it excludes ``dedupe_on``.
     """
+    if recount_input and dedupe_on:
+        raise ValueError("recount_input counts every input row; it cannot drop copies")
     staged, slots, part, types = _stage(df, keys, bucket)
     if dedupe_on:
         staged = _drop_copies(staged, part, order, dedupe_on)
     local = staged.withColumn("__pos", F.row_number().over(Window.partitionBy(*part).orderBy(*order)).cast("long"))
-    totals = local.groupBy(*part).agg(F.max("__pos").alias("__n"))
+    if recount_input:
+        totals = _input_totals(df, keys, bucket, part)
+    else:
+        totals = local.groupBy(*part).agg(F.max("__pos").alias("__n"))
     prefix = _prefix_before(totals, slots, part, {"__n": "__base"})
     joined = local.join(prefix, on=part, how="left")
     rest = [c for c in staged.columns if c not in part]
@@ -142,17 +163,22 @@ def running_count(df: DataFrame, keys: list[str], order: list[Column | str], buc
 
 def running_sum(df: DataFrame, keys: list[str], order: list[Column | str], bucket: Column,
                 value: str, out: str, position: str | None = None,
-                dedupe_on: list[str] | None = None) -> DataFrame:
+                dedupe_on: list[str] | None = None, recount_input: bool = False) -> DataFrame:
     """Adds ``out``: per key, the sum of ``value`` over rows at or before this one in
     ``order``; optionally ``position`` too (the 1-based running count). Same bucketed plan as
-    :func:`running_count`, including ``dedupe_on``."""
+    :func:`running_count`, including ``dedupe_on`` and ``recount_input``."""
+    if recount_input and dedupe_on:
+        raise ValueError("recount_input counts every input row; it cannot drop copies")
     staged, slots, part, types = _stage(df, keys, bucket)
     if dedupe_on:
         staged = _drop_copies(staged, part, order, dedupe_on)
     w_local = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = (staged.withColumn("__pos", F.count(F.lit(1)).over(w_local).cast("long"))
              .withColumn("__acc", F.sum(value).over(w_local)))
-    totals = local.groupBy(*part).agg(F.max("__pos").alias("__n"), F.sum(value).alias("__s"))
+    if recount_input:
+        totals = _input_totals(df, keys, bucket, part, value)
+    else:
+        totals = local.groupBy(*part).agg(F.max("__pos").alias("__n"), F.sum(value).alias("__s"))
     prefix = _prefix_before(totals, slots, part, {"__n": "__nb", "__s": "__sb"})
     joined = local.join(prefix, on=part, how="left")
     rest = [c for c in staged.columns if c not in part]

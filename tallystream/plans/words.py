@@ -75,7 +75,9 @@ def running_word_count(spark: SparkSession, folder: str,
     width = bucket_width(lines, landed_ms, rows_per_bucket, weight=F.size(split_tokens(F.col("value"))))
     tokens = lines.select("file_path", "line_no", "landed_at", explode_tokens(F.col("value")))
     tokens = tokens.withColumn("token_pos", (F.col("token_pos") + 1).cast("int"))
+    # Tokens are cheap to produce again from the lines, so the per-bucket totals are counted
+    # from a second, partially aggregated pass instead of re-sorting the shuffled tokens.
     ranked = running_count(tokens, ["word"], TOKEN_ARRIVAL_ORDER, floor_bucket(landed_ms, width),
-                           out="running_cnt")
+                           out="running_cnt", recount_input=True)
     return ranked.select("file_path", "line_no", "token_pos", "word", "running_cnt")
 

@@ -37,10 +37,13 @@ def test_running_values_match_brute_force(spark, items, width):
     df = spark.createDataFrame(rows, "seq long, k string, v long")
     bucket = floor_bucket(F.col("seq"), width)
     want = brute_running(rows)
-    counted = {r["seq"]: r["cnt"] for r in running_count(df, ["k"], ["seq"], bucket).collect()}
-    assert counted == {s: c for s, (c, _) in want.items()}
-    summed = running_sum(df, ["k"], ["seq"], bucket, value="v", out="acc", position="pos").collect()
-    assert {r["seq"]: (r["pos"], r["acc"]) for r in summed} == want
+    for recount in (False, True):
+        counted = {r["seq"]: r["cnt"]
+                   for r in running_count(df, ["k"], ["seq"], bucket, recount_input=recount).collect()}
+        assert counted == {s: c for s, (c, _) in want.items()}
+        summed = running_sum(df, ["k"], ["seq"], bucket, value="v", out="acc", position="pos",
+                             recount_input=recount).collect()
+        assert {r["seq"]: (r["pos"], r["acc"]) for r in summed} == want
 
 
 def test_hot_key_over_many_buckets(spark):
