@@ -10,11 +10,13 @@ from ..functions.keyed_line import decode_keyed_lines as _decode, tap_line
 from ..operators.lateness import late_rows
 from ..operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_width, floor_bucket
 from ..operators.windows import session_windows, sliding, tumbling
+from ..sources.lines import KEYED_LINE_SCHEMA
 from ..sources.tables import read_table
 
 
 def keyed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "keyed_lines")
+    """The socket lines of ``folder``."""
+    return read_table(spark, folder, "keyed_lines", KEYED_LINE_SCHEMA)
 
 
 def decoded_lines(lines: DataFrame) -> DataFrame:

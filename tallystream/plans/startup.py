@@ -22,7 +22,8 @@ from ..operators.ordered import (DEFAULT_ROWS_PER_BUCKET, bucket_width, count_wi
 from ..operators.routing import merge_routes, route_totals as _route_totals, select_route, split_routes
 from ..operators.windows import sliding, tumbling
 from ..sources.tables import read_table
-from ..sources.topic import RECORD_ID, consumer_lag, distinct_records, land_records, pending_records
+from ..sources.topic import (LANDED_SCHEMA, OFFSETS_SCHEMA, RECORD_ID, consumer_lag, distinct_records,
+                             land_records, pending_records)
 
 TOPIC = "app_startup"
 CONSUMER_GROUP = "startup_app"
@@ -31,7 +32,13 @@ RECORD_COLUMNS = ["kafka_partition", "msg_offset", *STARTUP_LOG_FIELDS]
 
 
 def startup_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "startup_raw")
+    """The landed topic records of ``folder``."""
+    return read_table(spark, folder, "startup_raw", LANDED_SCHEMA)
+
+
+def group_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """The consumer groups' commit history of ``folder``."""
+    return read_table(spark, folder, "group_offsets", OFFSETS_SCHEMA)
 
 
 def _decoded_all(raw: DataFrame, with_value: bool = False,
@@ -309,13 +316,13 @@ def appstore_records(spark: SparkSession, folder: str) -> DataFrame:
 def resume_from_group_offsets(spark: SparkSession, folder: str, group_id: str = CONSUMER_GROUP,
                               topic: str = TOPIC) -> DataFrame:
     """Records the consumer group still has to read after a restart."""
-    return pending_records(startup_raw(spark, folder), read_table(spark, folder, "group_offsets"),
+    return pending_records(startup_raw(spark, folder), group_offsets(spark, folder),
                            group_id, topic)
 
 
 def consumer_group_lag(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:
     """Per consumer group and partition: committed offset, log end offset and lag."""
-    return consumer_lag(startup_raw(spark, folder), read_table(spark, folder, "group_offsets"), topic)
+    return consumer_lag(startup_raw(spark, folder), group_offsets(spark, folder), topic)
 
 
 # -- sink payloads --------------------------------------------------------------------------

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.tokens import explode_tokens, split_tokens
 from ..operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_width, floor_bucket, running_count
 from ..sinks.files import read_csv, write_csv, write_tap
-from ..sources.lines import read_text_files
+from ..sources.lines import TEXT_LINE_SCHEMA, read_text_files
 from ..sources.tables import read_table
 
 # Arrival order of tokens: file landing time, file, line, position in the line.
@@ -22,7 +22,8 @@ TOKEN_ARRIVAL_ORDER = ["landed_at", "file_path", "line_no", "token_pos"]
 
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "text_lines")
+    """The landed text lines of ``folder``."""
+    return read_table(spark, folder, "text_lines", TEXT_LINE_SCHEMA)
 
 
 def count_words(lines: DataFrame, value_col: str = "value") -> DataFrame:

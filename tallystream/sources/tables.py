@@ -5,8 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``<folder>/<name>.parquet`` as a DataFrame. Column pruning and filters reach the scan."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """``<folder>/<name>.parquet`` as a DataFrame. Column pruning and filters reach the scan.
+
+    With ``schema`` (the table's known layout) Spark reads the files without inferring it from
+    their footers first."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(os.path.join(folder, f"{name}.parquet"))

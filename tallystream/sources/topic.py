@@ -18,6 +18,15 @@ from pyspark.sql import types as T
 
 RECORD_ID = ["topic", "kafka_partition", "msg_offset"]
 
+OFFSETS_SCHEMA = T.StructType([
+    T.StructField("group_id", T.StringType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("committed_offset", T.LongType()),
+    T.StructField("committed_at", T.TimestampType()),
+    T.StructField("metadata", T.StringType()),
+])
+
 LANDED_SCHEMA = T.StructType([
     T.StructField("kafka_partition", T.IntegerType()),
     T.StructField("msg_offset", T.LongType()),
