@@ -61,7 +61,7 @@ def floor_bucket(order_value: Column, width: int) -> Column:
 def _key_slots(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
     """Adds a non-null stand-in and a null flag per key so equality is null-safe and joins,
     windows and aggregates all partition on the same plain columns."""
-    slots = []
+    slots, cols = [], []
     for i, name in enumerate(keys):
         dtype = df.schema[name].dataType
         if isinstance(dtype, T.StringType):
@@ -72,10 +72,9 @@ def _key_slots(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
             filler = F.lit(False)
         else:
             filler = F.lit(None).cast(dtype)
-        df = df.withColumn(f"__kv{i}", F.coalesce(F.col(name), filler)) \
-               .withColumn(f"__kn{i}", F.col(name).isNull())
+        cols += [F.coalesce(F.col(name), filler).alias(f"__kv{i}"), F.col(name).isNull().alias(f"__kn{i}")]
         slots += [f"__kv{i}", f"__kn{i}"]
-    return df, slots
+    return df.select("*", *cols), slots
 
 
 def _restore_keys(df: DataFrame, keys: list[str], types: dict) -> list[Column]:
