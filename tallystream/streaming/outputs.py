@@ -37,6 +37,21 @@ def decoded_and_rejects(decoded_path: str, rejects_path: str) -> Callable[[DataF
     return write
 
 
+def keyed_lines_and_rejects(decoded_path: str, rejects_path: str) -> Callable[[DataFrame, int], None]:
+    """Decodes each batch of socket lines once and writes valid rows (line_id, key, ts, n) and
+    rejects (line_id and the raw value) to two folders, one sub-folder per batch."""
+    from ..functions.keyed_line import decode_keyed_lines
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        dec = decode_keyed_lines(batch.select("line_id", "value"), keep=["line_id", "value"]).persist()
+        try:
+            write_batch_partition(dec.where("valid").select("line_id", "key", "ts", "n"), decoded_path, batch_id)
+            write_batch_partition(dec.where("NOT valid").select("line_id", "value"), rejects_path, batch_id)
+        finally:
+            dec.unpersist()
+    return write
+
+
 def table_and_tap(table_path: str, tap_path: str, label: str | None,
                   cols: list[str]) -> Callable[[DataFrame, int], None]:
     """Writes each batch of results to a table and its printed ``label> (c1,...)`` lines to a

@@ -184,3 +184,19 @@ def test_sliding_stream_emits_every_window_once(spark, tmp_path):
                  for r in spark.table("sliding_live").where(f"window_start_ms < {sentinel - 5000}").collect())
     assert got == [(6000, 11000, 10000, 1), (7000, 12000, 10000, 2), (8000, 13000, 10000, 2),
                    (9000, 14000, 10000, 2), (10000, 15000, 10000, 2), (11000, 16000, 11500, 1)]
+
+
+def test_keyed_lines_and_rejects_outputs(spark, tmp_path):
+    landing = str(tmp_path / "lines")
+    # Socket lines made up for the test, valid and not.
+    values = ["a 1000", "a", "b 5 spare", "a  7", "c 1.5", " d 3", "e -4", "f 99999999999999999999"]
+    land_batches(landing, [values[:4], values[4:]], lambda i, v: {"line_id": i, "received_at": None, "value": v})
+    lines = stream_landed_rows(spark, landing, KEYED_LINE_SCHEMA, max_files_per_trigger=1)
+    writer = outputs.keyed_lines_and_rejects(str(tmp_path / "ok"), str(tmp_path / "rejects"))
+    query = jobs.start(lines, str(tmp_path / "ck"), foreach_batch=writer)
+    query.processAllAvailable()
+    query.stop()
+    ok = sorted((r["line_id"], r["key"], r["ts"], r["n"]) for r in spark.read.parquet(str(tmp_path / "ok")).collect())
+    rejects = sorted(r["line_id"] for r in spark.read.parquet(str(tmp_path / "rejects")).collect())
+    assert ok == [(1, "a", 1000, 1), (3, "b", 5, 1), (7, "e", -4, 1)]
+    assert rejects == [2, 4, 5, 6, 8]
