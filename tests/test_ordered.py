@@ -96,3 +96,30 @@ def test_running_reduce_with_ufuncs_matches_brute_force(spark):
             acc[key] = value if key not in acc else op(acc[key], value)
             want[seq] = acc[key]
         assert {r["seq"]: r["r"] for r in got.collect()} == want
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(-20_000, 40_000)), min_size=1, max_size=80),
+       st.integers(1, 9), st.integers(1, 4), st.integers(1, 12))
+def test_count_window_and_lateness_match_brute_force(spark, items, size, slide, width):
+    from tallystream.operators.lateness import late_rows
+
+    rows = [(seq, key, ts) for seq, (key, ts) in enumerate(items)]
+    df = spark.createDataFrame(rows, "seq long, k string, ts long")
+    bucket = floor_bucket(F.col("seq"), width)
+    fired = count_window(df, ["k"], ["seq"], bucket, size=size, slide=slide)
+    want, seen = set(), {}
+    for seq, key, _ in rows:
+        seen[key] = seen.get(key, 0) + 1
+        if seen[key] % slide == 0:
+            want.add((key, seen[key], min(seen[key], size)))
+    assert {(r["k"], r["ordinal"], r["total"]) for r in fired.collect()} == want
+
+    late = late_rows(df, ["seq"], bucket, "ts", 5000)
+    expected, best = set(), None
+    for seq, _, ts in rows:
+        end = ts - ts % 5000 + 5000
+        if best is not None and end - 1 <= best:
+            expected.add((seq, best, end))
+        best = ts if best is None else max(best, ts)
+    assert {(r["seq"], r["watermark_ms"], r["window_end_ms"]) for r in late.collect()} == expected
