@@ -203,3 +203,41 @@ def test_count_window_stream_to_table_and_printed_lines(spark, data_root, topic_
     printed = spark.read.text(str(tmp_path / "printed"))
     assert printed.count() == want.count()
     assert printed.where("value LIKE 'count window> (%)'").count() == want.count()
+
+
+def test_session_stream_across_restart_equals_batch(spark, tmp_path):
+    import random
+
+    import pandas as pd
+    from tallystream.operators.windows import session_windows
+    from tallystream.sources.lines import KEYED_LINE_SCHEMA
+
+    # In-order socket lines made up for the test (nothing late), then a far-future line.
+    rng = random.Random(5)
+    t, rows = 0, []
+    for i in range(400):
+        t += rng.choice([0, 300, 2000, 4999, 5000, 5001, 12000])
+        rows.append((i + 1, rng.choice(["sensor", "sensor", "x", "y"]), t))
+    sentinel_id = len(rows) + 1
+    lines = [(i, None, f"{k} {ts}") for i, k, ts in rows] + [(sentinel_id, None, f"zz {10 ** 12}")]
+    landing = tmp_path / "lines"
+    landing.mkdir()
+    frame = pd.DataFrame(lines, columns=["line_id", "received_at", "value"])
+    frame["received_at"] = pd.to_datetime(frame["received_at"], utc=True)
+    staged = []
+    for i, chunk in enumerate([frame.iloc[j:j + 81] for j in range(0, len(frame), 81)]):
+        path = str(landing / f"part-{i:03d}.parquet")
+        chunk.to_parquet(path, index=False)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+        staged.append(path)
+    source = stream_landed_rows(spark, str(landing), KEYED_LINE_SCHEMA, max_files_per_trigger=1)
+    stream = jobs.keyed_session_stream(source)
+
+    def make(checkpoint, out):
+        return jobs.start(stream, checkpoint, mode="append", fmt="parquet", path=out)
+
+    got = run_in_two_stops(spark, make, staged, str(tmp_path / "ck"), str(tmp_path / "out")).where("key <> 'zz'")
+    batch = spark.createDataFrame(rows, "line_id long, key string, ts long")
+    want = session_windows(batch, ["key"], "ts", 5000, arrival="line_id", first_col="ts")
+    problem = diff_rows(spark_rows(got), spark_rows(want))
+    assert not problem, problem
