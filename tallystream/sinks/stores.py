@@ -74,7 +74,9 @@ def index_documents(df: DataFrame, poster_factory: Callable, bulk_actions: int =
                     doc_type: str | None = None) -> None:
     """Index rows of (index, doc_id, source) in bulk requests of ``bulk_actions`` actions.
     ``source`` is sent as received (it must be one JSON object); the id makes a replay
-    overwrite instead of adding a document."""
+    overwrite instead of adding a document. Each partition sends its own requests, so the
+    request rate grows with the cluster; at billions of documents raise ``bulk_actions`` (to
+    hundreds or thousands) as far as the service accepts."""
     def write_partition(rows):
         post = poster_factory()
         for chunk in _chunks(rows, bulk_actions):
