@@ -71,13 +71,20 @@ def main(argv: list[str] | None = None) -> int:
     if not (args.input and args.output):
         parser.error("a job needs --input and --output")
 
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
     from .session import build_session
     from .sinks.files import write_csv
 
     spark = build_session(master=args.master, app_name=f"tallystream-{args.job}")
     result = JOBS[args.job](spark, args.input)
     if args.format == "csv":
-        write_csv(result, args.output)
+        # CSV holds only flat values: nested columns (token lists, routes) go out as JSON text.
+        flat = [F.to_json(F.col(f.name)).alias(f.name)
+                if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else F.col(f.name)
+                for f in result.schema.fields]
+        write_csv(result.select(*flat), args.output)
     else:
         result.write.mode("errorifexists").format(args.format).save(args.output)
     return 0
