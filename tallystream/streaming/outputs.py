@@ -89,9 +89,11 @@ def search_index(poster_factory: Callable, index: str = "app_startup",
 
 def relational_table(spark: SparkSession, url: str, table: str, properties: dict,
                      batch_size: int = 1000) -> Callable[[DataFrame, int], None]:
-    """Inserts each batch of decoded records (identity, mid, uid, ch, area, ts) once."""
+    """Inserts each batch of decoded records once: the data columns mid, uid, ch, area, ts in
+    that order, then the identity (kafka_partition, msg_offset) that keeps a replay from
+    inserting a record twice. A table created by the first write gets that column order."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("kafka_partition", "msg_offset", "mid", "uid", "ch", "area", "ts")
+        rows = batch.select("mid", "uid", "ch", "area", "ts", "kafka_partition", "msg_offset")
         insert_once(spark, rows, url, table, properties, ["kafka_partition", "msg_offset"],
                     batch_size=batch_size, range_col="msg_offset")
     return write

@@ -140,3 +140,20 @@ def test_word_count_job_over_text_files(spark, tmp_path):
         ("a", 6), ("b", 2), ("b\r", 2), ("", 3), ("a\tb", 1), ("x,y", 1), ("A", 1)}
     printed = spark.read.text(str(tmp_path / "printed")).collect()
     assert "(a,6)" in {r["value"] for r in printed}
+
+
+def test_relational_table_writer_orders_columns_and_skips_replays(spark):
+    from tallystream.streaming.outputs import relational_table
+
+    url = f"jdbc:derby:memory:tally{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    # Decoded records made up for the test.
+    batch = spark.createDataFrame(
+        [(0, 1, "m1", "u1", "appstore", "north", 1000), (0, 2, "m2", None, "web", None, 2000)],
+        "kafka_partition int, msg_offset long, mid string, uid string, ch string, area string, ts long")
+    write = relational_table(spark, url, "z_startup", props)
+    write(batch, 0)
+    write(batch, 0)
+    stored = spark.read.jdbc(url, "z_startup", properties=props)
+    assert stored.columns[:5] == ["mid", "uid", "ch", "area", "ts"]
+    assert stored.count() == 2
