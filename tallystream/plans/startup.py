@@ -173,14 +173,18 @@ def register_startup_table(spark: SparkSession, raw: DataFrame, name: str | None
 def channel_tumble_count_table(spark: SparkSession, folder: str, size_ms: int = 10_000) -> DataFrame:
     """Count of non-null channel values per channel in event-time tumbling windows, through
     the table (DataFrame) interface."""
-    table = spark.table(register_startup_table(spark, startup_raw(spark, folder)))
-    return tumbling(table, ["ch"], "ts", size_ms, [F.count("ch").alias("cnt")])
+    name = register_startup_table(spark, startup_raw(spark, folder))
+    result = tumbling(spark.table(name), ["ch"], "ts", size_ms, [F.count("ch").alias("cnt")])
+    spark.catalog.dropTempView(name)  # the result keeps its resolved plan
+    return result
 
 
 def channel_tumble_count_sql(spark: SparkSession, folder: str) -> DataFrame:
     """The same 10-second tumbling count, as an SQL text over the registered table."""
     name = register_startup_table(spark, startup_raw(spark, folder))
-    return spark.sql(CHANNEL_TUMBLE_SQL_TEXT.format(table=name))
+    result = spark.sql(CHANNEL_TUMBLE_SQL_TEXT.format(table=name))
+    spark.catalog.dropTempView(name)  # the result keeps its resolved plan
+    return result
 
 
 def channel_processing_time_sliding(spark: SparkSession, folder: str, size_ms: int = 10_000,
