@@ -241,3 +241,23 @@ def test_session_stream_across_restart_equals_batch(spark, tmp_path):
     want = session_windows(batch, ["key"], "ts", 5000, arrival="line_id", first_col="ts")
     problem = diff_rows(spark_rows(got), spark_rows(want))
     assert not problem, problem
+
+
+def test_land_then_count_window_equals_batch(spark, data_root, topic_landing, tmp_path):
+    from tallystream.sources.topic import LANDED_SCHEMA
+    from tallystream.streaming import outputs
+
+    landing, _ = topic_landing
+    raw = read_topic_stream(spark, "app_startup", landing_path=landing, max_per_trigger=2)
+    landed_path = str(tmp_path / "landed")
+    land = jobs.start(raw, str(tmp_path / "ck_land"), foreach_batch=outputs.landing_table(spark, landed_path))
+    land.processAllAvailable()
+    land.stop()
+    landed = stream_landed_rows(spark, landed_path, LANDED_SCHEMA, max_files_per_trigger=64)
+    query = jobs.start(jobs.channel_count_window_stream(landed, dedupe_delay=None), str(tmp_path / "ck_cw"),
+                       fmt="parquet", path=str(tmp_path / "out"))
+    query.processAllAvailable()
+    query.stop()
+    want = startup.channel_count_window(spark, os.path.join(data_root, "odd"))
+    problem = diff_rows(spark_rows(spark.read.parquet(str(tmp_path / "out"))), spark_rows(want))
+    assert not problem, problem
