@@ -28,7 +28,7 @@ def test_count_window_with_ones_and_ramp(spark):
         [(2, 3), (4, 10), (6, 21), (8, 36), (10, 55), (12, 75)]
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.sampled_from(["a", "b", None, "A"]), st.integers(-5, 50)),
                 min_size=1, max_size=60),
        st.integers(1, 7))
@@ -98,7 +98,7 @@ def test_running_reduce_with_ufuncs_matches_brute_force(spark):
         assert {r["seq"]: r["r"] for r in got.collect()} == want
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(-20_000, 40_000)), min_size=1, max_size=80),
        st.integers(1, 9), st.integers(1, 4), st.integers(1, 12))
 def test_count_window_and_lateness_match_brute_force(spark, items, size, slide, width):

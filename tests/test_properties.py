@@ -86,7 +86,7 @@ def messages(draw):
     return text
 
 
-@settings(max_examples=6, deadline=None)
+@settings(max_examples=6, deadline=None, derandomize=True)
 @given(st.lists(messages(), min_size=20, max_size=60))
 def test_decoder_matches_model(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
@@ -99,7 +99,7 @@ def test_decoder_matches_model(spark, values):
 lines = st.text(alphabet=st.sampled_from(list("ab 0123456789-+.\t\r xé")), max_size=14)
 
 
-@settings(max_examples=6, deadline=None)
+@settings(max_examples=6, deadline=None, derandomize=True)
 @given(st.lists(lines, min_size=20, max_size=60))
 def test_tokens_and_keyed_lines_match_model(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i long, value string")
