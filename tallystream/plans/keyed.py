@@ -49,6 +49,19 @@ def keyed_tumbling_sum(spark: SparkSession, folder: str, size_ms: int = 5_000) -
                     first_col="ts", arrival="line_id")
 
 
+# Labels under which the tumbling results are printed: the window tuples, and the bare counts.
+TUMBLING_LABELS = {"windows": "sumtotal", "counts": "sum"}
+
+
+def keyed_tumbling_tap_lines(spark: SparkSession, folder: str, size_ms: int = 5_000) -> DataFrame:
+    """Printed lines of the tumbling job: each window tuple under ``sumtotal`` and, separately,
+    each window's bare count under ``sum``."""
+    windows = keyed_tumbling_sum(spark, folder, size_ms)
+    tuples = windows.select(tap_line(TUMBLING_LABELS["windows"], *[F.col(c) for c in windows.columns]).alias("line"))
+    counts = windows.select(tap_line(TUMBLING_LABELS["counts"], F.col("cnt")).alias("line"))
+    return tuples.unionByName(counts)
+
+
 def keyed_sliding_sum(spark: SparkSession, folder: str, size_ms: int = 5_000,
                       slide_ms: int = 1_000) -> DataFrame:
     """Per key, rows in event-time sliding windows, carrying the first-arrived row's time."""

@@ -99,3 +99,10 @@ def test_word_counts_round_trip_through_csv(spark, folder, tmp_path):
 def test_lag_is_log_end_minus_commit(spark, folder):
     lag = startup.consumer_group_lag(spark, folder)
     assert lag.where("lag <> log_end_offset - committed_offset").count() == 0
+
+
+def test_tumbling_tap_lines(spark, folder):
+    windows = keyed.keyed_tumbling_sum(spark, folder).count()
+    lines = [r["line"] for r in keyed.keyed_tumbling_tap_lines(spark, folder).collect()]
+    assert sum(line.startswith("sumtotal> (") for line in lines) == windows
+    assert sum(line.startswith("sum> (") for line in lines) == windows
