@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ _CODE = np.full(128, 64, np.int64)
 _CODE[np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)] = np.arange(64)
 #: Letters, digits, + and /, any other character; the last state stands before a string.
 _STATES = 66
+_CODE[ord("\n")] = _STATES - 1
 
 
 def base_secrets(text: str) -> list[Span]:
@@ -44,10 +46,10 @@ def base_secrets(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def _steps(value: str) -> np.ndarray:
-    """Each character's place in a transition table, given the one before."""
-    codes = _CODE[np.frombuffer(value.encode("ascii", "replace"), np.uint8)]
-    return np.concatenate([[_STATES - 1], codes[:-1]]) * _STATES + codes
+def _steps(values: list[str]) -> np.ndarray:
+    """The place of each character of the strings in a transition table, given the one before."""
+    codes = _CODE[np.frombuffer("\n".join(["", *values]).encode("ascii", "replace"), np.uint8)]
+    return (codes[:-1] * _STATES + codes[1:])[codes[1:] < _STATES - 1]
 
 
 @dataclass
@@ -57,7 +59,7 @@ class RandomStrings:
     log_ratio: np.ndarray
 
     def score(self, value: str) -> float:
-        return float(self.log_ratio[_steps(value)].sum())
+        return float(self.log_ratio[_steps([value])].sum())
 
 
 def fit_random_strings(samples: DataFrame) -> RandomStrings:
@@ -67,14 +69,11 @@ def fit_random_strings(samples: DataFrame) -> RandomStrings:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            secret = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            steps = [np.bincount(_steps(v), minlength=_STATES ** 2) for v in texts(batch.column(0))]
-            if steps:
-                for label in (False, True):
-                    total = sum((s for s, x in zip(steps, secret) if x == label), np.zeros(_STATES ** 2, np.int64))
-                    at = np.nonzero(total)[0]
-                    yield pa.RecordBatch.from_arrays([pa.array([label] * len(at), pa.bool_()), pa.array(at), pa.array(total[at])],
-                                                     ["secret", "step", "n"])
+            for label in (False, True):
+                total = np.bincount(_steps(list(texts(batch.column(0).filter(pc.equal(batch.column(1), label))))), minlength=_STATES ** 2)
+                at = np.nonzero(total)[0]
+                yield pa.RecordBatch.from_arrays([pa.array([label] * len(at), pa.bool_()), pa.array(at), pa.array(total[at])],
+                                                 ["secret", "step", "n"])
 
     counts = (samples.select("value", "secret").where("length(value) > 0 AND secret IS NOT NULL")
               .mapInArrow(count, "secret boolean, step long, n long").groupBy("secret", "step").agg(F.sum("n").alias("n")))
