@@ -56,9 +56,12 @@ def windows_of(words: Column, length: int) -> Column:
 
 
 def every_window(df: DataFrame, lengths: list[int]) -> DataFrame:
-    """The frame with a row for each window of ``words``: ``at``, ``length`` and ``window`` take its place."""
+    """The frame with a row for each window of ``words``: ``at``, ``length`` and ``window`` take its place.
+
+    Outer generators here and below: before others, Spark filters out empty lists by computing them once more.
+    """
     fitting = [F.when(F.size("words") >= n, windows_of(F.col("words"), n)).otherwise(F.array()) for n in lengths]
-    return df.select(*[c for c in df.columns if c != "words"], F.inline(reduce(F.concat, fitting)))
+    return df.select(*[c for c in df.columns if c != "words"], F.inline_outer(reduce(F.concat, fitting))).where("window IS NOT NULL")
 
 
 def small(df: DataFrame) -> DataFrame:
@@ -88,9 +91,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str =
     for n in lengths:
         part = items.where(F.col("fits") == n)
         known.append(every_window(part.select("item", "words"), [n]))
-        asked.append(with_prints(part, [n]).select(F.explode("prints").alias("print")))
+        asked.append(with_prints(part, [n]).select(F.explode_outer("prints").alias("print")))
     known = settle(reduce(DataFrame.union, known).groupBy("length", "window").agg(F.collect_set("item").alias("found")))
-    asked = settle(reduce(DataFrame.union, asked).distinct().withColumn("hit", F.lit(True)))
+    asked = settle(reduce(DataFrame.union, asked).where("print IS NOT NULL").distinct().withColumn("hit", F.lit(True)))
     # The first print of each row stands for the row, so that equal rows stay countable.
     prints = with_prints(texts, lengths).select("doc_id", "digest", F.size("words").alias("n_words"), F.posexplode_outer("prints").alias("nth", "print"))
     seen = settle(prints.join(small(asked), "print", "left").groupBy("doc_id", "digest", "n_words").agg(
