@@ -30,7 +30,7 @@ from tallystream.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
 #: Bytes of text that go into one file.
-SHARD_TEXT_BYTES = 32 << 20
+SHARD_TEXT_BYTES = 16 << 20
 #: The vocabulary's split pattern and its token between documents.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = 50256
@@ -139,6 +139,7 @@ def read_shards(spark: SparkSession, path: str, tokens: int = SEQUENCE_TOKENS) -
     record = np.dtype([("doc", "<i8"), ("at", "<i8"), ("tokens", "V", 2 * tokens), ("end", "V1")])
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(path)
              .withColumn("shard", F.regexp_extract("path", r"shard=(\d+)", 1).cast("int")))
+    # One small row per file goes to every executor, so that the files' contents need not move.
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     first = files.select("shard", F.coalesce(F.sum("length").over(before) / record.itemsize, F.lit(0)).cast("long").alias("first"))
 
@@ -154,7 +155,7 @@ def read_shards(spark: SparkSession, path: str, tokens: int = SEQUENCE_TOKENS) -
                          docs[i:i + 4096], pa.array(part["at"]), pa.array([x.tobytes() for x in part["tokens"]], pa.binary())],
                         ["slot", "shard", "doc_id", "token_at", "tokens"])
 
-    return files.select("shard", "content").join(first, "shard").select("shard", "first", "content").mapInArrow(
+    return files.select("shard", "content").join(F.broadcast(first), "shard").select("shard", "first", "content").mapInArrow(
         unpack, "slot long, shard int, doc_id long, token_at long, tokens binary")
 
 
