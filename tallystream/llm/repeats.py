@@ -136,7 +136,7 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     found = settle(neighbours(texts.mapInArrow(anchors, rows)).groupBy("doc").agg(
         F.collect_list(F.when(F.col("same"), F.col("place"))).alias("places"), F.collect_list(F.when(F.col("other"), F.col("place"))).alias("open")))
     asked = texts.join(found.where(F.size("open") > 0).select("doc", "open"), "doc").select("doc", "body", "open")
-    single = neighbours(asked.mapInArrow(singles, "bucket long, doc long, place long").select("bucket", F.col("bucket").alias("inner"), "doc", "place"))
+    single = neighbours(asked.mapInArrow(singles, "bucket long, doc long, place long").select("bucket", F.lit(0).cast("long").alias("inner"), "doc", "place"))
     single = settle(single.groupBy("doc").agg(
         F.collect_list(F.when(F.col("same"), F.col("place"))).alias("places"),
         F.collect_list(F.when(~F.col("same"), F.struct("bucket", "place"))).alias("ends")))
