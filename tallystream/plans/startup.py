@@ -145,19 +145,20 @@ def channel_count_changelog(spark: SparkSession, folder: str,
 def channel_count_adds(spark: SparkSession, folder: str,
                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """The add side of the change log: every successive count of each channel."""
-    return adds_only(channel_count_changelog(spark, folder, rows_per_bucket)) \
-        .select("kafka_partition", "msg_offset", "ch", "cnt")
+    ranked = _channel_positions(startup_raw(spark, folder), rows_per_bucket, out="pos")
+    counted = F.when(F.col("ch").isNull(), F.lit(0)).otherwise(F.col("pos")).cast("long")
+    return ranked.select("kafka_partition", "msg_offset", "ch", counted.alias("cnt"))
 
 
 # -- time windows ---------------------------------------------------------------------------
 
 CHANNEL_TUMBLE_SQL_TEXT = """
 SELECT ch,
-       ts - pmod(ts, 10000) AS window_start_ms,
-       ts - pmod(ts, 10000) + 10000 AS window_end_ms,
+       try_subtract(ts, pmod(ts, 10000)) AS window_start_ms,
+       try_add(try_subtract(ts, pmod(ts, 10000)), 10000) AS window_end_ms,
        count(ch) AS cnt
 FROM {table}
-GROUP BY ch, ts - pmod(ts, 10000)
+GROUP BY ch, try_subtract(ts, pmod(ts, 10000))
 """
 
 

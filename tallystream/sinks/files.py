@@ -11,8 +11,8 @@ from ..functions.keyed_line import tap_line
 def write_csv(df: DataFrame, path: str) -> None:
     """Rows as CSV parts in ``path``: no header, fields quoted only where needed (an empty
     string is written as ``""``, a null as nothing), leading and trailing white space kept.
-    Refuses to write into an existing path."""
-    (df.write.mode("errorifexists").option("header", "false")
+    Quotes inside a field are doubled, as CSV readers expect. Refuses to write into an existing path."""
+    (df.write.mode("errorifexists").option("header", "false").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
 
@@ -20,7 +20,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark, path: str, schema: str):
     """Reads what :func:`write_csv` wrote: a quoted empty field is the empty string, not null,
     and quoted fields may hold line breaks."""
-    return (spark.read.schema(schema).option("nullValue", "\u0001").option("multiLine", "true")
+    return (spark.read.schema(schema).option("nullValue", "\u0001").option("multiLine", "true").option("escape", '"')
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .csv(path))
 

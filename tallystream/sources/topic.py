@@ -12,6 +12,8 @@ latest commit (ties go to the larger offset); the offset is the next one to read
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,14 +92,19 @@ def consumer_lag(raw: DataFrame, offsets: DataFrame, topic: str) -> DataFrame:
                          (F.col("log_end_offset") - F.col("committed_offset")).alias("lag"))
 
 
-def starting_offsets_json(spark: SparkSession, offsets: DataFrame, group_id: str, topic: str) -> str:
+def starting_offsets_json(spark: SparkSession, offsets: DataFrame, group_id: str, topic: str,
+                          partitions: Iterable[int] = ()) -> str:
     """Kafka ``startingOffsets`` JSON that resumes ``group_id`` at its current commits.
 
+    Kafka wants every partition of the topic named, so pass them all as ``partitions``: those
+    without a commit start at the log end (-1).
+
     Collects the current-commit table, which has one row per topic partition.
     """
     import json
     rows = current_commits(offsets, group_id, topic).select("kafka_partition", "committed_offset").collect()
-    return json.dumps({topic: {str(r["kafka_partition"]): int(r["committed_offset"]) for r in rows}})
+    starts = {str(p): -1 for p in partitions}
+    return json.dumps({topic: starts | {str(r["kafka_partition"]): int(r["committed_offset"]) for r in rows}})
 
 
 def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,

@@ -106,3 +106,13 @@ def test_tumbling_tap_lines(spark, folder):
     lines = [r["line"] for r in keyed.keyed_tumbling_tap_lines(spark, folder).collect()]
     assert sum(line.startswith("sumtotal> (") for line in lines) == windows
     assert sum(line.startswith("sum> (") for line in lines) == windows
+
+
+def test_csv_is_read_back_by_other_readers(spark, tmp_path):
+    import csv
+
+    words = ['q"x', "back\\slash", "a,b", "cr\rx", '"', "plain"]
+    write_csv(spark.createDataFrame([(w, i) for i, w in enumerate(words)], "word string, cnt int").coalesce(1), str(tmp_path / "out"))
+    part, = (tmp_path / "out").glob("part-*")
+    with open(part, newline="", encoding="utf-8") as file:
+        assert [tuple(r) for r in csv.reader(file)] == [(w, str(i)) for i, w in enumerate(words)]

@@ -50,5 +50,5 @@ def test_lag_and_start_offsets(spark):
     lag = {(r["group_id"], r["kafka_partition"]): (r["log_end_offset"], r["lag"])
            for r in consumer_lag(raw, offsets, "app_startup").collect()}
     assert lag == {("startup_app", 0): (39, 27), ("startup_app", 1): (39, 33), ("audit_reader", 2): (39, 36)}
-    start = json.loads(starting_offsets_json(spark, offsets, "startup_app", "app_startup"))
-    assert start == {"app_startup": {"0": 12, "1": 6}}
+    start = json.loads(starting_offsets_json(spark, offsets, "startup_app", "app_startup", partitions=range(3)))
+    assert start == {"app_startup": {"0": 12, "1": 6, "2": -1}}
