@@ -42,22 +42,27 @@ def start(df: DataFrame, checkpoint: str, mode: str = "append", fmt: str | None
     return writer.start(path) if path else writer.start()
 
 
+#: Year 9999, after which window bounds could overflow.
+MAX_TIMESTAMP_MS = 253_402_300_799_000
+
+
 def distinct_deliveries(raw: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
     """Drop repeated deliveries (same topic, partition, offset) of a topic stream.
 
     The identities seen are kept in state until the append-time watermark (newest
     ``kafka_ts`` seen minus ``dedupe_delay``) passes them. A record arriving with an append
     time older than the watermark is dropped as a late copy, so choose a delay above the
-    largest lag between partitions of a micro-batch; pass ``dedupe_delay=None`` to
-    :func:`decoded_stream` when the source never repeats records."""
+    largest lag between partitions. The jobs below do this only when they are given a delay:
+    by default they count every record, and expect the landed table, where the landing writer
+    has dropped exactly the copies."""
     return raw.withWatermark("kafka_ts", dedupe_delay).dropDuplicatesWithinWatermark(RECORD_ID)
 
 
-def decoded_stream(raw: DataFrame, dedupe_delay: str | None = "1 hour",
+def decoded_stream(raw: DataFrame, dedupe_delay: str | None = None,
                    fields: list[str] | tuple[str, ...] = STARTUP_LOG_FIELDS) -> DataFrame:
     """Decoded start-up records of a topic stream (the record ``fields`` asked for), with
-    kafka_ts and the identity kept; repeated deliveries are dropped on a ``dedupe_delay``
-    watermark of the append time."""
+    kafka_ts and the identity kept. With a ``dedupe_delay``, repeated deliveries are dropped as
+    :func:`distinct_deliveries` says."""
     src = distinct_deliveries(raw, dedupe_delay) if dedupe_delay else raw
     dec = decode_startup_log(src.select(*RECORD_ID, "kafka_ts", "value"),
                              keep=[*RECORD_ID, "kafka_ts"], fields=fields)
@@ -67,20 +72,20 @@ def decoded_stream(raw: DataFrame, dedupe_delay: str | None = "1 hour",
 def decoded_event_time_stream(raw: DataFrame, delay: str = "0 seconds",
                               fields: list[str] | tuple[str, ...] = STARTUP_LOG_FIELDS) -> DataFrame:
     """Decoded start-up records with ``rowtime`` (from ``ts``) watermarked ``delay`` behind
-    the largest event time. A query has one watermark, so repeated deliveries are dropped
-    within this one: copies share ``ts``, and a copy arriving after the watermark passed it
-    is late data that the windows drop anyway."""
+    the largest event time. Every record of an open window counts; read from the landed table,
+    which holds no copies."""
     dec = decode_startup_log(raw.select(*RECORD_ID, "kafka_ts", "value"), keep=[*RECORD_ID, "kafka_ts"],
                              fields=list(dict.fromkeys([*fields, "ts"])))
-    timed = with_rowtime(dec.where(F.col("decoded")).drop("decoded"), "ts", delay)
-    return timed.dropDuplicatesWithinWatermark(RECORD_ID)
+    return with_rowtime(dec.where(F.col("decoded")).drop("decoded"), "ts", delay)
 
 
 def with_rowtime(df: DataFrame, ts_ms: str = "ts", delay: str = "0 seconds",
                  name: str = "rowtime") -> DataFrame:
     """Event-time attribute from epoch milliseconds, with a watermark ``delay`` behind the
-    largest time seen."""
-    return df.withColumn(name, F.timestamp_millis(F.col(ts_ms))).withWatermark(name, delay)
+    largest time seen. A number beyond what a timestamp can hold gives none, so that its row joins
+    no window instead of stopping the stream."""
+    possible = F.col(ts_ms).between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS)
+    return df.withColumn(name, F.when(possible, F.timestamp_millis(F.col(ts_ms)))).withWatermark(name, delay)
 
 
 def _window_ms(window: Column) -> list[Column]:
@@ -89,20 +94,20 @@ def _window_ms(window: Column) -> list[Column]:
 
 
 def channel_count_window_stream(raw: DataFrame, size: int = 10, slide: int = 2,
-                                dedupe_delay: str | None = "1 hour") -> DataFrame:
+                                dedupe_delay: str | None = None) -> DataFrame:
     """Live count window per channel: (ch, ordinal, total) at every ``slide``-th record."""
     pairs = decoded_stream(raw, dedupe_delay, fields=["ch"]).select("ch", *ARRIVAL_ORDER)
     return count_window_stream(pairs, "ch", ARRIVAL_ORDER, size, slide)
 
 
-def channel_running_count_stream(raw: DataFrame, dedupe_delay: str | None = "1 hour") -> DataFrame:
+def channel_running_count_stream(raw: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
     """Every record with its channel's running count (kafka_partition, msg_offset, ch, cnt)."""
     pairs = decoded_stream(raw, dedupe_delay, fields=["ch"]).select("ch", *ARRIVAL_ORDER)
     counted = running_count_stream(pairs, "ch", ARRIVAL_ORDER, ["kafka_partition", "msg_offset"])
     return counted.select("kafka_partition", "msg_offset", "ch", "cnt")
 
 
-def channel_totals_stream(raw: DataFrame, dedupe_delay: str | None = "1 hour") -> DataFrame:
+def channel_totals_stream(raw: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
     """Per-channel count of non-null channel values; run in update or complete mode."""
     return decoded_stream(raw, dedupe_delay, fields=["ch"]).groupBy("ch").agg(F.count("ch").alias("cnt"))
 

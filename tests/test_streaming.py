@@ -14,10 +14,10 @@ from tallystream.sources.topic import read_topic_stream
 from tallystream.streaming import jobs
 
 
-def land_in_pieces(table_path, folder, pieces, sort_by, ident=None):
+def land_in_pieces(table_path, folder, pieces, sort_by, ident=None, redeliver=False):
     """Write the table as ``pieces`` Parquet files in ``sort_by`` order, with increasing
-    modification times. With ``ident``, repeated copies of a record go into one more file at
-    the end, as a redelivery would."""
+    modification times. With ``ident``, repeated copies of a record are left out or, with
+    ``redeliver``, go into one more file at the end."""
     frame = pq.read_table(table_path).to_pandas().sort_values(sort_by, kind="stable")
     late = frame.iloc[:0]
     if ident:
@@ -26,7 +26,7 @@ def land_in_pieces(table_path, folder, pieces, sort_by, ident=None):
     os.makedirs(folder, exist_ok=True)
     step = -(-len(frame) // pieces)
     chunks = [frame.iloc[i * step:(i + 1) * step] for i in range(pieces)]
-    if len(late):
+    if redeliver and len(late):
         chunks.append(late)
     paths = []
     for i, chunk in enumerate(chunks):
@@ -65,6 +65,14 @@ def topic_landing(data_root, tmp_path):
     return landing, staged
 
 
+@pytest.fixture
+def redelivered_landing(data_root, tmp_path):
+    landing = str(tmp_path / "redelivered")
+    return landing, land_in_pieces(os.path.join(data_root, "odd", "startup_raw.parquet"), landing, 6,
+                                   sort_by=["kafka_ts", "kafka_partition", "msg_offset"],
+                                   ident=["topic", "kafka_partition", "msg_offset"], redeliver=True)
+
+
 def test_count_window_and_running_count_streams_equal_batch(spark, data_root, topic_landing, tmp_path):
     landing, staged = topic_landing
     raw = read_topic_stream(spark, "app_startup", landing_path=landing, max_per_trigger=1)
@@ -243,18 +251,18 @@ def test_session_stream_across_restart_equals_batch(spark, tmp_path):
     assert not problem, problem
 
 
-def test_land_then_count_window_equals_batch(spark, data_root, topic_landing, tmp_path):
+def test_land_then_count_window_equals_batch(spark, data_root, redelivered_landing, tmp_path):
     from tallystream.sources.topic import LANDED_SCHEMA
     from tallystream.streaming import outputs
 
-    landing, _ = topic_landing
+    landing, _ = redelivered_landing
     raw = read_topic_stream(spark, "app_startup", landing_path=landing, max_per_trigger=2)
     landed_path = str(tmp_path / "landed")
     land = jobs.start(raw, str(tmp_path / "ck_land"), foreach_batch=outputs.landing_table(spark, landed_path))
     land.processAllAvailable()
     land.stop()
     landed = stream_landed_rows(spark, landed_path, LANDED_SCHEMA, max_files_per_trigger=64)
-    query = jobs.start(jobs.channel_count_window_stream(landed, dedupe_delay=None), str(tmp_path / "ck_cw"),
+    query = jobs.start(jobs.channel_count_window_stream(landed), str(tmp_path / "ck_cw"),
                        fmt="parquet", path=str(tmp_path / "out"))
     query.processAllAvailable()
     query.stop()
