@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from ..plans.startup import search_documents
 from ..sinks.files import write_batch_partition
 from ..sinks.stores import index_documents, insert_once, write_hash_fields
 from ..sinks.topic import land_once
-from ..sources.topic import RECORD_ID
+from ..sources.topic import OFFSETS_SCHEMA, RECORD_ID, current_commits
 
 
 def decoded_and_rejects(decoded_path: str, rejects_path: str) -> Callable[[DataFrame, int], None]:
@@ -103,20 +104,34 @@ def commit_offsets(spark: SparkSession, offsets_path: str, group_id: str,
                    inner: Callable[[DataFrame, int], None] | None = None) -> Callable[[DataFrame, int], None]:
     """Runs ``inner`` on each batch of topic records, then appends the group's commits to an
     offsets history table (group_id, topic, kafka_partition, committed_offset, committed_at,
-    metadata): per partition, one past the largest offset of the batch. A replayed batch
-    commits the same offsets again, which leaves the current commit unchanged."""
+    metadata): per partition, one past the largest offset of the batch, or the current commit if
+    that is higher. So neither a replayed batch nor an old copy moves the group back."""
     def write(batch: DataFrame, batch_id: int) -> None:
         if inner is not None:
             inner(batch, batch_id)
         commits = (batch.groupBy("topic", "kafka_partition")
-                   .agg((F.max("msg_offset") + 1).alias("committed_offset"))
+                   .agg((F.max("msg_offset") + 1).alias("reached"))
+                   .join(_commits_so_far(batch.sparkSession, offsets_path, group_id),
+                         ["topic", "kafka_partition"], "left")
                    .select(F.lit(group_id).alias("group_id"), "topic", "kafka_partition",
-                           "committed_offset", F.current_timestamp().alias("committed_at"),
+                           F.greatest("reached", "committed_offset").alias("committed_offset"),
+                           F.current_timestamp().alias("committed_at"),
                            F.lit(f"batch {batch_id}").alias("metadata")))
         commits.write.mode("append").parquet(offsets_path)
     return write
 
 
+def _commits_so_far(spark: SparkSession, offsets_path: str, group_id: str) -> DataFrame:
+    """The group's current commits, none where no history has been written yet."""
+    try:
+        history = spark.read.schema(OFFSETS_SCHEMA).parquet(offsets_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        history = spark.createDataFrame([], OFFSETS_SCHEMA)
+    return current_commits(history, group_id).drop("group_id")
+
+
 def landing_table(spark: SparkSession, table_path: str) -> Callable[[DataFrame, int], None]:
     """Lands each batch of topic records, skipping identities already landed."""
     def write(batch: DataFrame, batch_id: int) -> None:

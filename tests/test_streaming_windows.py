@@ -200,3 +200,29 @@ def test_keyed_lines_and_rejects_outputs(spark, tmp_path):
     rejects = sorted(r["line_id"] for r in spark.read.parquet(str(tmp_path / "rejects")).collect())
     assert ok == [(1, "a", 1000, 1), (3, "b", 5, 1), (7, "e", -4, 1)]
     assert rejects == [2, 4, 5, 6, 8]
+
+
+def test_an_old_copy_does_not_move_the_commit_back(spark, tmp_path):
+    from tallystream.sources.topic import current_commits
+
+    path = str(tmp_path / "offsets")
+    write = outputs.commit_offsets(spark, path, "startup_app")
+    for batch_id, offset in enumerate([2, 0, 5]):
+        write(spark.createDataFrame([("app_startup", 0, offset)], "topic string, kafka_partition int, msg_offset long"), batch_id)
+        current = current_commits(spark.read.parquet(path)).first().committed_offset
+        assert current == (3, 3, 6)[batch_id]
+
+
+def test_open_windows_count_every_row_and_extreme_times_pass(spark, tmp_path):
+    landing = str(tmp_path / "topic")
+    batches = [[7_000], [8_000], [3_000, 2 ** 63 - 1, -2 ** 63], [40_000]]
+    records = [[(10 * i + j, {"ch": "a", "ts": ts}) for j, ts in enumerate(batch)] for i, batch in enumerate(batches)]
+    table = [{"topic": "app_startup", "kafka_partition": 0, "msg_offset": o, "kafka_ts": None, "msg_key": None,
+              "value": json.dumps(r)} for batch in records for o, r in batch]
+    ends = [1, 2, 5, 6]
+    land_batches(landing, [table[a:b] for a, b in zip([0, *ends], ends)], lambda i, row: row, TOPIC_ARROW)
+    raw = read_topic_stream(spark, "app_startup", landing_path=landing, max_per_trigger=1)
+    query = jobs.start(jobs.channel_tumble_count_stream(raw), str(tmp_path / "ck"), fmt="memory", query_name="open_windows")
+    query.processAllAvailable()
+    query.stop()
+    assert [(r.window_start_ms, r.cnt) for r in spark.table("open_windows").collect()] == [(0, 3)]
