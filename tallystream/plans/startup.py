@@ -225,10 +225,10 @@ def channel_window_completeness(spark: SparkSession, folder: str, size_ms: int =
     late = late_rows(recs.select(*RECORD_ID, "kafka_ts", "ch", "ts"), ARRIVAL_ORDER,
                      _arrival_bucket(raw, rows_per_bucket), "ts", size_ms=size_ms, delay_ms=delay_ms)
     dropped = (late.groupBy(F.col("ch").alias("late_ch"),
-                            (F.col("window_end_ms") - F.lit(size_ms)).alias("late_start"))
+                            F.try_subtract("window_end_ms", F.lit(size_ms).cast("long")).alias("late_start"))
                .agg(F.count(F.lit(1)).alias("dropped")))
     joined = totals.join(dropped, totals["ch"].eqNullSafe(dropped["late_ch"])
-                         & (totals["window_start_ms"] == dropped["late_start"]), "left")
+                         & totals["window_start_ms"].eqNullSafe(dropped["late_start"]), "left")
     dropped_cnt = F.coalesce(F.col("dropped"), F.lit(0)).cast("long")
     return joined.select("ch", "window_start_ms", "window_end_ms", F.col("records").cast("long"),
                          dropped_cnt.alias("dropped"),

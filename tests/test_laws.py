@@ -116,3 +116,20 @@ def test_csv_is_read_back_by_other_readers(spark, tmp_path):
     part, = (tmp_path / "out").glob("part-*")
     with open(part, newline="", encoding="utf-8") as file:
         assert [tuple(r) for r in csv.reader(file)] == [(w, str(i)) for i, w in enumerate(words)]
+
+
+def test_extreme_event_times_pass_through_the_windows(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tallystream.plans import startup
+    from tallystream.sources.topic import LANDED_SCHEMA
+
+    times = [5_000, 2 ** 63 - 1, -2 ** 63]
+    rows = [(0, i, "app_startup", None, None, '{"ch":"a","ts":%d}' % ts) for i, ts in enumerate(times)]
+    raw = spark.createDataFrame(rows, LANDED_SCHEMA).withColumn("kafka_ts", F.timestamp_seconds(F.col("msg_offset") + 1_772_000_000))
+    raw.write.parquet(str(tmp_path / "startup_raw.parquet"))
+    table, sql = (sorted(map(tuple, job(spark, str(tmp_path)).collect()), key=repr)
+                  for job in (startup.channel_tumble_count_table, startup.channel_tumble_count_sql))
+    assert table == sql and len(table) == 3
+    whole = {r.window_start_ms: (r.records, r.dropped) for r in startup.channel_window_completeness(spark, str(tmp_path)).collect()}
+    assert whole[0] == (1, 0) and whole[None] == (1, 1)
