@@ -25,17 +25,9 @@ STARTUP_LOG_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name in TEXT_FIELDS]
     + [T.StructField("ts", T.LongType())])
 
-_CORRUPT = "_corrupt_record"
-# Only ts and the corrupt-record marker are needed to tell whether a message decodes.
-_CHECK_SCHEMA = T.StructType([T.StructField("ts", T.StringType()), T.StructField(_CORRUPT, T.StringType())])
-
-# Strict JSON: no single quotes, no bare NaN/Infinity, malformed text kept in _corrupt_record.
-_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+# Strict JSON: no single quotes, no bare NaN/Infinity.
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "__end"
 
 # JSON white space: space, tab, line feed, carriage return.
 JSON_WS = " \t\n\r"
@@ -47,25 +39,27 @@ def strip_json_ws(value: Column | str) -> Column:
     return F.btrim(value, F.lit(JSON_WS))
 
 
-def is_json_object_text(value: Column | str, parsed: Column | None = None) -> Column:
-    """True when the text is one JSON object apart from surrounding white space.
+def _parse_with_end(value: Column, fields: list[str]) -> Column:
+    """The text parsed as the first element of a JSON array whose second is an end marker.
 
-    ``parsed`` is the ``from_json`` result of the text, reused when the caller has it.
+    Spark's JSON parser stops after one value and ignores what follows. In the array, text after
+    the object breaks the parse or moves the marker. The marker holds the text's own hash, so that
+    no text can bring one along.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    if parsed is None:
-        parsed = F.from_json(value, _CHECK_SCHEMA, _JSON_OPTIONS)
-    core = strip_json_ws(value)
-    return F.coalesce(
-        value.isNotNull() & parsed.isNotNull() & parsed[_CORRUPT].isNull()
-        & core.startswith("{") & core.endswith("}"),
-        F.lit(False))
+    schema = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in [*fields, _END]]))
+    marker = F.concat(F.lit(f',{{"{_END}":"'), F.xxhash64(value).cast("string"), F.lit('"}]'))
+    return F.from_json(F.concat(F.lit("["), value, marker), schema, _JSON_OPTIONS)
+
 
+def _is_one_object(value: Column, parsed: Column) -> Column:
+    ended = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[_END] == F.xxhash64(value).cast("string"))
+    return F.coalesce(strip_json_ws(value).startswith("{") & ended, F.lit(False))
 
-def _parse_schema(fields: list[str]) -> T.StructType:
-    wanted = list(dict.fromkeys([*fields, "ts"]))
-    return T.StructType([T.StructField(name, T.StringType()) for name in wanted]
-                        + [T.StructField(_CORRUPT, T.StringType())])
+
+def is_json_object_text(value: Column | str) -> Column:
+    """True when the text is one JSON object apart from surrounding white space."""
+    value = F.col(value) if isinstance(value, str) else value
+    return _is_one_object(value, _parse_with_end(value, ["ts"]))
 
 
 def decode_startup_log(df: DataFrame, value_col: str = "value", keep: list[str] | None = None,
@@ -84,12 +78,13 @@ def decode_startup_log(df: DataFrame, value_col: str = "value", keep: list[str]
     """
     keep = list(df.columns) if keep is None else list(keep)
     fields = [name for name in STARTUP_LOG_FIELDS if name in set(fields)]
-    parsed = F.from_json(F.col(value_col), _parse_schema(fields), _JSON_OPTIONS)
-    staged = df.select(*keep, F.col(value_col).alias("__raw"), parsed.alias("__p"))
+    parsed = _parse_with_end(F.col(value_col), list(dict.fromkeys([*fields, "ts"])))
+    staged = (df.select(*keep, F.col(value_col).alias("__raw"), parsed.alias("__all"))
+              .select(*keep, "__raw", "__all", F.get("__all", F.lit(0)).alias("__p")))
     ts_text = F.col("__p.ts")
     ts_num = F.expr("try_cast(__p.ts AS BIGINT)")
     ts_ok = ts_text.isNull() | (ts_text.rlike(r"^-?[0-9]+\z") & ts_num.isNotNull())
-    ok = is_json_object_text(F.col("__raw"), F.col("__p")) & F.coalesce(ts_ok, F.lit(False))
+    ok = _is_one_object(F.col("__raw"), F.col("__all")) & F.coalesce(ts_ok, F.lit(False))
     checked = staged.select(*keep, "__p", ok.alias("__ok"))
     fenced = checked.select(F.inline(F.array(F.struct(*[F.col(c) for c in keep], "__p", "__ok"))))
     out = []

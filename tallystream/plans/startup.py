@@ -22,8 +22,8 @@ from ..operators.ordered import (DEFAULT_ROWS_PER_BUCKET, bucket_width, count_wi
 from ..operators.routing import merge_routes, route_totals as _route_totals, select_route, split_routes
 from ..operators.windows import sliding, tumbling
 from ..sources.tables import read_table
-from ..sources.topic import (LANDED_SCHEMA, OFFSETS_SCHEMA, RECORD_ID, consumer_lag, distinct_records,
-                             land_records, pending_records)
+from ..sources.topic import (LANDED_SCHEMA, OFFSETS_SCHEMA, RECORD_ID, consumer_lag, current_commits,
+                             distinct_records, land_records, not_yet_read, pending_records)
 
 TOPIC = "app_startup"
 CONSUMER_GROUP = "startup_app"
@@ -330,6 +330,31 @@ def consumer_group_lag(spark: SparkSession, folder: str, topic: str = TOPIC) ->
     return consumer_lag(startup_raw(spark, folder), group_offsets(spark, folder), topic)
 
 
+def catch_up_counts(raw: DataFrame, offsets: DataFrame, group_id: str = CONSUMER_GROUP,
+                    topic: str = TOPIC) -> DataFrame:
+    """Per topic partition, what a catch-up run of the group takes: where it starts, the records it
+    reads, how many of them decode, and the offset to commit afterwards. Only record identities
+    and the decode result are shuffled."""
+    commits = current_commits(offsets, group_id, topic).select("kafka_partition", "committed_offset")
+    log_end = (raw.where(F.col("topic") == topic).groupBy("kafka_partition")
+               .agg((F.max("msg_offset") + 1).alias("log_end")))
+    pending = _decoded_all(not_yet_read(raw, offsets, group_id, topic), fields=[])
+    read = (distinct_records(pending.select(*RECORD_ID, "decoded")).groupBy("kafka_partition")
+            .agg(F.count(F.lit(1)).alias("read"), F.count_if("decoded").alias("good")))
+    start = F.coalesce("committed_offset", "log_end")
+    read_cnt, decoded_cnt = (F.coalesce(F.col(c), F.lit(0).cast("long")) for c in ("read", "good"))
+    return (log_end.join(commits, "kafka_partition", "left").join(read, "kafka_partition", "left")
+            .select("kafka_partition", start.alias("start_offset"), read_cnt.alias("read_cnt"),
+                    decoded_cnt.alias("decoded_cnt"), (read_cnt - decoded_cnt).alias("rejected_cnt"),
+                    F.greatest(start, "log_end").alias("next_offset")))
+
+
+def startup_catch_up_run(spark: SparkSession, folder: str) -> DataFrame:
+    """What the start-up group's catch-up run reads, decodes, rejects and commits, by partition.
+    :func:`tallystream.streaming.outputs.catch_up` does the run into stores."""
+    return catch_up_counts(startup_raw(spark, folder), group_offsets(spark, folder))
+
+
 # -- sink payloads --------------------------------------------------------------------------
 
 def search_documents(raw: DataFrame, index: str = TOPIC) -> DataFrame:

@@ -3,7 +3,7 @@
 it and compare with the Spark job."""
 
 # Distinct records, whether each value is one JSON object, and whether it decodes.
-_STARTUP_CTES = """
+STARTUP_CTES = """
 WITH records AS (
     SELECT * FROM startup_raw
     QUALIFY row_number() OVER (PARTITION BY topic, kafka_partition, msg_offset ORDER BY kafka_ts) = 1
@@ -51,21 +51,21 @@ numbered AS (
 )
 """
 
-DECODED_STARTUP_RECORDS_SQL = _STARTUP_CTES + """
+DECODED_STARTUP_RECORDS_SQL = STARTUP_CTES + """
 SELECT kafka_partition, msg_offset, mid, uid, appid, area, os, ch, logType, vs,
        logDate, logHour, logHourMinute, ts
 FROM decoded
 """
 
-REJECTED_STARTUP_RECORDS_SQL = _STARTUP_CTES + """
+REJECTED_STARTUP_RECORDS_SQL = STARTUP_CTES + """
 SELECT kafka_partition, msg_offset, value FROM checked WHERE NOT decoded
 """
 
-LANDED_TOPIC_RECORDS_SQL = _STARTUP_CTES + """
+LANDED_TOPIC_RECORDS_SQL = STARTUP_CTES + """
 SELECT topic, kafka_partition, msg_offset, kafka_ts, msg_key, value FROM records
 """
 
-CHANNEL_COUNT_WINDOW_SQL = _STARTUP_CTES + """
+CHANNEL_COUNT_WINDOW_SQL = STARTUP_CTES + """
 SELECT ch, ordinal, total FROM (
     SELECT ch, r AS ordinal,
            CAST(count(*) OVER (PARTITION BY ch ORDER BY kafka_ts, kafka_partition, msg_offset
@@ -74,15 +74,15 @@ SELECT ch, ordinal, total FROM (
 ) WHERE ordinal % 2 = 0
 """
 
-CHANNEL_RUNNING_COUNT_SQL = _STARTUP_CTES + """
+CHANNEL_RUNNING_COUNT_SQL = STARTUP_CTES + """
 SELECT kafka_partition, msg_offset, ch, CAST(r AS BIGINT) AS cnt FROM numbered
 """
 
-CHANNEL_TOTALS_SQL = _STARTUP_CTES + """
+CHANNEL_TOTALS_SQL = STARTUP_CTES + """
 SELECT ch, count(ch) AS cnt FROM decoded GROUP BY ch
 """
 
-CHANNEL_COUNT_CHANGELOG_SQL = _STARTUP_CTES + """
+CHANNEL_COUNT_CHANGELOG_SQL = STARTUP_CTES + """
 SELECT kafka_partition, msg_offset, true AS is_add, ch,
        CAST(CASE WHEN ch IS NULL THEN 0 ELSE r END AS BIGINT) AS cnt
 FROM numbered
@@ -92,19 +92,19 @@ SELECT kafka_partition, msg_offset, false AS is_add, ch,
 FROM numbered WHERE r > 1
 """
 
-CHANNEL_COUNT_ADDS_SQL = _STARTUP_CTES + """
+CHANNEL_COUNT_ADDS_SQL = STARTUP_CTES + """
 SELECT kafka_partition, msg_offset, ch,
        CAST(CASE WHEN ch IS NULL THEN 0 ELSE r END AS BIGINT) AS cnt
 FROM numbered
 """
 
-CHANNEL_TUMBLE_COUNT_SQL = _STARTUP_CTES + """
+CHANNEL_TUMBLE_COUNT_SQL = STARTUP_CTES + """
 SELECT ch, window_start_ms, window_start_ms + 10000 AS window_end_ms, count(ch) AS cnt
 FROM (SELECT ch, ts - ((ts % 10000) + 10000) % 10000 AS window_start_ms FROM decoded)
 GROUP BY ch, window_start_ms
 """
 
-CHANNEL_ARRIVAL_SLIDING_COUNT_SQL = _STARTUP_CTES + """
+CHANNEL_ARRIVAL_SLIDING_COUNT_SQL = STARTUP_CTES + """
 SELECT ch, s AS window_start_ms, s + 10000 AS window_end_ms, count(*) AS cnt
 FROM (
     SELECT ch, t, (t - ((t % 3000) + 3000) % 3000) - i * 3000 AS s
@@ -113,33 +113,33 @@ FROM (
 GROUP BY ch, s
 """
 
-ROUTE_SPLIT_SQL = _STARTUP_CTES + """
+ROUTE_SPLIT_SQL = STARTUP_CTES + """
 SELECT kafka_partition, msg_offset, ch,
        CASE WHEN ch = 'appstore' THEN ['apple'] ELSE ['other'] END AS routes
 FROM decoded
 """
 
-APPLE_ROUTE_RECORDS_SQL = _STARTUP_CTES + """
+APPLE_ROUTE_RECORDS_SQL = STARTUP_CTES + """
 SELECT kafka_partition, msg_offset, mid, uid, appid, area, os, ch, logType, vs,
        logDate, logHour, logHourMinute, ts
 FROM decoded WHERE ch = 'appstore'
 """
 
-ROUTE_TOTALS_SQL = _STARTUP_CTES + """
+ROUTE_TOTALS_SQL = STARTUP_CTES + """
 SELECT 'apple' AS route, count(*) FILTER (WHERE ch = 'appstore') AS cnt FROM decoded
 UNION ALL
 SELECT 'other' AS route, count(*) FILTER (WHERE ch IS DISTINCT FROM 'appstore') AS cnt FROM decoded
 """
 
-CONNECTED_ROUTE_CHANNELS_SQL = _STARTUP_CTES + """
+CONNECTED_ROUTE_CHANNELS_SQL = STARTUP_CTES + """
 SELECT kafka_partition, msg_offset, ch FROM decoded
 """
 
-APPSTORE_RECORDS_SQL = _STARTUP_CTES + """
+APPSTORE_RECORDS_SQL = STARTUP_CTES + """
 SELECT kafka_partition, msg_offset, mid, uid, ts FROM decoded WHERE ch = 'appstore'
 """
 
-PENDING_GROUP_RECORDS_SQL = _STARTUP_CTES + """
+PENDING_GROUP_RECORDS_SQL = STARTUP_CTES + """
 , commits AS (
     SELECT kafka_partition, committed_offset FROM group_offsets
     WHERE group_id = 'startup_app' AND topic = 'app_startup'
@@ -167,23 +167,23 @@ SELECT c.group_id, c.kafka_partition, c.committed_offset, l.log_end_offset,
 FROM commits c LEFT JOIN log_end l ON c.kafka_partition = l.kafka_partition
 """
 
-SEARCH_INDEX_DOCUMENTS_SQL = _STARTUP_CTES + """
+SEARCH_INDEX_DOCUMENTS_SQL = STARTUP_CTES + """
 SELECT 'app_startup' AS "index",
        topic || '-' || CAST(kafka_partition AS VARCHAR) || '-' || CAST(msg_offset AS VARCHAR) AS doc_id,
        trim(value, ' ' || chr(9) || chr(10) || chr(13)) AS source
 FROM typed WHERE is_object
 """
 
-SQL_TABLE_ROWS_SQL = _STARTUP_CTES + """
+SQL_TABLE_ROWS_SQL = STARTUP_CTES + """
 SELECT kafka_partition, msg_offset, mid, uid, ch, area, ts FROM decoded
 """
 
-CHANNEL_HASH_FIELDS_SQL = _STARTUP_CTES + """
+CHANNEL_HASH_FIELDS_SQL = STARTUP_CTES + """
 SELECT 'channel_sum' AS hash, ch AS field, CAST(count(*) AS VARCHAR) AS value
 FROM decoded WHERE ch IS NOT NULL GROUP BY ch
 """
 
-RENDERED_STARTUP_MESSAGES_SQL = _STARTUP_CTES + """
+RENDERED_STARTUP_MESSAGES_SQL = STARTUP_CTES + """
 SELECT kafka_partition, msg_offset,
        'StartUpLog(' || concat_ws(',', coalesce(mid, 'null'), coalesce(uid, 'null'),
            coalesce(appid, 'null'), coalesce(area, 'null'), coalesce(os, 'null'),
@@ -193,7 +193,7 @@ SELECT kafka_partition, msg_offset,
 FROM decoded
 """
 
-LATE_STARTUP_RECORDS_SQL = _STARTUP_CTES + """
+LATE_STARTUP_RECORDS_SQL = STARTUP_CTES + """
 SELECT kafka_partition, msg_offset, ch, ts, watermark_ms, window_end_ms FROM (
     SELECT kafka_partition, msg_offset, ch, ts,
            max(ts) OVER (ORDER BY kafka_ts, kafka_partition, msg_offset, topic
@@ -203,7 +203,7 @@ SELECT kafka_partition, msg_offset, ch, ts, watermark_ms, window_end_ms FROM (
 ) WHERE watermark_ms IS NOT NULL AND window_end_ms - 1 <= watermark_ms
 """
 
-CHANNEL_WINDOW_COMPLETENESS_SQL = _STARTUP_CTES + """
+CHANNEL_WINDOW_COMPLETENESS_SQL = STARTUP_CTES + """
 , judged AS (
     SELECT ch, ts,
            max(ts) OVER (ORDER BY kafka_ts, kafka_partition, msg_offset, topic
@@ -219,7 +219,26 @@ SELECT ch, window_start_ms, window_start_ms + 10000 AS window_end_ms,
 FROM judged GROUP BY ch, window_start_ms
 """
 
-CHANNEL_DAILY_DEVICES_SQL = _STARTUP_CTES + """
+CHANNEL_DAILY_DEVICES_SQL = STARTUP_CTES + """
 SELECT logDate, ch, count(*) AS startups, count(DISTINCT mid) AS devices
 FROM decoded GROUP BY logDate, ch
 """
+
+CATCH_UP_COUNTS_SQL = STARTUP_CTES + """
+, commits AS (
+    SELECT kafka_partition, committed_offset FROM group_offsets
+    WHERE group_id = 'startup_app' AND topic = 'app_startup'
+    QUALIFY row_number() OVER (PARTITION BY kafka_partition ORDER BY committed_at DESC, committed_offset DESC) = 1
+),
+ends AS (SELECT kafka_partition, max(msg_offset) + 1 AS log_end FROM startup_raw GROUP BY kafka_partition),
+starts AS (
+    SELECT kafka_partition, log_end, COALESCE(committed_offset, log_end) AS start_offset
+    FROM ends LEFT JOIN commits USING (kafka_partition)
+)
+SELECT s.kafka_partition, start_offset, count(c.msg_offset) AS read_cnt,
+       count(c.msg_offset) FILTER (WHERE c.decoded) AS decoded_cnt,
+       count(c.msg_offset) FILTER (WHERE NOT c.decoded) AS rejected_cnt,
+       greatest(start_offset, log_end) AS next_offset
+FROM starts s LEFT JOIN checked c ON c.kafka_partition = s.kafka_partition AND c.msg_offset >= start_offset
+GROUP BY s.kafka_partition, start_offset, log_end
+"""

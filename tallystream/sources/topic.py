@@ -13,6 +13,8 @@ latest commit (ties go to the larger offset); the offset is the next one to read
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,16 +70,22 @@ def current_commits(offsets: DataFrame, group_id: str | None = None,
                  .alias("committed_offset")))
 
 
-def pending_records(raw: DataFrame, offsets: DataFrame, group_id: str, topic: str) -> DataFrame:
-    """Records the group still has to read: at or after its current offset in each partition
-    it committed. Partitions without a commit give nothing (the group starts at the log end).
+def not_yet_read(records: DataFrame, offsets: DataFrame, group_id: str, topic: str) -> DataFrame:
+    """The rows of ``topic`` at or after the group's current offset in each partition it committed.
+    Partitions without a commit give nothing (the group starts at the log end).
 
-    The commit table is broadcast: it has at most one row per topic partition.
+    The current commits, one per topic partition, are read first and become literal predicates, so
+    that the scan skips the row groups the group has read already.
     """
-    commits = current_commits(offsets, group_id, topic).select("kafka_partition", "committed_offset")
-    records = raw.where(F.col("topic") == topic)
-    pending = (records.join(F.broadcast(commits), on="kafka_partition", how="inner")
-               .where(F.col("msg_offset") >= F.col("committed_offset")))
+    commits = current_commits(offsets, group_id, topic).collect()
+    pending = [(F.col("kafka_partition") == c["kafka_partition"]) & (F.col("msg_offset") >= c["committed_offset"])
+               for c in commits]
+    return records.where((F.col("topic") == topic) & reduce(or_, pending, F.lit(False)))
+
+
+def pending_records(raw: DataFrame, offsets: DataFrame, group_id: str, topic: str) -> DataFrame:
+    """The distinct records that the group still has to read."""
+    pending = not_yet_read(raw, offsets, group_id, topic)
     return distinct_records(pending.select("kafka_partition", "msg_offset", "kafka_ts", "value"))
 
 

@@ -40,6 +40,9 @@ def test_structure_and_ts_edge_cases(spark):
         'null': None,
         '"text"': None,
         '{"ts":5} trailing': None,
+        '{"ts":5} trailing }': None,
+        '{"ts":5}{"ts":6}': None,
+        '{"ts":5},{"ts":6}': None,
         "{'ts':5}": None,
         '{"ts":NaN}': None,
         '{"mid":"b4b2","uid":null,"a': None,

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from frames import column_names, diff_rows, duck_connection, duck_rows, spark_rows
-from tallystream.plans import keyed, keyed_sql, startup, startup_sql, words, words_sql
+from tallystream.plans import devices, devices_sql, keyed, keyed_sql, startup, startup_sql, words, words_sql
 
 JOBS = [
     (startup.decode_startup_messages, startup_sql.DECODED_STARTUP_RECORDS_SQL),
@@ -46,6 +46,10 @@ JOBS = [
     (startup.startup_late_records, startup_sql.LATE_STARTUP_RECORDS_SQL),
     (startup.channel_window_completeness, startup_sql.CHANNEL_WINDOW_COMPLETENESS_SQL),
     (startup.channel_daily_devices, startup_sql.CHANNEL_DAILY_DEVICES_SQL),
+    (startup.startup_catch_up_run, startup_sql.CATCH_UP_COUNTS_SQL),
+    (devices.daily_first_startups, devices_sql.FIRST_STARTUP_OF_DEVICE_AND_DAY_SQL),
+    (devices.device_latest_startup, devices_sql.LATEST_STARTUP_OF_DEVICE_SQL),
+    (devices.channel_retention, devices_sql.CHANNEL_RETENTION_SQL),
 ]
 
 # Jobs whose order-dependent work is cut into buckets; run again with tiny buckets so rows

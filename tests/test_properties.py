@@ -78,7 +78,7 @@ def messages(draw):
     elif shape == "array":
         text = "[" + text + "]"
     elif shape == "trailing":
-        text = text + " x"
+        text += draw(st.sampled_from([" x", "}", " x }", '{"ts":2}', ',{"ts":2}', "] }", ',"ch":{}}']))
     elif shape == "scalar":
         text = json.dumps(draw(texts))
     elif shape == "null":
