@@ -91,8 +91,7 @@ def _stage(df: DataFrame, keys: list[str], bucket: Column) -> tuple[DataFrame, l
     payload = [c for c in df.columns if c not in keys]
     slots_df, slots = _key_slots(df, keys)
     part = slots + ["__b"]
-    staged = slots_df.select(*slots, F.coalesce(bucket, F.lit(0).cast("long")).alias("__b"),
-                             *payload).repartition(*part)
+    staged = slots_df.select(*slots, bucket.alias("__b"), *payload).repartition(*part)
     return staged, slots, part, types
 
 
@@ -122,7 +121,7 @@ def _input_totals(df: DataFrame, keys: list[str], bucket: Column, part: list[str
     """Per-(key, bucket) row counts (and sums of ``value``) straight from the input: partial
     aggregation leaves one row per task and (key, bucket) to shuffle."""
     src, _ = _key_slots(df, keys)
-    src = src.withColumn("__b", F.coalesce(bucket, F.lit(0).cast("long")))
+    src = src.withColumn("__b", bucket)
     aggs = [F.count(F.lit(1)).alias("__n")] + ([F.sum(value).alias("__s")] if value else [])
     return src.groupBy(*part).agg(*aggs)
 
@@ -132,8 +131,8 @@ def running_count(df: DataFrame, keys: list[str], order: list[Column | str], buc
                   recount_input: bool = False) -> DataFrame:
     """Adds ``out``: the 1-based position of each row among its key's rows in ``order``.
 
-    ``bucket`` must be non-decreasing along ``order`` (for example an arrival-time bucket
-    when arrival time leads the order). ``dedupe_on`` names columns that identify a record:
+    ``bucket`` must be non-decreasing along ``order`` and never null (for example an arrival-time
+    bucket when arrival time leads the order); a struct compares field by field. ``dedupe_on`` names columns that identify a record:
     rows tying on the whole ``order`` (which must include those columns) are copies of one
     record and are kept once. Copies must share key and bucket, as whole-row copies do; they
     are dropped inside the same shuffle and sort as the numbering.

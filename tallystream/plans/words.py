@@ -8,7 +8,7 @@ Lines of a file that landed twice count twice.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.tokens import explode_tokens, split_tokens
@@ -63,22 +63,33 @@ def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("file_path", "line_no", split_tokens(F.col("value")).alias("tokens"))
 
 
-def running_word_count(spark: SparkSession, folder: str,
-                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """At every token occurrence, the word's running total so far in arrival order.
+def token_bucket(rows: DataFrame, tokens: Column, squares: Column, rows_per_bucket: int) -> Column:
+    """A bucket column along token arrival order, with about ``rows_per_bucket`` tokens a bucket.
 
-    Frequent words are spread over many tasks: the landing-time line is cut into buckets whose
-    width targets ``rows_per_bucket`` tokens (sized from the lines and their token counts in
-    one pass).
+    ``tokens`` is the number of tokens a row stands for; ``squares`` adds up to the squared token count
+    of each line. Buckets are ranges of landing time. Where files that landed together overfill
+    a range, they are blocks of lines of a file instead, sized for the line that a token is typically in.
     """
+    landed_ms = F.unix_millis("landed_at")
+    by_time = floor_bucket(landed_ms, bucket_width(rows, landed_ms, rows_per_bucket, weight=tokens))
+    fullest = (rows.groupBy(by_time).agg(F.sum(tokens).alias("n"), F.sum(squares).alias("squares"))
+               .agg(F.max("n").alias("fullest"), (F.sum("squares") / F.sum("n")).alias("line")).first())
+    if (fullest["fullest"] or 0) <= 2 * rows_per_bucket:
+        return by_time
+    lines = max(1, int(rows_per_bucket / fullest["line"]))
+    return F.struct("landed_at", "file_path", F.floor(F.col("line_no") / lines).alias("block"))
+
+
+def running_word_count(spark: SparkSession, folder: str,
+                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """At every token occurrence, the word's running total so far in arrival order. A frequent
+    word is spread over the buckets of :func:`token_bucket`, whatever the landing times."""
     lines = text_lines(spark, folder)
-    landed_ms = F.unix_millis(F.col("landed_at"))
-    width = bucket_width(lines, landed_ms, rows_per_bucket, weight=F.size(split_tokens(F.col("value"))))
+    size = F.size(split_tokens(F.col("value"))).cast("long")
+    bucket = token_bucket(lines, size, size * size, rows_per_bucket)
     tokens = lines.select("file_path", "line_no", "landed_at", explode_tokens(F.col("value")))
     tokens = tokens.withColumn("token_pos", (F.col("token_pos") + 1).cast("int"))
     # Tokens are cheap to produce again from the lines, so the per-bucket totals are counted
     # from a second, partially aggregated pass instead of re-sorting the shuffled tokens.
-    ranked = running_count(tokens, ["word"], TOKEN_ARRIVAL_ORDER, floor_bucket(landed_ms, width),
-                           out="running_cnt", recount_input=True)
+    ranked = running_count(tokens, ["word"], TOKEN_ARRIVAL_ORDER, bucket, out="running_cnt", recount_input=True)
     return ranked.select("file_path", "line_no", "token_pos", "word", "running_cnt")
-

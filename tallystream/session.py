@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,26 +37,17 @@ def build_session(master: str = "local[*]", app_name: str = "tallystream",
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared folder for checkpoints and lineage-cutting tables.
+def job_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a job, under the shared folder for checkpoints.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset (local runs,
-    tests) is ``fallback`` used and then set on the session, so a cluster's configured shared
-    folder always wins.
+    A configured ``spark.checkpoint.dir`` is used as it is. Without one, a local session gets a
+    temporary folder; a cluster must name a folder that all its executors share.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
-
-
-def job_folder(spark: SparkSession, name: str) -> str:
-    """A new sub-folder of the checkpoint root for one run of a job."""
-    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="checkpoints-")
+        context.setCheckpointDir(root)
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"

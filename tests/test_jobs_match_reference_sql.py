@@ -8,6 +8,7 @@ import pytest
 
 from frames import column_names, diff_rows, duck_connection, duck_rows, spark_rows
 from tallystream.plans import devices, devices_sql, keyed, keyed_sql, startup, startup_sql, words, words_sql
+from tallystream.streaming import replay
 
 JOBS = [
     (startup.decode_startup_messages, startup_sql.DECODED_STARTUP_RECORDS_SQL),
@@ -50,6 +51,8 @@ JOBS = [
     (devices.daily_first_startups, devices_sql.FIRST_STARTUP_OF_DEVICE_AND_DAY_SQL),
     (devices.device_latest_startup, devices_sql.LATEST_STARTUP_OF_DEVICE_SQL),
     (devices.channel_retention, devices_sql.CHANNEL_RETENTION_SQL),
+    (replay.channel_count_window_replay, startup_sql.CHANNEL_COUNT_WINDOW_SQL),
+    (replay.running_word_count_replay, words_sql.RUNNING_WORD_COUNTS_SQL),
 ]
 
 # Jobs whose order-dependent work is cut into buckets; run again with tiny buckets so rows
@@ -59,6 +62,8 @@ BUCKETED = [
     (startup.channel_running_reduce, startup_sql.CHANNEL_RUNNING_COUNT_SQL),
     (startup.channel_count_changelog, startup_sql.CHANNEL_COUNT_CHANGELOG_SQL),
     (words.running_word_count, words_sql.RUNNING_WORD_COUNTS_SQL),
+    (replay.channel_count_window_replay, startup_sql.CHANNEL_COUNT_WINDOW_SQL),
+    (replay.running_word_count_replay, words_sql.RUNNING_WORD_COUNTS_SQL),
     (keyed.keyed_session_sum, keyed_sql.KEYED_SESSION_COUNTS_SQL),
     (keyed.late_rows_dropped, keyed_sql.LATE_DROPPED_LINES_SQL),
     (startup.startup_late_records, startup_sql.LATE_STARTUP_RECORDS_SQL),

@@ -1,10 +1,9 @@
-"""Checkpoint folders come from the session's setting; a fallback applies only when unset."""
+"""Job folders lie in the session's shared checkpoint folder, one for each run."""
 
-from tallystream.session import checkpoint_root, job_folder
+from tallystream.session import job_folder
 
 
-def test_checkpoint_root_prefers_the_session_setting(spark, tmp_path):
+def test_job_folders_follow_the_session_setting(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
-    assert checkpoint_root(spark, fallback=str(tmp_path / "unused")) == configured
-    first, second = job_folder(spark, "count_window"), job_folder(spark, "count_window")
+    first, second = job_folder(spark, "count-window"), job_folder(spark, "count-window")
     assert first.startswith(configured) and second.startswith(configured) and first != second
