@@ -34,6 +34,20 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
                     F.col("_metadata.file_modification_time").alias("landed_at")))
 
 
+def stream_text_files(spark: SparkSession, path: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """A stream of the lines of plain text files arriving in ``path``, with their numbers from 1.
+
+    Lines end at line feeds only; the last one may lack its line feed. A file is read as a whole to
+    number its lines, so land files well below 2 GB."""
+    files = (spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("file_path"),
+                     F.col("_metadata.file_modification_time").alias("landed_at"),
+                     F.regexp_replace("value", r"\n\z", "").alias("text"), "value"))
+    lines = files.where(F.col("value") != "").select(
+        "file_path", "landed_at", F.posexplode(F.split("text", "\n")).alias("at", "value"))
+    return lines.select("file_path", (F.col("at") + 1).alias("line_no"), "value", "landed_at")
+
+
 def stream_landed_rows(spark: SparkSession, path: str, schema: T.StructType,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of landed rows (Parquet files with ``schema``) arriving in ``path``."""

@@ -22,6 +22,9 @@ from pyspark.sql import types as T
 
 RECORD_ID = ["topic", "kafka_partition", "msg_offset"]
 
+MAX_OFFSETS_PER_TRIGGER = 5_000_000
+MAX_FILES_PER_TRIGGER = 64
+
 OFFSETS_SCHEMA = T.StructType([
     T.StructField("group_id", T.StringType()),
     T.StructField("topic", T.StringType()),
@@ -144,7 +147,8 @@ def pending_stream(raw_stream: DataFrame, offsets: DataFrame, group_id: str, top
 def read_topic_stream(spark: SparkSession, topic: str, bootstrap_servers: str | None = None,
                       landing_path: str | None = None, starting_offsets: str = "earliest",
                       max_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
-    """The topic as a streaming DataFrame in the landed schema.
+    """The topic as a streaming DataFrame in the landed schema, at most ``max_per_trigger`` records (from Kafka)
+    or files a micro-batch, so that a backlog is worked off in bounded steps.
 
     With ``bootstrap_servers`` it reads Kafka (needs the Kafka connector on the classpath);
     otherwise it reads Parquet files of landed records arriving in ``landing_path``.
@@ -154,8 +158,7 @@ def read_topic_stream(spark: SparkSession, topic: str, bootstrap_servers: str |
                   .option("kafka.bootstrap.servers", bootstrap_servers)
                   .option("subscribe", topic)
                   .option("startingOffsets", starting_offsets))
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
+        reader = reader.option("maxOffsetsPerTrigger", max_per_trigger or MAX_OFFSETS_PER_TRIGGER)
         for key, value in (options or {}).items():
             reader = reader.option(key, value)
         return reader.load().select(
@@ -164,7 +167,6 @@ def read_topic_stream(spark: SparkSession, topic: str, bootstrap_servers: str |
             F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("value"))
     if not landing_path:
         raise ValueError("give bootstrap_servers or landing_path")
-    reader = spark.readStream.schema(LANDED_SCHEMA)
-    if max_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_per_trigger)
+    reader = (spark.readStream.schema(LANDED_SCHEMA)
+              .option("maxFilesPerTrigger", max_per_trigger or MAX_FILES_PER_TRIGGER))
     return reader.parquet(landing_path).where(F.col("topic") == topic)

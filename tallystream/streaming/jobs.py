@@ -4,9 +4,8 @@ Each function takes a streaming DataFrame (see :mod:`tallystream.sources.topic`
 :mod:`tallystream.sources.lines`) and returns a streaming DataFrame; start it with
 :func:`start` so every query has a checkpoint location and survives restarts.
 
-Repeated deliveries of a topic record are dropped with
-``dropDuplicatesWithinWatermark`` on the record identity, watermarked on the broker append
-time; the state for an identity is kept for ``dedupe_delay`` past it.
+Topic jobs count every record they are given. Read from the landed table, whose writer drops
+repeated deliveries exactly.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.keyed_line import decode_keyed_lines, tap_line
 from ..functions.startup_log import STARTUP_LOG_FIELDS, decode_startup_log
 from ..functions.tokens import explode_tokens
+from ..plans.devices import deliveries, latest_startups
 from ..sources.topic import RECORD_ID
 from .state import count_window_stream, running_count_stream
 
@@ -121,6 +121,17 @@ def channel_tumble_count_stream(raw: DataFrame, size: str = "10 seconds",
     return out.select("ch", *_window_ms(F.col("window")), "cnt")
 
 
+def register_startup_stream(raw: DataFrame, view: str, delay: str = "0 seconds") -> None:
+    """Registers the decoded stream as the table ``view`` for SQL, with event time ``rowtime``."""
+    decoded_event_time_stream(raw, delay).createOrReplaceTempView(view)
+
+
+def device_latest_startup_stream(raw: DataFrame) -> DataFrame:
+    """Each device's newest start-up record, folded record by record. In complete mode the sink holds the
+    current table; in update mode it gets the devices that each batch touched."""
+    return latest_startups(deliveries(raw))
+
+
 CHANNEL_TUMBLE_STREAM_SQL = """
 SELECT ch,
        unix_millis(window.start) AS window_start_ms,
@@ -135,7 +146,7 @@ def channel_tumble_count_stream_sql(spark: SparkSession, raw: DataFrame, view: s
                                     size: str = "10 seconds", delay: str = "0 seconds") -> DataFrame:
     """The tumbling count as SQL text over the decoded stream registered as ``view``; the
     watermark on ``rowtime`` carries through the view."""
-    decoded_event_time_stream(raw, delay).createOrReplaceTempView(view)
+    register_startup_stream(raw, view, delay)
     return spark.sql(CHANNEL_TUMBLE_STREAM_SQL.format(table=view, size=size))
 
 

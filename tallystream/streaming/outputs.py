@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.startup_log import decode_startup_log
-from ..plans.startup import search_documents
+from ..plans.devices import FIRST_STARTUP_COLUMNS, deliveries, first_startups
+from ..plans.startup import CONSUMER_GROUP, TOPIC, catch_up_counts, search_documents
 from ..sinks.files import write_batch_partition
 from ..sinks.stores import index_documents, insert_once, write_hash_fields
 from ..sinks.topic import land_once
-from ..sources.topic import OFFSETS_SCHEMA, RECORD_ID, current_commits
+from ..sources.topic import OFFSETS_SCHEMA, RECORD_ID, current_commits, not_yet_read
 
 
 def decoded_and_rejects(decoded_path: str, rejects_path: str) -> Callable[[DataFrame, int], None]:
@@ -132,6 +133,49 @@ def _commits_so_far(spark: SparkSession, offsets_path: str, group_id: str) -> Da
     return current_commits(history, group_id).drop("group_id")
 
 
+def catch_up(raw: DataFrame, offsets: DataFrame, offsets_path: str, stores: list[Callable[[DataFrame, int], None]],
+             group_id: str = CONSUMER_GROUP, topic: str = TOPIC) -> DataFrame:
+    """Takes every record the group still has to read into all ``stores`` (batch writers of this module that
+    take topic records), then appends the group's new commits to the history at ``offsets_path``.
+
+    What to read is settled first, one row per partition, so records arriving meanwhile wait for the
+    next run. A run broken off before its commit starts at the same offsets when repeated. Its batch
+    number is the sum of these, so the repeat replaces what the first attempt wrote. Returns the counts.
+    """
+    spark = raw.sparkSession
+    counts = catch_up_counts(raw, offsets, group_id, topic)
+    rows = counts.collect()
+    settled = spark.createDataFrame(rows, counts.schema)
+    ends = F.broadcast(settled.select("kafka_partition", "next_offset"))
+    pending = (not_yet_read(raw, offsets, group_id, topic).join(ends, "kafka_partition")
+               .where(F.col("msg_offset") < F.col("next_offset")).drop("next_offset"))
+    for store in stores:
+        store(pending, sum(row["start_offset"] for row in rows))
+    (settled.select(F.lit(group_id).alias("group_id"), F.lit(topic).alias("topic"), "kafka_partition",
+                    F.col("next_offset").alias("committed_offset"), F.current_timestamp().alias("committed_at"),
+                    F.lit("catch-up").alias("metadata"))
+     .write.mode("append").parquet(offsets_path))
+    return settled
+
+
+def daily_first_log(path: str) -> Callable[[DataFrame, int], None]:
+    """Appends each device's first start-up record of each day to the log at ``path``, once, from
+    batches of topic records. Devices already in the log are looked up from the batch's first day on."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = first_startups(deliveries(batch)).persist()
+        try:
+            fresh = first
+            since = first.agg(F.min("logDate")).first()[0]
+            if batch_id > 0 and since is not None:
+                logged = (batch.sparkSession.read.schema(first.schema.add("batch_id", "long")).parquet(path)
+                          .where((F.col("batch_id") < batch_id) & (F.col("logDate") >= since)))
+                fresh = first.join(logged.select("logDate", "mid"), ["logDate", "mid"], "left_anti")
+            write_batch_partition(fresh.select(*FIRST_STARTUP_COLUMNS), path, batch_id)
+        finally:
+            first.unpersist()
+    return write
+
+
 def landing_table(spark: SparkSession, table_path: str) -> Callable[[DataFrame, int], None]:
     """Lands each batch of topic records, skipping identities already landed."""
     def write(batch: DataFrame, batch_id: int) -> None:
