@@ -11,8 +11,12 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from .ranges import touched_ranges
 
 
 def _chunks(rows: Iterable, size: int):
@@ -97,10 +101,8 @@ def insert_once(spark: SparkSession, df: DataFrame, url: str, table: str, proper
     """Insert rows into a relational table, skipping rows whose ``key_cols`` are stored.
 
     The stored keys are read back over JDBC. With ``range_col`` (for example the offset, with
-    the other key columns naming a partition) only the stored rows in the incoming
-    min..max range of each group are read, as one pushed-down predicate per group. The
-    predicate list has one entry per group (such as topic partitions), a bounded size. Rows
-    are written with JDBC batches of ``batch_size``; credentials come from ``properties``.
+    the other key columns naming a partition) only the stored rows in the ranges that the
+    incoming rows touch are read, as one pushed-down predicate per range. Rows are written with JDBC batches of ``batch_size``; credentials come from ``properties``.
     """
     incoming = df.dropDuplicates(key_cols)
     existing = _stored_keys(spark, incoming, url, table, properties, key_cols, range_col)
@@ -114,12 +116,11 @@ def _stored_keys(spark, incoming, url, table, properties, key_cols, range_col):
     try:
         if range_col:
             groups = [c for c in key_cols if c != range_col]
-            bounds = incoming.groupBy(*groups).agg(F.min(range_col).alias("lo"), F.max(range_col).alias("hi"))
             predicates = []
             quote = _identifier_quote(url)
-            for row in bounds.collect():
-                parts = [f"{quote(c)} = {_sql_literal(row[c])}" for c in groups]
-                parts.append(f"{quote(range_col)} BETWEEN {int(row['lo'])} AND {int(row['hi'])}")
+            for group, low, high in touched_ranges(incoming, groups, range_col):
+                parts = [f"{quote(name)} = {_sql_literal(value)}" for name, value in group.items()]
+                parts.append(f"{quote(range_col)} BETWEEN {int(low)} AND {int(high)}")
                 predicates.append(" AND ".join(parts))
             if not predicates:
                 return None
@@ -127,7 +128,7 @@ def _stored_keys(spark, incoming, url, table, properties, key_cols, range_col):
         else:
             stored = spark.read.jdbc(url, table, properties=properties)
         return stored.select(*key_cols)
-    except Exception as error:
+    except Py4JJavaError as error:
         if _missing_table(error):
             return None
         raise
@@ -146,6 +147,14 @@ def _sql_literal(value) -> str:
     return "'" + str(value).replace("'", "''") + "'"
 
 
-def _missing_table(error: Exception) -> bool:
-    text = str(error).lower()
-    return any(s in text for s in ("does not exist", "doesn't exist", "no such table", "not found"))
+# SQL states of "no such table": the SQL standard's for ODBC and JDBC, PostgreSQL's and Derby's.
+MISSING_TABLE_STATES = ("42S02", "42P01", "42X05")
+
+
+def _missing_table(error: Py4JJavaError) -> bool:
+    cause = error.java_exception
+    while cause is not None:
+        if is_instance_of(SparkContext._gateway, cause, "java.sql.SQLException"):
+            return cause.getSQLState() in MISSING_TABLE_STATES
+        cause = cause.getCause()
+    return False

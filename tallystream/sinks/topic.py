@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..sources.topic import RECORD_ID
+from .ranges import touched_ranges
 
 
 def publish(df: DataFrame, bootstrap_servers: str, topic: str, options: dict | None = None) -> None:
@@ -31,26 +35,21 @@ def land_once(spark: SparkSession, records: DataFrame, table_path: str) -> None:
     """Appends topic records to a Parquet table partitioned by ``kafka_partition``, skipping
     identities already landed, so reruns and replays add nothing.
 
-    Only stored rows that could collide are read back: for each (topic, partition) in
-    ``records`` a literal predicate on the partition and the incoming offset range, which
-    Parquet partition pruning and row-group statistics turn into a small read however long
-    the table's history. The predicate list has one entry per topic partition.
+    Only stored rows that could collide are read back: literal predicates on the partition and the
+    offset ranges the batch touches become partition pruning and row-group skipping, so the read is
+    small however long the table's history.
     """
     fresh = records.dropDuplicates(RECORD_ID)
     try:
         existing = spark.read.parquet(table_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         existing = None
     if existing is not None:
-        ranges = (fresh.groupBy("topic", "kafka_partition")
-                  .agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi")).collect())
-        if ranges:
-            overlap = None
-            for r in ranges:
-                cond = ((F.col("kafka_partition") == F.lit(r["kafka_partition"]))
-                        & (F.col("topic") == F.lit(r["topic"]))
-                        & F.col("msg_offset").between(F.lit(r["lo"]), F.lit(r["hi"])))
-                overlap = cond if overlap is None else overlap | cond
-            landed = existing.where(overlap).select(*RECORD_ID)
-            fresh = fresh.join(landed, RECORD_ID, "left_anti")
+        touched = [(F.col("kafka_partition") == group["kafka_partition"]) & (F.col("topic") == group["topic"])
+                   & F.col("msg_offset").between(low, high)
+                   for group, low, high in touched_ranges(records, ["topic", "kafka_partition"], "msg_offset")]
+        landed = existing.where(reduce(or_, touched, F.lit(False))).select(*RECORD_ID)
+        fresh = fresh.join(landed, RECORD_ID, "left_anti")
     fresh.write.mode("append").partitionBy("kafka_partition").parquet(table_path)

@@ -157,3 +157,13 @@ def test_relational_table_writer_orders_columns_and_skips_replays(spark):
     stored = spark.read.jdbc(url, "z_startup", properties=props)
     assert stored.columns[:5] == ["mid", "uid", "ch", "area", "ts"]
     assert stored.count() == 2
+
+
+def test_an_old_copy_adds_only_its_own_range(spark):
+    from tallystream.sinks.ranges import touched_ranges
+
+    rows = [("t", 0, n) for n in [5, *range(900, 925)]] + [("t", 1, 7)]
+    batch = spark.createDataFrame(rows, "topic string, kafka_partition int, msg_offset long")
+    assert touched_ranges(batch, ["topic", "kafka_partition"], "msg_offset", block=10) == [
+        ({"topic": "t", "kafka_partition": 0}, 5, 5), ({"topic": "t", "kafka_partition": 0}, 900, 924),
+        ({"topic": "t", "kafka_partition": 1}, 7, 7)]
