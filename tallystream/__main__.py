@@ -12,7 +12,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import keyed, startup, words
+from .plans import devices, keyed, startup, words
+from .streaming import replay
 
 JOBS = {
     "decode_startup_messages": startup.decode_startup_messages,
@@ -51,6 +52,12 @@ JOBS = {
     "keyed_sliding_sum": keyed.keyed_sliding_sum,
     "keyed_session_sum": keyed.keyed_session_sum,
     "late_rows_dropped": keyed.late_rows_dropped,
+    "startup_catch_up_run": startup.startup_catch_up_run,
+    "daily_first_startups": devices.daily_first_startups,
+    "device_latest_startup": devices.device_latest_startup,
+    "channel_retention": devices.channel_retention,
+    "channel_count_window_replay": replay.channel_count_window_replay,
+    "running_word_count_replay": replay.running_word_count_replay,
 }
 
 

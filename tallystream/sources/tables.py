@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -15,3 +16,13 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
     their footers first."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet files in ``path``; no rows where nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from ..plans.startup import CONSUMER_GROUP, TOPIC, catch_up_counts, search_docum
 from ..sinks.files import write_batch_partition
 from ..sinks.stores import index_documents, insert_once, write_hash_fields
 from ..sinks.topic import land_once
+from ..sources.tables import read_if_written
 from ..sources.topic import OFFSETS_SCHEMA, RECORD_ID, current_commits, not_yet_read
 
 
@@ -124,12 +124,7 @@ def commit_offsets(spark: SparkSession, offsets_path: str, group_id: str,
 
 def _commits_so_far(spark: SparkSession, offsets_path: str, group_id: str) -> DataFrame:
     """The group's current commits, none where no history has been written yet."""
-    try:
-        history = spark.read.schema(OFFSETS_SCHEMA).parquet(offsets_path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        history = spark.createDataFrame([], OFFSETS_SCHEMA)
+    history = read_if_written(spark, offsets_path, OFFSETS_SCHEMA)
     return current_commits(history, group_id).drop("group_id")
 
 

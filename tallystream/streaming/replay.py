@@ -20,6 +20,7 @@ from ..plans.words import TOKEN_ARRIVAL_ORDER, text_lines, token_bucket
 from ..session import job_folder
 from ..sinks.topic import land_once
 from ..sources.lines import TEXT_LINE_SCHEMA, stream_landed_rows
+from ..sources.tables import read_if_written
 from ..sources.topic import LANDED_SCHEMA, RECORD_ID
 from .jobs import start
 from .running import running_counts
@@ -66,7 +67,7 @@ def channel_count_window_replay(spark: SparkSession, folder: str, size: int = 10
     writer = running_counts(f"{work}/windows", f"{work}/totals", "ch", ARRIVAL_ORDER, bucket_of, "ordinal", fired)
     replay(stretches(startup_raw(spark, folder), "kafka_ts", steps),
            lambda piece: land_once(spark, piece, f"{work}/landed"), decoded, writer, f"{work}/checkpoint")
-    return spark.read.schema("ch string, ordinal long, total long").parquet(f"{work}/windows").drop("batch_id")
+    return read_if_written(spark, f"{work}/windows", "ch string, ordinal long, total long").drop("batch_id")
 
 
 def running_word_count_replay(spark: SparkSession, folder: str, steps: int = 2,
@@ -85,5 +86,5 @@ def running_word_count_replay(spark: SparkSession, folder: str, steps: int = 2,
                             lambda counted: counted.drop("landed_at"))
     replay(stretches(text_lines(spark, folder), "landed_at", steps),
            lambda piece: piece.write.mode("append").parquet(f"{work}/landed"), tokens, writer, f"{work}/checkpoint")
-    return (spark.read.schema("file_path string, line_no int, token_pos int, word string, running_cnt long")
-            .parquet(f"{work}/counts").drop("batch_id"))
+    columns = "file_path string, line_no int, token_pos int, word string, running_cnt long"
+    return read_if_written(spark, f"{work}/counts", columns).drop("batch_id")
