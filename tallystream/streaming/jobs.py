@@ -46,25 +46,10 @@ def start(df: DataFrame, checkpoint: str, mode: str = "append", fmt: str | None
 MAX_TIMESTAMP_MS = 253_402_300_799_000
 
 
-def distinct_deliveries(raw: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
-    """Drop repeated deliveries (same topic, partition, offset) of a topic stream.
-
-    The identities seen are kept in state until the append-time watermark (newest
-    ``kafka_ts`` seen minus ``dedupe_delay``) passes them. A record arriving with an append
-    time older than the watermark is dropped as a late copy, so choose a delay above the
-    largest lag between partitions. The jobs below do this only when they are given a delay:
-    by default they count every record, and expect the landed table, where the landing writer
-    has dropped exactly the copies."""
-    return raw.withWatermark("kafka_ts", dedupe_delay).dropDuplicatesWithinWatermark(RECORD_ID)
-
-
-def decoded_stream(raw: DataFrame, dedupe_delay: str | None = None,
-                   fields: list[str] | tuple[str, ...] = STARTUP_LOG_FIELDS) -> DataFrame:
+def decoded_stream(raw: DataFrame, fields: list[str] | tuple[str, ...] = STARTUP_LOG_FIELDS) -> DataFrame:
     """Decoded start-up records of a topic stream (the record ``fields`` asked for), with
-    kafka_ts and the identity kept. With a ``dedupe_delay``, repeated deliveries are dropped as
-    :func:`distinct_deliveries` says."""
-    src = distinct_deliveries(raw, dedupe_delay) if dedupe_delay else raw
-    dec = decode_startup_log(src.select(*RECORD_ID, "kafka_ts", "value"),
+    kafka_ts and the identity kept."""
+    dec = decode_startup_log(raw.select(*RECORD_ID, "kafka_ts", "value"),
                              keep=[*RECORD_ID, "kafka_ts"], fields=fields)
     return dec.where(F.col("decoded")).drop("decoded")
 
@@ -93,23 +78,22 @@ def _window_ms(window: Column) -> list[Column]:
             F.unix_millis(window.end).alias("window_end_ms")]
 
 
-def channel_count_window_stream(raw: DataFrame, size: int = 10, slide: int = 2,
-                                dedupe_delay: str | None = None) -> DataFrame:
+def channel_count_window_stream(raw: DataFrame, size: int = 10, slide: int = 2) -> DataFrame:
     """Live count window per channel: (ch, ordinal, total) at every ``slide``-th record."""
-    pairs = decoded_stream(raw, dedupe_delay, fields=["ch"]).select("ch", *ARRIVAL_ORDER)
+    pairs = decoded_stream(raw, fields=["ch"]).select("ch", *ARRIVAL_ORDER)
     return count_window_stream(pairs, "ch", ARRIVAL_ORDER, size, slide)
 
 
-def channel_running_count_stream(raw: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
+def channel_running_count_stream(raw: DataFrame) -> DataFrame:
     """Every record with its channel's running count (kafka_partition, msg_offset, ch, cnt)."""
-    pairs = decoded_stream(raw, dedupe_delay, fields=["ch"]).select("ch", *ARRIVAL_ORDER)
+    pairs = decoded_stream(raw, fields=["ch"]).select("ch", *ARRIVAL_ORDER)
     counted = running_count_stream(pairs, "ch", ARRIVAL_ORDER, ["kafka_partition", "msg_offset"])
     return counted.select("kafka_partition", "msg_offset", "ch", "cnt")
 
 
-def channel_totals_stream(raw: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
+def channel_totals_stream(raw: DataFrame) -> DataFrame:
     """Per-channel count of non-null channel values; run in update or complete mode."""
-    return decoded_stream(raw, dedupe_delay, fields=["ch"]).groupBy("ch").agg(F.count("ch").alias("cnt"))
+    return decoded_stream(raw, fields=["ch"]).groupBy("ch").agg(F.count("ch").alias("cnt"))
 
 
 def channel_tumble_count_stream(raw: DataFrame, size: str = "10 seconds",
