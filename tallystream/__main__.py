@@ -58,6 +58,7 @@ JOBS = {
     "channel_retention": devices.channel_retention,
     "channel_count_window_replay": replay.channel_count_window_replay,
     "running_word_count_replay": replay.running_word_count_replay,
+    "keyed_session_sum_live": replay.keyed_session_sum_live,
 }
 
 

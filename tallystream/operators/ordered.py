@@ -46,7 +46,7 @@ def bucket_width(df: DataFrame, order_value: Column, rows_per_bucket: int = DEFA
         return 1
     lo, hi = int(stats["q"][0]), int(stats["q"][1])
     inside = max(1.0, 0.98 * stats["n"])
-    return max(1, math.ceil((hi - lo + 1) * rows_per_bucket / inside))
+    return min(max(1, math.ceil((hi - lo + 1) * rows_per_bucket / inside)), 2 ** 63 - 1)
 
 
 def floor_bucket(order_value: Column, width: int) -> Column:
@@ -269,6 +269,20 @@ def count_window(df: DataFrame, keys: list[str], order: list[Column | str], buck
             .drop(*slots, "__k", "__S", "__S_old"))
 
 
+def running_max(df: DataFrame, keys: list[str], order: list[Column | str], bucket: Column, value: str, out: str,
+                inclusive: bool = False) -> DataFrame:
+    """Adds ``out``: the largest ``value`` over the key's rows before this one in ``order`` (or up to and
+    including it when ``inclusive``); null when there is none. Same bucketed plan as :func:`running_count`."""
+    staged, slots, part, types = _stage(df, keys, bucket)
+    within = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    earlier = Window.partitionBy(*slots).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = (staged.groupBy(*part).agg(F.max(value).alias("__bm"))
+              .select(*part, F.max("__bm").over(earlier).alias("__pm")))
+    joined = staged.withColumn("__m", F.max(value).over(within)).join(prefix, on=part, how="left")
+    rest = [c for c in staged.columns if c not in part]
+    return joined.select(*_restore_keys(joined, keys, types), *rest, F.greatest("__m", "__pm").alias(out))
+
+
 def running_max_global(df: DataFrame, order: list[Column | str], bucket: Column, value: str, out: str,
                        inclusive: bool = False) -> DataFrame:
     """Adds ``out``: the largest ``value`` over all rows before this one in ``order`` (or up to

@@ -11,29 +11,37 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.startup_log import decode_startup_log
 from ..functions.tokens import explode_tokens
+from ..operators.live_sessions import live_sessions
 from ..operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_width, floor_bucket
+from ..operators.windows import window_end
+from ..plans.keyed import keyed_lines, keyed_session_sum
 from ..plans.startup import ARRIVAL_ORDER, startup_raw
 from ..plans.words import TOKEN_ARRIVAL_ORDER, text_lines, token_bucket
 from ..session import job_folder
+from ..sinks.files import write_batch_partition
 from ..sinks.topic import land_once
-from ..sources.lines import TEXT_LINE_SCHEMA, stream_landed_rows
+from ..sources.lines import KEYED_LINE_SCHEMA, TEXT_LINE_SCHEMA, stream_landed_rows
 from ..sources.tables import read_if_written
 from ..sources.topic import LANDED_SCHEMA, RECORD_ID
-from .jobs import start
+from .jobs import decoded_keyed_stream, start
 from .running import running_counts
 
 
-def stretches(rows: DataFrame, time: str, steps: int) -> Iterator[DataFrame]:
-    """``rows`` cut into ``steps`` consecutive stretches of ``time`` of about equal row counts."""
+def stretches(rows: DataFrame, order: str, steps: int) -> Iterator[DataFrame]:
+    """``rows`` cut into ``steps`` consecutive stretches of ``order``, a time or a number, of about equal row counts."""
+    timed = isinstance(rows.schema[order].dataType, T.TimestampType)
     marks = [i / steps for i in range(1, steps)]
-    cuts = rows.agg(F.percentile_approx(F.unix_micros(time), marks).alias("cuts")).first()["cuts"] or []
+    number = F.unix_micros(order) if timed else F.col(order)
+    cuts = rows.agg(F.percentile_approx(number, marks).alias("cuts")).first()["cuts"] or []
     edges = [None, *sorted(set(cuts)), None]
+    edge = lambda cut: F.timestamp_micros(F.lit(cut)) if timed else F.lit(cut)
     for low, high in zip(edges, edges[1:]):
-        after = F.lit(True) if low is None else F.col(time) > F.timestamp_micros(F.lit(low))
-        until = F.lit(True) if high is None else F.col(time) <= F.timestamp_micros(F.lit(high))
+        after = F.lit(True) if low is None else F.col(order) > edge(low)
+        until = F.lit(True) if high is None else F.col(order) <= edge(high)
         yield rows.where(after & until)
 
 
@@ -88,3 +96,36 @@ def running_word_count_replay(spark: SparkSession, folder: str, steps: int = 2,
            lambda piece: piece.write.mode("append").parquet(f"{work}/landed"), tokens, writer, f"{work}/checkpoint")
     columns = "file_path string, line_no int, token_pos int, word string, running_cnt long"
     return read_if_written(spark, f"{work}/counts", columns).drop("batch_id")
+
+
+SESSION_SCHEMA = "key string, lo long, hi long, first_ts long, cnt long, still_open boolean, batch_id long"
+
+
+def session_writer(path: str, gap_ms: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer of the sessions of valid lines. Rows that are not ``still_open`` are final and written
+    once; batch N continues the open ones of batch N-1, so a repeated batch replaces its own output only."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = None
+        if batch_id > 0:
+            before = read_if_written(batch.sparkSession, path, SESSION_SCHEMA).where(
+                (F.col("batch_id") == batch_id - 1) & F.col("still_open")).drop("still_open", "batch_id")
+        write_batch_partition(live_sessions(batch, gap_ms, before, rows_per_bucket), path, batch_id)
+    return write
+
+
+def keyed_session_sum_live(spark: SparkSession, folder: str, gap_ms: int = 5_000, steps: int = 2,
+                           rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """The sessions that a live run over the socket lines emits, late lines dropped (mode ``live``), next to those of
+    the whole table (mode ``batch``), to see what a watermark without delay costs."""
+    work = job_folder(spark, "session-replay")
+    replay(stretches(keyed_lines(spark, folder), "line_id", steps),
+           lambda piece: piece.write.mode("append").parquet(f"{work}/landed"),
+           lambda: decoded_keyed_stream(stream_landed_rows(spark, f"{work}/landed", KEYED_LINE_SCHEMA)),
+           session_writer(f"{work}/sessions", gap_ms, rows_per_bucket), f"{work}/checkpoint")
+    found = read_if_written(spark, f"{work}/sessions", SESSION_SCHEMA)
+    last = found.agg(F.max("batch_id")).first()[0]
+    live = found.where(~F.col("still_open") | (F.col("batch_id") == F.lit(last))).select(
+        F.lit("live").alias("mode"), "key", F.col("lo").alias("window_start_ms"),
+        window_end(F.col("hi"), gap_ms).alias("window_end_ms"), "first_ts", "cnt")
+    whole = keyed_session_sum(spark, folder, gap_ms, rows_per_bucket)
+    return live.union(whole.select(F.lit("batch").alias("mode"), *live.columns[1:]))
