@@ -64,13 +64,23 @@ def decoded_event_time_stream(raw: DataFrame, delay: str = "0 seconds",
     return with_rowtime(dec.where(F.col("decoded")).drop("decoded"), "ts", delay)
 
 
+def records_outside_time(raw: DataFrame) -> DataFrame:
+    """Side output of the event-time jobs: the decoded records whose ``ts`` no timestamp can hold, so that
+    they join no window."""
+    return decoded_stream(raw).where(~F.coalesce(has_time("ts"), F.lit(False)))
+
+
+def has_time(ts_ms: str) -> Column:
+    """Whether a timestamp can hold these epoch milliseconds."""
+    return F.col(ts_ms).between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS)
+
+
 def with_rowtime(df: DataFrame, ts_ms: str = "ts", delay: str = "0 seconds",
                  name: str = "rowtime") -> DataFrame:
     """Event-time attribute from epoch milliseconds, with a watermark ``delay`` behind the
     largest time seen. A number beyond what a timestamp can hold gives none, so that its row joins
     no window instead of stopping the stream."""
-    possible = F.col(ts_ms).between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS)
-    return df.withColumn(name, F.when(possible, F.timestamp_millis(F.col(ts_ms)))).withWatermark(name, delay)
+    return df.withColumn(name, F.when(has_time(ts_ms), F.timestamp_millis(F.col(ts_ms)))).withWatermark(name, delay)
 
 
 def _window_ms(window: Column) -> list[Column]:

@@ -226,3 +226,7 @@ def test_open_windows_count_every_row_and_extreme_times_pass(spark, tmp_path):
     query.processAllAvailable()
     query.stop()
     assert [(r.window_start_ms, r.cnt) for r in spark.table("open_windows").collect()] == [(0, 3)]
+    query = jobs.start(jobs.records_outside_time(raw), str(tmp_path / "ck_outside"), fmt="memory", query_name="outside_time")
+    query.processAllAvailable()
+    query.stop()
+    assert sorted(r.ts for r in spark.table("outside_time").collect()) == [-2 ** 63, 2 ** 63 - 1]
