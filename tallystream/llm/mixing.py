@@ -109,7 +109,7 @@ def mix_sources(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     targets = settle(source_targets(sized, weights, share, repeats))
     placed = sized.join(targets.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named"))).drop("source", "named")
     buckets = max(1, sized.count() // ROWS_PER_BUCKET)
-    lined = running_sum(placed, ["place"], ["turn", "doc_id", "size"], floor_bucket(F.col("turn"), 2 ** 64 // buckets if buckets > 1 else 2 ** 63 - 1),
+    lined = running_sum(placed, ["place"], ["turn", "doc_id", "size"], floor_bucket(F.col("turn"), min(2 ** 64 // buckets, 2 ** 63 - 1)),
                         value="size", out="end")
     lined = settle(lined.select("doc_id", "turn", "place", (F.col("end") - F.col("size")).alias("start"), "size", "source_size", "target"))
     passes = (lined.where("size > 0 AND start < floor(target)")
