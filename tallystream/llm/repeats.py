@@ -139,8 +139,9 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     single = neighbours(asked.mapInArrow(singles, "bucket long, doc long, place long").select("bucket", F.lit(0).cast("long").alias("inner"), "doc", "place"))
     single = settle(single.groupBy("doc").agg(
         F.collect_list(F.when(F.col("same"), F.col("place"))).alias("places"),
-        F.collect_list(F.when(~F.col("same"), F.struct("bucket", "place"))).alias("ends")))
-    # Strings at the ends of a partition have their equals, if any, at the ends of the next one.
+        F.collect_list(F.when(F.col("other"), F.struct("bucket", "place"))).alias("ends")))
+    # With one inner bucket for all, "other" marks just the ends of partitions. An end may have its only equals
+    # beyond the border, so ends are compared with each other, also those that have an equal on their own side.
     ends = single.select("doc", F.inline("ends"))
     met = ends.join(ends.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket").groupBy("doc").agg(F.collect_list("place").alias("places"))
     return found.select("doc", "places").union(single.select("doc", "places")).union(met).groupBy("doc").agg(F.flatten(F.collect_list("places")).alias("places"))
