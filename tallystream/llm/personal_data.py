@@ -19,6 +19,12 @@ from tallystream.sources.tables import read_table
 
 #: Kinds in the order in which spans are listed. The first four are counted.
 KINDS = ("email", "ip", "card", "phone", "login", "account")
+#: Characters of an IBAN by country.
+IBAN_SIZES = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 #: Words before account and identity numbers.
 CUES = ("iban", "account", "acct", "konto", "kontonummer", "compte", "cuenta", "ssn", "passport")
 
@@ -28,7 +34,7 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _GROUPED = re.compile(r"[0-9](?:[\x20-]?[0-9])*")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]*")
 _LOGIN = re.compile(r"[^\s/?#@\"'<>]+@[A-Za-z0-9.-]+")
-_NUMBER = re.compile(r"(?:\x20?(?:no|nr|number)\b)?[.:#=\x20]{1,3}((?:[A-Z]{2}[0-9]{2})?(?:[\x20-]?[A-Z0-9]){5,32})")
+_NUMBER = re.compile(r"(?:\x20?(?:no|nr|number)\b)?[.:#=\x20]{1,3}((?:[\x20-]?[A-Z0-9]){5,36})")
 
 
 @functools.cache
@@ -59,6 +65,19 @@ def is_account(number: str) -> bool:
     return bool(re.fullmatch(r"[0-9]{6,17}", plain))
 
 
+def account_size(run: str, cut: bool) -> int:
+    """How much of ``run``, groups of capitals and digits, is an account number; 0 if it starts with none.
+
+    An IBAN is as long as its country has it. Otherwise groups are dropped from the end until the rest is
+    valid. ``cut`` says that the last group goes on as a longer word; it counts only if nothing else is valid.
+    """
+    marks = [m.end() for m in re.finditer("[A-Z0-9]", run)]
+    ends = [m.end() for m in re.finditer("[A-Z0-9]+", run)][::-1]
+    size = IBAN_SIZES.get(run.lstrip(" -")[:2], len(marks) + 1)
+    tries = marks[size - 1:size] + (ends[1:] + ends[:1] if cut else ends)
+    return next((end for end in tries if is_account(run[:end])), 0)
+
+
 def find_personal_data(text: str) -> tuple[list[Span], list[Span]]:
     """The base spans (e-mail, IP, card, phone) and all spans, by kind as listed, then start."""
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
@@ -96,8 +115,8 @@ def find_personal_data(text: str) -> tuple[list[Span], list[Span]]:
             if user := _LOGIN.match(text, last + 1):
                 found["login"].append(user.span())
         elif number := _NUMBER.match(text, last + 1):
-            if is_account(number[1]):
-                found["account"].append((number.start(1) + len(number[1]) - len(number[1].lstrip(" -")), number.end(1)))
+            if length := account_size(number[1], text[number.end():number.end() + 1].isalnum()):
+                found["account"].append((number.start(1) + len(number[1]) - len(number[1].lstrip(" -")), number.start(1) + length))
     every = [(kind, *span) for kind in KINDS for span in found[kind]]
     return [s for s in every if s[0] in KINDS[:4]], every
 
