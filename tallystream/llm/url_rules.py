@@ -45,16 +45,40 @@ def redirect_target(url: Column) -> Column:
         F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")))
 
 
+def resolved_link(page: Column, link: Column) -> Column:
+    """The absolute address of a link on a page, without ``.`` and ``..`` parts if the link is relative. Null if
+    the link is empty, names a place in the page itself or is of another kind, such as ``mailto:``."""
+    site = F.regexp_extract(page, r"^(?s:.*?)://[^/?#]*", 0)
+    path = F.regexp_extract(link, r"^[^?#]*", 0)
+    folder = F.regexp_extract(url_path(page), r"^(?s:.*)/", 0)
+    full = F.when(path == "", url_path(page)).when(path.startswith("/"), path).otherwise(
+        F.concat(F.when(folder == "", "/").otherwise(folder), path))
+
+    def walk(parts: Column, part: Column) -> Column:
+        up = F.slice(parts, F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", parts).otherwise(F.concat(parts, F.array(part)))
+
+    parts = F.split(F.regexp_replace(full, r"(/\.\.?)$", "$1/"), "/")
+    plain = F.array_join(F.aggregate(parts, F.array().cast("array<string>"), walk), "/")
+    return (F.when(link.rlike(r"^[^/?#]*://"), link).when(link.startswith("//"), F.concat(F.lit("https:"), link))
+            .when((site != "") & (link != "") & ~link.rlike(r"^(#|[A-Za-z][A-Za-z0-9+.-]*:)"), F.concat(
+                site, F.when(full.rlike(r"/\.\.?(/|$)"), plain).otherwise(full), F.regexp_extract(link, r"[?#].*$", 0))))
+
+
 def linked_address(url: Column, html: Column) -> Column:
     """The absolute address of a page's canonical link or, without one, of its refresh tag. Null if the
-    page has neither, or one relative to its folder."""
+    page has neither. Relative ones start from the page's ``base`` address, if it names one, else from its URL."""
     link = F.regexp_extract(html, r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0)
     refresh = F.regexp_extract(html, r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>""", 0)
     target = F.when(link != "", F.regexp_extract(link, r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)).when(
         refresh != "", F.regexp_extract(refresh, r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1))
-    site = F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*", 0)
-    return (F.when(F.contains(target, F.lit("://")), target).when(target.startswith("//"), F.concat(F.lit("https:"), target))
-            .when(target.startswith("/") & (site != ""), F.concat(site, target)))
+    base = F.regexp_extract(html, r"""(?i)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
+
+    def resolved(page: Column, to: Column) -> Column:
+        # As an element of an array, each address is computed once, however often it is used.
+        return F.transform(F.array(F.struct(page.alias("page"), to.alias("to"))), lambda x: resolved_link(x["page"], x["to"]))[0]
+
+    return F.when(target != "", resolved(F.coalesce(resolved(url, base), url), target))
 
 
 def longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """URL rules on hand-written pages."""
 
+from pyspark.sql import functions as F
+
 from tallystream.llm import url_rules
 
 SCHEMA = "url string, page_id long, html string, host int, verdict int"
@@ -41,6 +43,21 @@ def test_aliases_follow_and_allow_comes_first(spark):
     assert [v[-1] for _, v in sorted(judged(spark, pages, redirects).items())] == ["block", "block", "block", "allow", "allow", "allow"]
 
 
+def test_relative_links(spark):
+    page, canonical = "http://a.test/x/y/page?id=1#top", '<link rel="canonical" href="{}">'
+    cases = {
+        "b.html": "http://a.test/x/y/b.html", "../b?q=/../c": "http://a.test/x/b?q=/../c", "./": "http://a.test/x/y/", "..": "http://a.test/x/",
+        "../../../../b": "http://a.test/b", "?id=3": "http://a.test/x/y/page?id=3", "/c/./d/../e": "http://a.test/c/e", "b?to=http://c.net/": "http://a.test/x/y/b?to=http://c.net/",
+        "//c.net/1": "https://c.net/1", "http://c.net/1": "http://c.net/1", "#top": None, "mailto:me": None, "": None}
+    rows = [(page, canonical.format(link), want) for link, want in cases.items()]
+    rows += [("http://a.test", canonical.format("b"), "http://a.test/b"), ("no url", canonical.format("b"), None), (page, None, None),
+             (page, '<base href="/z/">' + canonical.format("b"), "http://a.test/z/b"), (page, '<meta http-equiv=refresh content="0; url=b">', "http://a.test/x/y/b")]
+    df = spark.createDataFrame(rows, "url string, html string, want string")
+    for r in df.withColumn("got", url_rules.linked_address(F.col("url"), F.col("html"))).collect():
+        assert r.got == r.want, r
+    assert judged(spark, [("http://good.test/a/1", canonical.format("../2")), ("http://good.test/2", canonical.format("http://bad.net/"))])[0][-1] == "block"
+
+
 def test_empty_and_repeated(spark):
     assert judged(spark, []) == {}
     rules = spark.createDataFrame([], "host string, path string, verdict string")
