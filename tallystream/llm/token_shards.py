@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -29,8 +30,8 @@ from tallystream.llm.shared import shared_folder
 from tallystream.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
-#: Bytes of text that go into one file.
-SHARD_TEXT_BYTES = 16 << 20
+#: Bytes of text that go into one file: this many at least, more for large inputs, but no more than a reader can load whole.
+SHARD_TEXT_BYTES, LARGEST_SHARD_TEXT_BYTES, SHARDS = 16 << 20, 4 << 30, 4096
 #: The vocabulary's split pattern and its token between documents.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = 50256
@@ -43,6 +44,9 @@ KEY = 20_250_101
 _HALF = np.uint64((PLACES.bit_length() + 1) // 2)
 _LOW = np.uint64((1 << int(_HALF)) - 1)
 _NO_ID = -(1 << 63)
+#: White space is encoded in stretches of this length; the tokenizer's pattern cannot take a million blanks at once.
+_BLANKS = 4096
+_LONG_BLANKS = re.compile(rf"(?<!\s)\s{{{_BLANKS},}}")
 
 
 def _feistel(x: np.ndarray, key: int) -> np.ndarray:
@@ -74,6 +78,12 @@ def load_encoding(path: str) -> tiktoken.Encoding:
         return _encoding(file.read())
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The text's tokens. Very long white space is cut into stretches, which decode to the same text."""
+    cuts = [0, *(at for run in _LONG_BLANKS.finditer(text) for at in range(run.start() + _BLANKS, run.end() + 1, _BLANKS)), len(text)]
+    return np.concatenate([encoding.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in zip(cuts, cuts[1:])])
+
+
 def packed_sequences(documents: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
                      tokens: int = SEQUENCE_TOKENS, key: int = KEY) -> DataFrame:
     """Rows ``place`` in the shuffled order and ``record``. Each document ends with one end-of-text token; the
@@ -103,7 +113,7 @@ def packed_sequences(documents: DataFrame, vocabulary: str, id_col: str = "doc_i
         held = 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype("<u2"), np.uint16(END_OF_TEXT))
+                ids = np.append(encode(encoding, text.as_py() or "").astype("<u2"), np.uint16(END_OF_TEXT))
                 rest.append(ids)
                 owner.append(np.full(len(ids), _NO_ID if doc_id.as_py() is None else doc_id.as_py(), "<i8"))
                 offset.append(np.arange(len(ids), dtype="<i8"))
@@ -125,10 +135,10 @@ def write_shards(documents: DataFrame, path: str, vocabulary: str, id_col: str =
     The same files read in the same splits give the same order.
     """
     size = documents.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    shards = max(1, -(-size // shard_text_bytes))
+    shards = max(1, -(-size // max(shard_text_bytes, min(LARGEST_SHARD_TEXT_BYTES, size // SHARDS))))
     ranged = packed_sequences(documents, vocabulary, id_col, text_col, tokens, key).withColumn(
         "shard", F.floor(F.col("place") / F.lit(PLACES / shards)).cast("int"))
-    (ranged.repartition(shards, "shard").sortWithinPartitions("shard", "place")
+    (ranged.repartitionById(shards, "shard").sortWithinPartitions("shard", "place")
      .select("shard", F.col("record").cast("string").alias("value"))
      .write.partitionBy("shard").option("lineSep", "\n").text(path))
 

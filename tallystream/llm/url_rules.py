@@ -67,12 +67,13 @@ def resolved_link(page: Column, link: Column) -> Column:
 
 def linked_address(url: Column, html: Column) -> Column:
     """The absolute address of a page's canonical link or, without one, of its refresh tag. Null if the
-    page has neither. Relative ones start from the page's ``base`` address, if it names one, else from its URL."""
-    link = F.regexp_extract(html, r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0)
-    refresh = F.regexp_extract(html, r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>""", 0)
+    page has neither. Relative ones start from the page's ``base`` address, if it names one, else from its URL.
+    A tag ends where the next one opens, so pages of unclosed tags take no longer than others."""
+    link = F.regexp_extract(html, r"""(?i)<link\b(?=[^<>]*>)[^<>]*?\brel\s*=\s*["']?canonical\b[^<>]*>""", 0)
+    refresh = F.regexp_extract(html, r"""(?i)<meta\b(?=[^<>]*>)[^<>]*?\bhttp-equiv\s*=\s*["']?refresh\b[^<>]*>""", 0)
     target = F.when(link != "", F.regexp_extract(link, r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)).when(
         refresh != "", F.regexp_extract(refresh, r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1))
-    base = F.regexp_extract(html, r"""(?i)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
+    base = F.regexp_extract(html, r"""(?i)<base\b[^<>]*?\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
 
     def resolved(page: Column, to: Column) -> Column:
         # As an element of an array, each address is computed once, however often it is used.

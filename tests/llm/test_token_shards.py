@@ -43,5 +43,16 @@ def test_round_trip(spark, tmp_path):
     assert made == pieces
 
 
+def test_long_white_space_decodes_to_itself(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], token_shards.VOCABULARY)
+    encoding, n = token_shards.load_encoding(vocabulary), 5_000_000
+    texts = [" " * n, "\n" * n, " \n\t\u3000" * (n // 4) + "end", "a" + " " * 4095 + "b" + "\r\n" * 5000 + "c", "y" * 200_000, ""]
+    for text in texts:
+        assert encoding.decode(token_shards.encode(encoding, text).tolist()) == text
+    found = token_shards.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), vocabulary)
+    made = {r.doc_id for r in found.collect()}
+    assert 2 in made
+
+
 def test_empty_table(spark):
     assert token_shards.shard_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0

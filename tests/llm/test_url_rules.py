@@ -1,5 +1,7 @@
 """URL rules on hand-written pages."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from tallystream.llm import url_rules
@@ -58,6 +60,15 @@ def test_relative_links(spark):
     assert judged(spark, [("http://good.test/a/1", canonical.format("../2")), ("http://good.test/2", canonical.format("http://bad.net/"))])[0][-1] == "block"
 
 
+def test_pages_of_unclosed_tags(spark):
+    tags = {tag: tag * (5_000_000 // len(tag)) for tag in ("<link ", "<meta http-equiv=", "<base\n", "<link rel=canonical ", "<")}
+    pages = [(f"http://long.test/{i}", html) for i, html in enumerate(tags.values())] + [("http://long.test/5", "<link " + "rel=canonical " * 350_000)]
+    end = '<link rel="canonical" href="http://bad.net/1">'
+    started = time.monotonic()
+    assert [v[-1] for _, v in sorted(judged(spark, [*pages, ("http://long.test/end", tags["<link "] + end)]).items())] == ["allow"] * 6 + ["block"]
+    assert time.monotonic() - started < 60
+
+
 def test_empty_and_repeated(spark):
     assert judged(spark, []) == {}
     rules = spark.createDataFrame([], "host string, path string, verdict string")
