@@ -56,6 +56,16 @@ def _is_one_object(value: Column, parsed: Column) -> Column:
     return F.coalesce(strip_json_ws(value).startswith("{") & ended, F.lit(False))
 
 
+def _numbers_as_text(value: Column) -> Column:
+    """A valid JSON text with its bare numbers in quotes, so that they are read as they were sent.
+
+    Escaped quotes and backslashes give way to control characters, which no valid JSON text holds. Then every
+    other piece between quotes lies outside of strings, and digits occur there in numbers only."""
+    plain = F.replace(F.replace(value, F.lit("\\\\"), F.lit("\u0001")), F.lit('\\"'), F.lit("\u0002"))
+    pieces = F.transform(F.split(plain, '"'), lambda piece, i: F.when(i % 2 == 0, F.regexp_replace(piece, "(-?[0-9][0-9.eE+-]*)", '"$1"')).otherwise(piece))
+    return F.replace(F.replace(F.array_join(pieces, '"'), F.lit("\u0002"), F.lit('\\"')), F.lit("\u0001"), F.lit("\\\\"))
+
+
 def is_json_object_text(value: Column | str) -> Column:
     """True when the text is one JSON object apart from surrounding white space."""
     value = F.col(value) if isinstance(value, str) else value
@@ -85,7 +95,15 @@ def decode_startup_log(df: DataFrame, value_col: str = "value", keep: list[str]
     ts_num = F.expr("try_cast(__p.ts AS BIGINT)")
     ts_ok = ts_text.isNull() | (ts_text.rlike(r"^-?[0-9]+\z") & ts_num.isNotNull())
     ok = _is_one_object(F.col("__raw"), F.col("__all")) & F.coalesce(ts_ok, F.lit(False))
-    checked = staged.select(*keep, "__p", ok.alias("__ok"))
+    # The parser shortens numbers such as 1.10 and 1e5; only messages that seem to hold one are parsed again.
+    texts = [name for name in fields if name != "ts"]
+    if texts:
+        again = F.when(ok & F.col("__raw").rlike(r"[:\[,]\s*-(0|[0-9]*[.eE])|[:\[,]\s*[0-9]+[.eE]"), _numbers_as_text(F.col("__raw")))
+        exact = F.from_json(again, T.StructType([T.StructField(name, T.StringType()) for name in texts]), _JSON_OPTIONS)
+        staged = staged.withColumn("__exact", exact)
+    kept = F.struct(*[(F.when(F.col("__exact").isNotNull(), F.col(f"__exact.{f}")).otherwise(F.col(f"__p.{f}")) if f in texts else F.col(f"__p.{f}")).alias(f)
+                      for f in dict.fromkeys([*fields, "ts"])])
+    checked = staged.select(*keep, kept.alias("__p"), ok.alias("__ok"))
     fenced = checked.select(F.inline(F.array(F.struct(*[F.col(c) for c in keep], "__p", "__ok"))))
     out = []
     for name in fields:

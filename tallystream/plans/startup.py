@@ -379,7 +379,12 @@ def startup_to_sql_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_totals_to_hash_store(spark: SparkSession, folder: str, hash_name: str = "channel_sum") -> DataFrame:
     """Hash payload: field = channel, value = its record count as text; null channel left out."""
-    recs = decoded_records(startup_raw(spark, folder), fields=["ch"]).where(F.col("ch").isNotNull())
+    return channel_hash_fields(startup_raw(spark, folder), hash_name)
+
+
+def channel_hash_fields(raw: DataFrame, hash_name: str = "channel_sum") -> DataFrame:
+    """The hash payload of the distinct records in ``raw``."""
+    recs = decoded_records(raw, fields=["ch"]).where(F.col("ch").isNotNull())
     totals = recs.groupBy("ch").agg(F.count(F.lit(1)).alias("cnt"))
     return totals.select(F.lit(hash_name).alias("hash"), F.col("ch").alias("field"),
                          F.col("cnt").cast("string").alias("value"))

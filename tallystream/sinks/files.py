@@ -19,8 +19,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark, path: str, schema: str):
     """Reads what :func:`write_csv` wrote: a quoted empty field is the empty string, not null,
-    and quoted fields may hold line breaks."""
-    return (spark.read.schema(schema).option("nullValue", "\u0001").option("multiLine", "true").option("escape", '"')
+    and quoted fields may hold line breaks. Only a field of exactly a blank between two U+0001 reads as null."""
+    return (spark.read.schema(schema).option("nullValue", "\u0001 \u0001").option("multiLine", "true").option("escape", '"')
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .csv(path))
 

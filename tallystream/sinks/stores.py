@@ -3,12 +3,13 @@
 Each writer runs on the executors through ``foreachPartition``: one client per partition,
 requests batched. In a stream, call them from ``foreachBatch``; replays are safe because the
 hash holds totals (last write wins), documents carry stable ids, and table rows are inserted
-only when their identity is not stored yet.
+in one transaction with their identities, only when these are new.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterable
 
 from py4j.java_gateway import is_instance_of
@@ -16,8 +17,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from .ranges import touched_ranges
-
 
 def _chunks(rows: Iterable, size: int):
     chunk = []
@@ -96,41 +95,72 @@ def index_documents(df: DataFrame, poster_factory: Callable, bulk_actions: int =
     df.select("index", "doc_id", "source").foreachPartition(write_partition)
 
 
-def insert_once(spark: SparkSession, df: DataFrame, url: str, table: str, properties: dict,
-                key_cols: list[str], batch_size: int = 1000, range_col: str | None = None) -> None:
-    """Insert rows into a relational table, skipping rows whose ``key_cols`` are stored.
+def insert_once(df: DataFrame, url: str, table: str, properties: dict, key_cols: list[str], value_cols: list[str],
+                batch_size: int = 1000, attempts: int = 3) -> None:
+    """Insert the ``value_cols`` of each row into a relational table, in that order, once for each ``key_cols``.
 
-    The stored keys are read back over JDBC. With ``range_col`` (for example the offset, with
-    the other key columns naming a partition) only the stored rows in the ranges that the
-    incoming rows touch are read, as one pushed-down predicate per range. Rows are written with JDBC batches of ``batch_size``; credentials come from ``properties``.
+    The table needs no key columns: the keys of stored rows are kept in ``<table>_ids``. Executors first write the rows
+    to a staging table. One transaction then moves those with new keys into both tables, so a batch that is
+    broken off leaves nothing and a repeated one adds nothing. A task that wrote its rows twice is noticed, and the
+    batch staged again. Tables that are missing are created. Credentials come from ``properties``.
     """
-    incoming = df.dropDuplicates(key_cols)
-    existing = _stored_keys(spark, incoming, url, table, properties, key_cols, range_col)
-    if existing is not None:
-        incoming = incoming.join(existing, key_cols, "left_anti")
-    (incoming.write.mode("append").option("batchsize", batch_size)
-     .jdbc(url, table, properties=properties))
+    spark, ids = df.sparkSession, f"{table}_ids"
+    rows = df.dropDuplicates(key_cols).select(*key_cols, *value_cols)
+    quote = _identifier_quote(url)
+    keys, values = (", ".join(map(quote, cols)) for cols in (key_cols, value_cols))
+    for name, cols in ((table, value_cols), (ids, key_cols)):
+        if not _table_exists(spark, url, name, properties):
+            rows.select(*cols).limit(0).write.jdbc(url, name, mode="append", properties=properties)
+            if name == ids:
+                _run_transaction(spark, url, properties, [f"CREATE UNIQUE INDEX {ids}_key ON {ids} ({keys})"])
+    for attempt in range(attempts):
+        staged = f"{table}_{uuid.uuid4().hex[:12]}"
+        same = " AND ".join(f"i.{quote(k)} = s.{quote(k)}" for k in key_cols)
+        new = f"FROM {staged} s WHERE NOT EXISTS (SELECT 1 FROM {ids} i WHERE {same})"
+        try:
+            rows.write.option("batchsize", batch_size).jdbc(url, staged, properties=properties)
+            copies = f"(SELECT {keys} FROM {staged} GROUP BY {keys} HAVING COUNT(*) > 1) c"
+            if spark.read.jdbc(url, copies, properties=properties).isEmpty():
+                _run_transaction(spark, url, properties, [f"INSERT INTO {table} SELECT {values} {new}", f"INSERT INTO {ids} SELECT {keys} {new}"])
+                return
+        finally:
+            if _table_exists(spark, url, staged, properties):
+                _run_transaction(spark, url, properties, [f"DROP TABLE {staged}"])
+    raise RuntimeError(f"tasks wrote rows twice in each of {attempts} attempts")
+
+
+def _run_transaction(spark: SparkSession, url: str, properties: dict, statements: list[str]) -> None:
+    """Runs all statements in the database or, if one fails, none."""
+    jvm = spark.sparkContext._jvm
+    settings = jvm.java.util.Properties()
+    for name, value in properties.items():
+        settings.setProperty(name, str(value))
+    if "driver" in properties:
+        loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
+        none = SparkContext._gateway.new_array(jvm.java.lang.Class, 0)
+        driver = loader.loadClass(properties["driver"]).getDeclaredConstructor(none).newInstance(SparkContext._gateway.new_array(jvm.java.lang.Object, 0))
+    else:
+        driver = jvm.java.sql.DriverManager.getDriver(url)
+    connection = driver.connect(url, settings)
+    try:
+        connection.setAutoCommit(False)
+        statement = connection.createStatement()
+        for text in statements:
+            statement.executeUpdate(text)
+        connection.commit()
+    except Py4JJavaError:
+        connection.rollback()
+        raise
+    finally:
+        connection.close()
 
 
-def _stored_keys(spark, incoming, url, table, properties, key_cols, range_col):
+def _table_exists(spark: SparkSession, url: str, table: str, properties: dict) -> bool:
     try:
-        if range_col:
-            groups = [c for c in key_cols if c != range_col]
-            predicates = []
-            quote = _identifier_quote(url)
-            for group, low, high in touched_ranges(incoming, groups, range_col):
-                parts = [f"{quote(name)} = {_sql_literal(value)}" for name, value in group.items()]
-                parts.append(f"{quote(range_col)} BETWEEN {int(low)} AND {int(high)}")
-                predicates.append(" AND ".join(parts))
-            if not predicates:
-                return None
-            stored = spark.read.jdbc(url, table, predicates=predicates, properties=properties)
-        else:
-            stored = spark.read.jdbc(url, table, properties=properties)
-        return stored.select(*key_cols)
+        return bool(spark.read.jdbc(url, table, properties=properties).columns)
     except Py4JJavaError as error:
         if _missing_table(error):
-            return None
+            return False
         raise
 
 
@@ -141,12 +171,6 @@ def _identifier_quote(url: str) -> Callable[[str], str]:
     return lambda name: '"' + name.replace('"', '""') + '"'
 
 
-def _sql_literal(value) -> str:
-    if isinstance(value, (int, float)):
-        return str(value)
-    return "'" + str(value).replace("'", "''") + "'"
-
-
 # SQL states of "no such table": the SQL standard's for ODBC and JDBC, PostgreSQL's and Derby's.
 MISSING_TABLE_STATES = ("42S02", "42P01", "42X05")
 

@@ -7,14 +7,15 @@ inserted only when their identity is new.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.startup_log import decode_startup_log
 from ..plans.devices import FIRST_STARTUP_COLUMNS, deliveries, first_startups
-from ..plans.startup import CONSUMER_GROUP, TOPIC, catch_up_counts, search_documents
+from ..plans.startup import CONSUMER_GROUP, TOPIC, catch_up_counts, channel_hash_fields, decoded_records, search_documents
 from ..sinks.files import write_batch_partition
 from ..sinks.stores import index_documents, insert_once, write_hash_fields
 from ..sinks.topic import land_once
@@ -89,18 +90,24 @@ def search_index(poster_factory: Callable, index: str = "app_startup",
     return write
 
 
-def relational_table(spark: SparkSession, url: str, table: str, properties: dict,
-                     batch_size: int = 1000) -> Callable[[DataFrame, int], None]:
-    """Inserts each batch of decoded records once: the data columns mid, uid, ch, area, ts in
-    that order, then the identity (kafka_partition, msg_offset) that keeps a replay from
-    inserting a record twice. A table created by the first write gets that column order."""
+def relational_table(url: str, table: str, properties: dict, batch_size: int = 1000) -> Callable[[DataFrame, int], None]:
+    """Inserts the data columns mid, uid, ch, area and ts of each batch of decoded records, in that order, once for
+    each (kafka_partition, msg_offset), however often a batch is repeated."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("mid", "uid", "ch", "area", "ts", "kafka_partition", "msg_offset")
-        insert_once(spark, rows, url, table, properties, ["kafka_partition", "msg_offset"],
-                    batch_size=batch_size, range_col="msg_offset")
+        insert_once(batch, url, table, properties, ["kafka_partition", "msg_offset"], ["mid", "uid", "ch", "area", "ts"], batch_size)
     return write
 
 
+def decoded(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Lets a writer of decoded records take topic records: it gets the distinct ones that decode."""
+    return lambda batch, batch_id: write(decoded_records(batch), batch_id)
+
+
+def channel_hash(client_factory: Callable, hash_name: str = "channel_sum") -> Callable[[DataFrame, int], None]:
+    """Sets the hash to the channel totals of the topic records that it is given; use it for whole topics."""
+    return lambda records, run: write_hash_fields(channel_hash_fields(records, hash_name), client_factory)
+
+
 def commit_offsets(spark: SparkSession, offsets_path: str, group_id: str,
                    inner: Callable[[DataFrame, int], None] | None = None) -> Callable[[DataFrame, int], None]:
     """Runs ``inner`` on each batch of topic records, then appends the group's commits to an
@@ -129,13 +136,15 @@ def _commits_so_far(spark: SparkSession, offsets_path: str, group_id: str) -> Da
 
 
 def catch_up(raw: DataFrame, offsets: DataFrame, offsets_path: str, stores: list[Callable[[DataFrame, int], None]],
-             group_id: str = CONSUMER_GROUP, topic: str = TOPIC) -> DataFrame:
+             group_id: str = CONSUMER_GROUP, topic: str = TOPIC,
+             totals: Sequence[Callable[[DataFrame, int], None]] = ()) -> DataFrame:
     """Takes every record the group still has to read into all ``stores`` (batch writers of this module that
-    take topic records), then appends the group's new commits to the history at ``offsets_path``.
+    take topic records), then appends the group's new commits to the history at ``offsets_path``. Stores that hold
+    totals, such as :func:`channel_hash`, are named in ``totals``: they get all records of the topic up to the new commits.
 
     What to read is settled first, one row per partition, so records arriving meanwhile wait for the
     next run. A run broken off before its commit starts at the same offsets when repeated. Its batch
-    number is the sum of these, so the repeat replaces what the first attempt wrote. Returns the counts.
+    number stands for these, so the repeat replaces what the first attempt wrote. Returns the counts.
     """
     spark = raw.sparkSession
     counts = catch_up_counts(raw, offsets, group_id, topic)
@@ -144,8 +153,12 @@ def catch_up(raw: DataFrame, offsets: DataFrame, offsets_path: str, stores: list
     ends = F.broadcast(settled.select("kafka_partition", "next_offset"))
     pending = (not_yet_read(raw, offsets, group_id, topic).join(ends, "kafka_partition")
                .where(F.col("msg_offset") < F.col("next_offset")).drop("next_offset"))
+    starts = sorted((row["kafka_partition"], row["start_offset"]) for row in rows)
+    run = int(hashlib.sha256(repr((group_id, topic, starts)).encode()).hexdigest()[:15], 16)
     for store in stores:
-        store(pending, sum(row["start_offset"] for row in rows))
+        store(pending, run)
+    for store in totals:
+        store(raw.where(F.col("topic") == topic).join(ends, "kafka_partition").where(F.col("msg_offset") < F.col("next_offset")).drop("next_offset"), run)
     (settled.select(F.lit(group_id).alias("group_id"), F.lit(topic).alias("topic"), "kafka_partition",
                     F.col("next_offset").alias("committed_offset"), F.current_timestamp().alias("committed_at"),
                     F.lit("catch-up").alias("metadata"))

@@ -74,3 +74,14 @@ def test_render_writes_null_and_no_quotes(spark):
     df = spark.createDataFrame([(value,)], "value string")
     out = decode_startup_log(df).select(render_startup_log().alias("v")).first()["v"]
     assert out == "StartUpLog(m2,u2,null,south,null,web,null,null,null,null,null,2000)"
+
+
+def test_numbers_keep_their_text(spark):
+    cases = {
+        '{"vs":1.10}': "1.10", '{"vs":1e5}': "1e5", '{"vs": -1.50E+3 }': "-1.50E+3", '{"vs":-0}': "-0", '{"vs":7}': "7", '{"vs":0.0,"ts":5}': "0.0",
+        '{"vs":123456789012345678901234567890}': "123456789012345678901234567890",
+        '{"ext":{"vs":2.50},"vs":"a \\"1.10\\" \\\\","x":[1.0]}': 'a "1.10" \\', '{"x":"\\\\","vs":1.10}': "1.10", '{"x":1.10}': None,
+        '{"vs":1.}': None, '{"vs":01.5}': None, '{"vs":"1.10"}': "1.10", '{"vs":"\\u0031.10","x":2.50}': "1.10"}
+    rows = decode(spark, list(cases))
+    assert [r["vs"] for r in rows] == list(cases.values())
+    assert [r["decoded"] for r in rows] == [c not in ('{"vs":1.}', '{"vs":01.5}') for c in cases]

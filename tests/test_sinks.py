@@ -6,14 +6,16 @@ import os
 import uuid
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.utils import AnalysisException
 
 from tallystream.plans.words import count_words
+from tallystream.sinks import stores
 from tallystream.sinks.files import read_csv, tap, write_batch_partition, write_csv
 from tallystream.sinks.stores import index_documents, insert_once, write_hash_fields
 from tallystream.sinks.topic import land_once
 
-LINES = ["a b a", "a  b", " a", "a ", "", "  ", "a\tb", "x,y A"]
+LINES = ["a b a", "a  b", " a", "a ", "", "  ", "a\tb", "x,y A", "\u0001"]
 
 
 def test_csv_round_trip_and_refusal(spark, tmp_path):
@@ -22,7 +24,7 @@ def test_csv_round_trip_and_refusal(spark, tmp_path):
     write_csv(counts, out)
     back = read_csv(spark, out, "word string, cnt long")
     assert {(r["word"], r["cnt"]) for r in back.collect()} == {
-        ("a", 5), ("b", 2), ("", 3), ("a\tb", 1), ("x,y", 1), ("A", 1)}
+        ("a", 5), ("b", 2), ("", 3), ("a\tb", 1), ("x,y", 1), ("A", 1), ("\u0001", 1)}
     text = "".join(open(p).read() for p in glob.glob(out + "/part-*"))
     assert '"x,y",1' in text and '"",3' in text
     with pytest.raises(AnalysisException):
@@ -66,16 +68,21 @@ def test_hash_store_replay_keeps_totals(spark, tmp_path):
     assert fold_hash(folder) == {"channel_sum": {f: v for _, f, v in rows}}
 
 
-def test_search_index_bulks_of_ten_with_stable_ids(spark, tmp_path):
-    folder = str(tmp_path / "bulk")
-    os.makedirs(folder)
-
-    def poster_factory():
+def file_poster(folder):
+    """Posters that write every bulk request to a file."""
+    def make():
         def post(body):
             with open(os.path.join(folder, f"{uuid.uuid4().hex}.ndjson"), "w") as out:
                 out.write(body)
         return post
+    return make
+
+
+def test_search_index_bulks_of_ten_with_stable_ids(spark, tmp_path):
+    folder = str(tmp_path / "bulk")
+    os.makedirs(folder)
 
+    poster_factory = file_poster(folder)
     docs = [("app_startup", f"app_startup-0-{i}", json.dumps({"mid": f"m{i}", "x": {"y": i}})) for i in range(25)]
     df = spark.createDataFrame(docs, "index string, doc_id string, source string").repartition(2)
     index_documents(df, poster_factory, bulk_actions=10)
@@ -90,21 +97,37 @@ def test_search_index_bulks_of_ten_with_stable_ids(spark, tmp_path):
     assert len(ids) == 50 and set(ids) == {d[1] for d in docs}
 
 
+def embedded_database():
+    """URL and properties of a new in-memory database."""
+    return f"jdbc:derby:memory:tally{uuid.uuid4().hex[:8]};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
 def test_jdbc_insert_once(spark):
-    # Rows made up for the test; the database is an in-memory embedded one.
-    url = f"jdbc:derby:memory:tally{uuid.uuid4().hex[:8]};create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    rows = [(0, i, f"m{i}", None if i % 3 else f"u{i}", "web", "north", 1000 + i) for i in range(30)]
-    schema = "kafka_partition int, msg_offset long, mid string, uid string, ch string, area string, ts long"
-    df = spark.createDataFrame(rows, schema)
-    insert_once(spark, df, url, "z_startup", props, ["kafka_partition", "msg_offset"],
-                batch_size=8, range_col="msg_offset")
-    more = spark.createDataFrame(rows + [(1, 5, "m", "u", "app", "s", 7)], schema)
-    insert_once(spark, more, url, "z_startup", props, ["kafka_partition", "msg_offset"],
-                batch_size=8, range_col="msg_offset")
-    stored = spark.read.jdbc(url, "z_startup", properties=props)
-    assert stored.count() == 31
-    assert stored.where("uid IS NULL").count() == 20
+    # Rows made up for the test.
+    url, props = embedded_database()
+    rows = [(0, i, f"m{i}", None if i % 3 else f"u{i}", 1000 + i) for i in range(30)]
+    schema = "kafka_partition int, msg_offset long, mid string, uid string, ts long"
+    keys, values = ["kafka_partition", "msg_offset"], ["mid", "uid", "ts"]
+    # The caller's table names its columns otherwise.
+    stores._run_transaction(spark, url, props, ["CREATE TABLE z_startup (device VARCHAR(20), person VARCHAR(20), started BIGINT)"])
+    insert_once(spark.createDataFrame(rows, schema), url, "z_startup", props, keys, values, batch_size=8)
+    more = spark.createDataFrame([*rows, *rows, (1, 5, "m5", None, 1005)], schema)
+    insert_once(more, url, "z_startup", props, keys, values, batch_size=8)
+    stored = [tuple(r) for r in spark.read.jdbc(url, "z_startup", properties=props).collect()]
+    assert sorted(stored, key=str) == sorted([r[2:] for r in rows] + [("m5", None, 1005)], key=str)
+    left = spark.read.jdbc(url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t", properties=props)
+    assert {r[0] for r in left.collect()} == {"Z_STARTUP", "Z_STARTUP_IDS"}
+
+
+def test_a_batch_that_fails_in_the_database_leaves_nothing(spark):
+    url, props = embedded_database()
+    stores._run_transaction(spark, url, props, ["CREATE TABLE t (word VARCHAR(5))"])
+    rows = spark.createDataFrame([(1, "short"), (2, "much too long")], "id long, word string")
+    with pytest.raises(Py4JJavaError):
+        insert_once(rows, url, "t", props, ["id"], ["word"])
+    assert spark.read.jdbc(url, "t", properties=props).count() == spark.read.jdbc(url, "t_ids", properties=props).count() == 0
+    insert_once(rows.where("id = 1"), url, "t", props, ["id"], ["word"])
+    assert spark.read.jdbc(url, "t", properties=props).count() == 1
 
 
 def test_landing_twice_adds_nothing(spark, data_root, tmp_path):
@@ -145,17 +168,16 @@ def test_word_count_job_over_text_files(spark, tmp_path):
 def test_relational_table_writer_orders_columns_and_skips_replays(spark):
     from tallystream.streaming.outputs import relational_table
 
-    url = f"jdbc:derby:memory:tally{uuid.uuid4().hex[:8]};create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    url, props = embedded_database()
     # Decoded records made up for the test.
     batch = spark.createDataFrame(
         [(0, 1, "m1", "u1", "appstore", "north", 1000), (0, 2, "m2", None, "web", None, 2000)],
         "kafka_partition int, msg_offset long, mid string, uid string, ch string, area string, ts long")
-    write = relational_table(spark, url, "z_startup", props)
+    write = relational_table(url, "z_startup", props)
     write(batch, 0)
     write(batch, 0)
     stored = spark.read.jdbc(url, "z_startup", properties=props)
-    assert stored.columns[:5] == ["mid", "uid", "ch", "area", "ts"]
+    assert stored.columns == ["mid", "uid", "ch", "area", "ts"]
     assert stored.count() == 2
 
 
