@@ -17,8 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.keyed_line import decode_keyed_lines, tap_line
 from ..functions.startup_log import STARTUP_LOG_FIELDS, decode_startup_log
 from ..functions.tokens import explode_tokens
-from ..plans.devices import deliveries, latest_startups
+from ..plans.devices import LATEST_STARTUP_COLUMNS, deliveries, latest_startups
 from ..sources.topic import RECORD_ID
+from .processors import clock_window_counts, running_reduce_stream
 from .state import count_window_stream, running_count_stream
 
 ARRIVAL_ORDER = ["kafka_ts", "kafka_partition", "msg_offset"]
@@ -121,11 +122,20 @@ def register_startup_stream(raw: DataFrame, view: str, delay: str = "0 seconds")
 
 
 def device_latest_startup_stream(raw: DataFrame) -> DataFrame:
-    """Each device's newest start-up record, folded record by record. In complete mode the sink holds the
-    current table; in update mode it gets the devices that each batch touched."""
+    """Each device's newest start-up record. In complete mode the sink holds the current table; in update mode it gets
+    the devices that each batch touched. :func:`device_running_latest_stream` emits at every record."""
     return latest_startups(deliveries(raw))
 
 
+def device_running_latest_stream(raw: DataFrame) -> DataFrame:
+    """At every start-up record of a device, the newest of its records so far: ``at_partition`` and ``at_offset`` name the
+    incoming record, the other columns are those of the kept one. A record replaces the kept one if its ``ts`` is at
+    least as large."""
+    records = deliveries(raw).select(*LATEST_STARTUP_COLUMNS, "kafka_ts")
+    return running_reduce_stream(records, "mid", ARRIVAL_ORDER, lambda kept, record: record if record.ts >= kept.ts else kept,
+                                 LATEST_STARTUP_COLUMNS, {"at_partition": "kafka_partition", "at_offset": "msg_offset"})
+
+
 CHANNEL_TUMBLE_STREAM_SQL = """
 SELECT ch,
        unix_millis(window.start) AS window_start_ms,
@@ -144,15 +154,15 @@ def channel_tumble_count_stream_sql(spark: SparkSession, raw: DataFrame, view: s
     return spark.sql(CHANNEL_TUMBLE_STREAM_SQL.format(table=view, size=size))
 
 
-def channel_arrival_sliding_stream(raw: DataFrame, size: str = "10 seconds",
-                                   slide: str = "3 seconds", clock: str = "arrival") -> DataFrame:
-    """Records per channel in sliding windows on arrival time (``kafka_ts``), or on the
-    processing clock with ``clock="processing"`` (the micro-batch time); run in update mode."""
+def channel_arrival_sliding_stream(raw: DataFrame, size: str = "10 seconds", slide: str = "3 seconds",
+                                   clock: str = "arrival", wait_ms: int = 0) -> DataFrame:
+    """Records per channel in sliding windows on arrival time (``kafka_ts``), or on the processing clock with
+    ``clock="processing"`` (the micro-batch time). A window is emitted ``wait_ms`` after the processing clock has passed
+    its end, in rows that add up to its count; a record that comes later still makes one more row."""
     recs = decoded_stream(raw, fields=["ch"])
     if clock == "processing":
         recs = recs.withColumn("kafka_ts", F.current_timestamp())
-    out = recs.groupBy("ch", F.window("kafka_ts", size, slide)).agg(F.count(F.lit(1)).alias("cnt"))
-    return out.select("ch", *_window_ms(F.col("window")), "cnt")
+    return clock_window_counts(recs, "ch", "kafka_ts", size, slide, ["kafka_partition", "msg_offset"], wait_ms)
 
 
 def decoded_keyed_stream(lines: DataFrame) -> DataFrame:

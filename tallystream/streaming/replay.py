@@ -13,22 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.startup_log import decode_startup_log
-from ..functions.tokens import explode_tokens
 from ..operators.live_sessions import live_sessions
-from ..operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_width, floor_bucket
+from ..operators.ordered import DEFAULT_ROWS_PER_BUCKET
 from ..operators.windows import window_end
 from ..plans.keyed import keyed_lines, keyed_session_sum
-from ..plans.startup import ARRIVAL_ORDER, startup_raw
-from ..plans.words import TOKEN_ARRIVAL_ORDER, text_lines, token_bucket
+from ..plans.startup import startup_raw
+from ..plans.words import text_lines
 from ..session import job_folder
 from ..sinks.files import write_batch_partition
 from ..sinks.topic import land_once
 from ..sources.lines import KEYED_LINE_SCHEMA, TEXT_LINE_SCHEMA, stream_landed_rows
 from ..sources.tables import read_if_written
-from ..sources.topic import LANDED_SCHEMA, RECORD_ID
+from ..sources.topic import LANDED_SCHEMA
 from .jobs import decoded_keyed_stream, start
-from .running import running_counts
+from .running import channel_count_windows, word_counts
 
 
 def stretches(rows: DataFrame, order: str, steps: int) -> Iterator[DataFrame]:
@@ -59,22 +57,10 @@ def channel_count_window_replay(spark: SparkSession, folder: str, size: int = 10
     the count of its last ``size`` records. Landing drops repeated deliveries, also across steps."""
     work = job_folder(spark, "count-window-replay")
 
-    def decoded() -> DataFrame:
-        landed = stream_landed_rows(spark, f"{work}/landed", LANDED_SCHEMA)
-        keep = [*RECORD_ID, "kafka_ts"]
-        return decode_startup_log(landed, keep=keep, fields=["ch"]).where("decoded").drop("decoded")
-
-    def bucket_of(batch: DataFrame):
-        arrival_ms = F.unix_millis("kafka_ts")
-        return floor_bucket(arrival_ms, bucket_width(batch, arrival_ms, rows_per_bucket))
-
-    def fired(counted: DataFrame) -> DataFrame:
-        return (counted.where(F.col("ordinal") % slide == 0)
-                .select("ch", "ordinal", F.least("ordinal", F.lit(size).cast("long")).alias("total")))
-
-    writer = running_counts(f"{work}/windows", f"{work}/totals", "ch", ARRIVAL_ORDER, bucket_of, "ordinal", fired)
+    writer = channel_count_windows(f"{work}/windows", f"{work}/totals", size, slide, rows_per_bucket)
     replay(stretches(startup_raw(spark, folder), "kafka_ts", steps),
-           lambda piece: land_once(spark, piece, f"{work}/landed"), decoded, writer, f"{work}/checkpoint")
+           lambda piece: land_once(spark, piece, f"{work}/landed"),
+           lambda: stream_landed_rows(spark, f"{work}/landed", LANDED_SCHEMA), writer, f"{work}/checkpoint")
     return read_if_written(spark, f"{work}/windows", "ch string, ordinal long, total long").drop("batch_id")
 
 
@@ -83,17 +69,10 @@ def running_word_count_replay(spark: SparkSession, folder: str, steps: int = 2,
     """The live word count over a replay of the landed lines: at every token, its word's running total."""
     work = job_folder(spark, "word-count-replay")
 
-    def tokens() -> DataFrame:
-        lines = stream_landed_rows(spark, f"{work}/landed", TEXT_LINE_SCHEMA)
-        split = lines.select("file_path", "line_no", "landed_at", explode_tokens(F.col("value")))
-        return split.withColumn("token_pos", (F.col("token_pos") + 1).cast("int"))
-
-    line_size = 2 * F.col("token_pos") - 1  # adds up to n * n over the n tokens of a line
-    writer = running_counts(f"{work}/counts", f"{work}/totals", "word", TOKEN_ARRIVAL_ORDER,
-                            lambda batch: token_bucket(batch, F.lit(1), line_size, rows_per_bucket), "running_cnt",
-                            lambda counted: counted.drop("landed_at"))
+    writer = word_counts(f"{work}/counts", f"{work}/totals", rows_per_bucket)
     replay(stretches(text_lines(spark, folder), "landed_at", steps),
-           lambda piece: piece.write.mode("append").parquet(f"{work}/landed"), tokens, writer, f"{work}/checkpoint")
+           lambda piece: piece.write.mode("append").parquet(f"{work}/landed"),
+           lambda: stream_landed_rows(spark, f"{work}/landed", TEXT_LINE_SCHEMA), writer, f"{work}/checkpoint")
     columns = "file_path string, line_no int, token_pos int, word string, running_cnt long"
     return read_if_written(spark, f"{work}/counts", columns).drop("batch_id")
 

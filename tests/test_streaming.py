@@ -2,6 +2,7 @@
 checkpoint in the middle, give the batch jobs' rows."""
 
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import pytest
 from frames import diff_rows, spark_rows
 from tallystream.plans import startup, words
 from tallystream.sources.lines import TEXT_LINE_SCHEMA, stream_landed_rows
+from tallystream.sources.tables import read_if_written
 from tallystream.sources.topic import read_topic_stream
 from tallystream.streaming import jobs
 
@@ -178,20 +180,33 @@ def test_union_routes_stream_equals_batch(spark, data_root, topic_landing, tmp_p
     assert not problem, problem
 
 
-def test_arrival_sliding_stream_final_counts_equal_batch(spark, data_root, topic_landing, tmp_path):
-    from pyspark.sql import functions as F
+def run_until(query, done, seconds=120):
+    """Runs a query until ``done()``, then stops it. Windows close by the clock, so there is no last batch to wait for."""
+    limit = time.monotonic() + seconds
+    while not done():
+        assert query.exception() is None and time.monotonic() < limit
+        time.sleep(0.5)
+    query.stop()
 
-    landing, _ = topic_landing
+
+def test_arrival_windows_add_up_and_leave_no_state(spark, data_root, topic_landing, tmp_path):
+    landing, staged = topic_landing
+    held = str(tmp_path / "late.parquet")
+    os.rename(staged[1], held)
     raw = read_topic_stream(spark, "app_startup", landing_path=landing, max_per_trigger=2)
-    query = jobs.start(jobs.channel_arrival_sliding_stream(raw), str(tmp_path / "ck"), mode="update",
-                       fmt="memory", query_name="arrival_sliding")
-    query.processAllAvailable()
-    query.stop()
-    # Update mode re-emits a window whenever its count grows; its last count is the largest.
-    updates = spark.table("arrival_sliding")
-    final = updates.groupBy("ch", "window_start_ms", "window_end_ms").agg(F.max("cnt").alias("cnt"))
     want = startup.channel_processing_time_sliding(spark, os.path.join(data_root, "odd"))
-    problem = diff_rows(spark_rows(final), spark_rows(want))
+    total, out = want.agg({"cnt": "sum"}).first()[0], str(tmp_path / "out")
+    found = lambda: read_if_written(spark, out, "ch string, window_start_ms long, window_end_ms long, cnt long")
+    counted = lambda: found().agg({"cnt": "sum"}).first()[0] or 0
+    make = lambda: jobs.start(jobs.channel_arrival_sliding_stream(raw), str(tmp_path / "ck"), fmt="parquet", path=out, trigger={"processingTime": "1 second"})
+    run_until(make(), lambda: counted() > 0)
+    # A stretch of the topic that arrives long after its windows have closed, and a restart.
+    os.rename(held, staged[1])
+    query = make()
+    empty = lambda: query.lastProgress and query.lastProgress["stateOperators"][0]["numRowsTotal"] == 0
+    run_until(query, lambda: counted() == total and empty())
+    got = found().groupBy("ch", "window_start_ms", "window_end_ms").agg({"cnt": "sum"})
+    problem = diff_rows(spark_rows(got), spark_rows(want))
     assert not problem, problem
 
 
