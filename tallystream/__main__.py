@@ -57,6 +57,7 @@ JOBS = {
     "device_latest_startup": devices.device_latest_startup,
     "channel_retention": devices.channel_retention,
     "channel_count_window_replay": replay.channel_count_window_replay,
+    "channel_window_corrections": replay.channel_window_corrections,
     "running_word_count_replay": replay.running_word_count_replay,
     "keyed_session_sum_live": replay.keyed_session_sum_live,
 }

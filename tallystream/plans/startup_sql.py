@@ -219,6 +219,30 @@ SELECT ch, window_start_ms, window_start_ms + 10000 AS window_end_ms,
 FROM judged GROUP BY ch, window_start_ms
 """
 
+CHANNEL_WINDOW_REVISIONS_SQL = STARTUP_CTES + """
+, clocked AS (
+    SELECT ch, ts - ((ts % 10000) + 10000) % 10000 AS window_start_ms, kafka_ts, kafka_partition, msg_offset,
+           max(least(ts, epoch_ms(kafka_ts))) OVER (ORDER BY kafka_ts, kafka_partition, msg_offset
+                                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+    FROM decoded
+),
+judged AS (SELECT *, CASE WHEN window_start_ms + 9999 <= clock THEN 1 ELSE 0 END AS late FROM clocked),
+ranked_late AS (
+    SELECT *, sum(1 - late) OVER (PARTITION BY ch, window_start_ms) AS on_time,
+           sum(late) OVER (PARTITION BY ch, window_start_ms ORDER BY kafka_ts, kafka_partition, msg_offset
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS nth
+    FROM judged
+),
+revisions AS (
+    SELECT DISTINCT ch, window_start_ms, 1 AS revision, on_time AS cnt FROM ranked_late WHERE on_time > 0
+    UNION ALL
+    SELECT ch, window_start_ms, nth + CASE WHEN on_time > 0 THEN 1 ELSE 0 END, on_time + nth FROM ranked_late WHERE late = 1
+)
+SELECT ch, window_start_ms, window_start_ms + 10000 AS window_end_ms, CAST(revision AS BIGINT) AS revision, true AS is_add, CAST(cnt AS BIGINT) AS cnt FROM revisions
+UNION ALL
+SELECT ch, window_start_ms, window_start_ms + 10000, CAST(revision AS BIGINT), false, CAST(cnt - 1 AS BIGINT) FROM revisions WHERE revision > 1
+"""
+
 CHANNEL_DAILY_DEVICES_SQL = STARTUP_CTES + """
 SELECT logDate, ch, count(*) AS startups, count(DISTINCT mid) AS devices
 FROM decoded GROUP BY logDate, ch

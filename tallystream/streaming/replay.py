@@ -25,6 +25,7 @@ from ..sinks.topic import land_once
 from ..sources.lines import KEYED_LINE_SCHEMA, TEXT_LINE_SCHEMA, stream_landed_rows
 from ..sources.tables import read_if_written
 from ..sources.topic import LANDED_SCHEMA
+from .corrections import REVISIONS_SCHEMA, open_windows, window_revisions
 from .jobs import decoded_keyed_stream, start
 from .running import channel_count_windows, word_counts
 
@@ -64,6 +65,18 @@ def channel_count_window_replay(spark: SparkSession, folder: str, size: int = 10
     return read_if_written(spark, f"{work}/windows", "ch string, ordinal long, total long").drop("batch_id")
 
 
+def channel_window_corrections(spark: SparkSession, folder: str, size_ms: int = 10_000, steps: int = 2,
+                               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Live counts per channel and 10-second event-time window over a replay of the topic: the first count of each window
+    once it closes, then a correction for every late record. The end of the input closes the windows left open."""
+    work = job_folder(spark, "window-corrections")
+    replay(stretches(startup_raw(spark, folder), "kafka_ts", steps),
+           lambda piece: land_once(spark, piece, f"{work}/landed"),
+           lambda: stream_landed_rows(spark, f"{work}/landed", LANDED_SCHEMA),
+           window_revisions(f"{work}/windows", size_ms, rows_per_bucket), f"{work}/checkpoint")
+    return read_if_written(spark, f"{work}/windows/revisions", REVISIONS_SCHEMA).drop("batch_id").union(open_windows(spark, f"{work}/windows"))
+
+
 def running_word_count_replay(spark: SparkSession, folder: str, steps: int = 2,
                               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """The live word count over a replay of the landed lines: at every token, its word's running total."""

@@ -52,6 +52,7 @@ JOBS = [
     (devices.device_latest_startup, devices_sql.LATEST_STARTUP_OF_DEVICE_SQL),
     (devices.channel_retention, devices_sql.CHANNEL_RETENTION_SQL),
     (replay.channel_count_window_replay, startup_sql.CHANNEL_COUNT_WINDOW_SQL),
+    (replay.channel_window_corrections, startup_sql.CHANNEL_WINDOW_REVISIONS_SQL),
     (replay.running_word_count_replay, words_sql.RUNNING_WORD_COUNTS_SQL),
 ]
 
@@ -63,6 +64,7 @@ BUCKETED = [
     (startup.channel_count_changelog, startup_sql.CHANNEL_COUNT_CHANGELOG_SQL),
     (words.running_word_count, words_sql.RUNNING_WORD_COUNTS_SQL),
     (replay.channel_count_window_replay, startup_sql.CHANNEL_COUNT_WINDOW_SQL),
+    (replay.channel_window_corrections, startup_sql.CHANNEL_WINDOW_REVISIONS_SQL),
     (replay.running_word_count_replay, words_sql.RUNNING_WORD_COUNTS_SQL),
     (keyed.keyed_session_sum, keyed_sql.KEYED_SESSION_COUNTS_SQL),
     (keyed.late_rows_dropped, keyed_sql.LATE_DROPPED_LINES_SQL),
@@ -90,6 +92,11 @@ def test_job_matches_reference_sql(spark, data_root, sample, job, sql):
     check(spark, os.path.join(data_root, sample), job, sql)
 
 
+def test_corrections_do_not_depend_on_where_batches_end(spark, data_root):
+    for steps in (1, 5):
+        check(spark, os.path.join(data_root, "odd"), functools.partial(replay.channel_window_corrections, steps=steps), startup_sql.CHANNEL_WINDOW_REVISIONS_SQL)
+
+
 @pytest.mark.parametrize("job,sql", BUCKETED, ids=[j.__name__ for j, _ in BUCKETED])
 def test_job_matches_reference_sql_with_small_buckets(spark, data_root, job, sql):
     check(spark, os.path.join(data_root, "sf0.001"), functools.partial(job, rows_per_bucket=5), sql)
