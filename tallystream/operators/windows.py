@@ -11,6 +11,8 @@ For streams, :mod:`tallystream.streaming.jobs` uses Spark's ``window`` and
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,16 +61,21 @@ def sliding(df: DataFrame, keys: list[str], ts: str, size_ms: int, slide_ms: int
             measures: list[Column], first_col: str | None = None,
             arrival: str | None = None) -> DataFrame:
     """Windows ``[s, s + size)`` for every multiple ``s`` of ``slide``; a row belongs to each
-    window that holds it (``ceil(size / slide)`` or one fewer). Same output as
-    :func:`tumbling`."""
-    copies = -(-size_ms // slide_ms)
-    last = window_start(F.col(ts), slide_ms)
-    expanded = (df.select("*", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("__i"))
+    window that holds it (``ceil(size / slide)`` or one fewer). Same output as :func:`tumbling`; the named ``measures``
+    must be sums or counts.
+
+    Rows are added up first in stretches that no window cuts, and only these sums are copied into the windows."""
+    stretch = math.gcd(size_ms, slide_ms)
+    kept = [] if arrival is None else [F.min(arrival).alias("__arrival")]
+    parts = df.groupBy(*keys, window_start(F.col(ts), stretch).alias("__t")).agg(*_first_by_arrival(first_col, arrival), *kept, *measures)
+    sums = [c for c in parts.columns if c not in (*keys, "__t", "__arrival", f"first_{first_col}")]
+    last = window_start(F.col("__t"), slide_ms)
+    expanded = (parts.select("*", F.explode(F.sequence(F.lit(0), F.lit(-(-size_ms // slide_ms) - 1))).alias("__i"))
                 .withColumn("__s", F.try_subtract(last, F.col("__i") * F.lit(slide_ms).cast("long")))
                 .where(F.col("__s").isNotNull()
-                       & (F.coalesce(window_end(F.col("__s"), size_ms) > F.col(ts), F.lit(True)))))
-    grouped = expanded.groupBy(*keys, F.col("__s").alias("window_start_ms"))
-    out = grouped.agg(*_first_by_arrival(first_col, arrival), *measures)
+                       & (F.coalesce(window_end(F.col("__s"), size_ms) > F.col("__t"), F.lit(True)))))
+    first = [] if first_col is None else [F.min_by(f"first_{first_col}", "__arrival").alias(f"first_{first_col}")]
+    out = expanded.groupBy(*keys, F.col("__s").alias("window_start_ms")).agg(*first, *[F.sum(c).alias(c) for c in sums])
     return out.select(*keys, "window_start_ms",
                       window_end(F.col("window_start_ms"), size_ms).alias("window_end_ms"),
                       *[c for c in out.columns if c not in (*keys, "window_start_ms")])
