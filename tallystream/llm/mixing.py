@@ -138,9 +138,12 @@ def mixed_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How much a mix of the whole ``documents`` table takes of each document."""
+    """How much a mix of the whole ``documents`` table takes of each document, in how many ``pieces``, and the
+    ``first_slot`` that holds one; null where nothing is taken."""
     lined, mixed = mix_sources(read_table(spark, folder, "documents"))
-    taken = mixed.groupBy("place", "start").agg(F.sum("words").alias("taken"))
+    taken = mixed.groupBy("place", "start").agg(F.sum("words").alias("taken"), F.count("*").alias("pieces"), F.min("slot").alias("first_slot"))
     some = lined.where("size > 0").join(taken, ["place", "start"], "left")
-    every = some.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
-    return every.union(lined.where("size = 0").select("doc_id", "size", "source_size", "target", F.lit(0).cast("long")))
+    counts = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("taken", "pieces")]
+    every = some.select("doc_id", "size", "source_size", "target", *counts, "first_slot")
+    none = [F.lit(0).cast("long"), F.lit(0).cast("long"), F.lit(None).cast("long")]
+    return every.union(lined.where("size = 0").select("doc_id", "size", "source_size", "target", *none))
