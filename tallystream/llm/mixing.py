@@ -87,7 +87,7 @@ def sized_documents(documents: DataFrame, id_col: str, text_col: str, source_col
     return documents.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(text_col, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), id_col, text_col).alias("turn"))
+        F.xxhash64(F.lit(seed), id_col, text_col, source_col).alias("turn"))
 
 
 def mix_sources(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -130,7 +130,7 @@ def mixed_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
     target ends inside a document, the text ends there too, with its words joined by spaces."""
     _, mixed = mix_sources(documents, id_col, text_col, source_col, seed=seed, **options)
     taken = mixed.groupBy("turn", "place", "start", "pass").agg(F.sum("words").alias("__words")).select(F.col("turn").alias("__turn"), "__words")
-    texts = documents.withColumn("__turn", F.xxhash64(F.lit(seed), id_col, text_col)).dropDuplicates(["__turn"])
+    texts = documents.withColumn("__turn", F.xxhash64(F.lit(seed), id_col, text_col, source_col)).dropDuplicates(["__turn"])
     words = F.regexp_extract_all(text_col, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
     cut = F.when(F.regexp_count(text_col, F.lit(r"[^\x20\x09-\x0D]+")) > F.col("__words"),
                  F.array_join(F.slice(words, 1, F.col("__words").cast("int")), " ")).otherwise(F.col(text_col))

@@ -180,9 +180,11 @@ def keep_one_of_each(documents: DataFrame, id_col: str = "doc_id", text_col: str
     smallest id stays. Rows that share id and text count as one. Where a whole component lacks ids, so that none can be
     chosen, the documents without an id stay."""
     groups = near_duplicates(documents, id_col, text_col, words, radius)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__kept")).distinct()
-    return (documents.join(kept, F.col(id_col).eqNullSafe(F.col("__kept")), "left_semi")
-            .withColumn("__digest", F.xxhash64(text_col)).dropDuplicates([id_col, "__digest"]).drop("__digest"))
+    # The same plain keys for the join and for dropping repeats, so that texts are shuffled once.
+    keys = lambda column: [F.coalesce(F.col(column).cast("string"), F.lit("")).alias("__id"), F.col(column).isNull().alias("__none")]
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(*keys("doc_id")).distinct()
+    return (documents.select("*", *keys(id_col), F.xxhash64(text_col).alias("__digest")).join(kept, ["__id", "__none"], "left_semi")
+            .dropDuplicates(["__id", "__none", "__digest"]).select(*documents.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
