@@ -19,6 +19,7 @@ from ..plans.startup import ARRIVAL_ORDER
 from ..plans.words import TOKEN_ARRIVAL_ORDER, token_bucket
 from ..sinks.files import write_batch_partition
 from .jobs import decoded_stream
+from .latest_rows import LatestRows
 
 Writer = Callable[[DataFrame, int], None]
 
@@ -31,28 +32,23 @@ def running_counts(results_path: str, totals_path: str, key: str, order: list[st
     stream, in ``order`` within a batch. ``rows_of`` may make the rows to count from a batch, which happens
     once, and ``shape`` may filter and rename the counted rows.
 
-    ``bucket_of`` gives a batch's bucket column, non-decreasing along ``order``. Batch N reads the totals
-    that batch N-1 left and writes its own beside them, so a batch repeated after a failure gives
-    the same rows and replaces its own output only. Totals take one row per key and batch; those of
-    batches before the last one may be deleted at any time.
+    ``bucket_of`` gives a batch's bucket column, non-decreasing along ``order``. Totals carry over in
+    :class:`LatestRows`: a batch reads and rewrites those near its own keys only, and a batch repeated after
+    a failure gives the same rows and replaces its own output.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = (rows_of(batch) if rows_of else batch).persist()
         try:
             counted = running_count(rows, [key], order, bucket_of(rows), out="__in_batch")
             totals = rows.groupBy(key).agg(F.count(F.lit(1)).alias("total"))
-            if batch_id > 0:
-                before = (batch.sparkSession.read.schema(totals.schema.add("batch_id", "long")).parquet(totals_path)
-                          .where(F.col("batch_id") == batch_id - 1).select(F.col(key).alias("__key"), "total"))
-                counted = counted.join(before, F.col(key).eqNullSafe(F.col("__key")), "left").drop("__key")
-                totals = (totals.unionByName(before.withColumnRenamed("__key", key))
-                          .groupBy(key).agg(F.sum("total").alias("total")))
-            else:
-                counted = counted.withColumn("total", F.lit(0))
+            latest = LatestRows(batch, totals_path, batch_id, [key])
+            touched = latest.shards_of(totals)
+            before = latest.read(touched, totals.schema)
+            counted = counted.join(before.withColumnRenamed(key, "__key"), F.col(key).eqNullSafe(F.col("__key")), "left").drop("__key")
             running = (F.coalesce("total", F.lit(0)) + F.col("__in_batch")).cast("long")
             result = counted.withColumn(out, running).drop("total", "__in_batch")
             write_batch_partition(shape(result) if shape else result, results_path, batch_id)
-            write_batch_partition(totals, totals_path, batch_id)
+            latest.write(totals.union(before).groupBy(key).agg(F.sum("total").alias("total")), touched)
         finally:
             rows.unpersist()
     return write
