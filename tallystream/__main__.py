@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import devices, keyed, startup, words
+from .plans import device_history, devices, keyed, startup, topic_care, words
 from .streaming import replay
 
 JOBS = {
@@ -56,6 +56,11 @@ JOBS = {
     "daily_first_startups": devices.daily_first_startups,
     "device_latest_startup": devices.device_latest_startup,
     "channel_retention": devices.channel_retention,
+    "device_history": device_history.device_history,
+    "linked_devices": device_history.linked_devices,
+    "landed_topic_audit": topic_care.landed_topic_audit,
+    "startup_daily_archive": topic_care.startup_daily_archive,
+    "landed_file_copies": words.landed_file_copies,
     "channel_count_window_replay": replay.channel_count_window_replay,
     "channel_window_corrections": replay.channel_window_corrections,
     "running_word_count_replay": replay.running_word_count_replay,

@@ -186,6 +186,23 @@ def running_sum(df: DataFrame, keys: list[str], order: list[Column | str], bucke
     return joined.select(*cols)
 
 
+def with_neighbours(df: DataFrame, keys: list[str], order: list[str], bucket: Column, columns: list[str]) -> DataFrame:
+    """Adds ``before`` and ``after``: ``columns`` of the key's previous and next row in ``order`` as structs, null at its ends,
+    and ``position``, counted from 1. ``bucket`` is as in :func:`running_count`; neighbours are also found across buckets,
+    from a small table of each bucket's first and last row. ``order`` must tell a key's rows apart."""
+    staged, slots, part, types = _stage(df, keys, bucket)
+    row, place = F.struct(*columns), F.struct(*order)
+    inside, across = Window.partitionBy(*part).orderBy(*order), Window.partitionBy(*slots).orderBy("__b")
+    edges = staged.groupBy(*part).agg(F.min_by(row, place).alias("__first"), F.max_by(row, place).alias("__last"), F.count(F.lit(1)).alias("__n"))
+    edges = edges.select(*part, F.lag("__last").over(across).alias("__in"), F.lead("__first").over(across).alias("__out"),
+                         (F.sum("__n").over(across.rowsBetween(Window.unboundedPreceding, 0)) - F.col("__n")).alias("__base"))
+    local = staged.select("*", F.lag(row).over(inside).alias("__lag"), F.lead(row).over(inside).alias("__lead"), F.row_number().over(inside).alias("__pos"))
+    joined = local.join(edges, on=part, how="left")
+    return joined.select(*_restore_keys(joined, keys, types), *[c for c in staged.columns if c not in part],
+                         F.coalesce("__lag", "__in").alias("before"), F.coalesce("__lead", "__out").alias("after"),
+                         (F.col("__base") + F.col("__pos")).alias("position"))
+
+
 def running_reduce(df: DataFrame, keys: list[str], order: list[str], bucket: Column, value: str,
                    combine, out: str) -> DataFrame:
     """Adds ``out``: per key, ``value`` folded with ``combine`` over rows at or before this one

@@ -28,3 +28,18 @@ FROM known k JOIN gained g USING (mid)
 JOIN cohorts c ON c.first_day = g.first_day AND c.ch IS NOT DISTINCT FROM g.ch
 GROUP BY g.first_day, g.ch, k.logDate
 """
+
+DEVICE_HISTORY_SQL = STARTUP_CTES + """
+, moments AS (
+    SELECT mid, ts, {'uid': uid, 'area': area, 'os': os, 'ch': ch, 'vs': vs} AS traits FROM decoded WHERE mid IS NOT NULL AND ts > 0
+    QUALIFY row_number() OVER (PARTITION BY mid, ts ORDER BY kafka_ts DESC, kafka_partition DESC, msg_offset DESC) = 1
+),
+changes AS (
+    SELECT * FROM moments
+    QUALIFY row_number() OVER (PARTITION BY mid ORDER BY ts) = 1
+         OR lag(traits) OVER (PARTITION BY mid ORDER BY ts) IS DISTINCT FROM traits
+)
+SELECT mid, ts AS valid_from, lead(ts) OVER (PARTITION BY mid ORDER BY ts) AS valid_to,
+       traits.uid AS uid, traits.area AS area, traits.os AS os, traits.ch AS ch, traits.vs AS vs
+FROM changes
+"""

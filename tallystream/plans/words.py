@@ -93,3 +93,18 @@ def running_word_count(spark: SparkSession, folder: str,
     # from a second, partially aggregated pass instead of re-sorting the shuffled tokens.
     ranked = running_count(tokens, ["word"], TOKEN_ARRIVAL_ORDER, bucket, out="running_cnt", recount_input=True)
     return ranked.select("file_path", "line_no", "token_pos", "word", "running_cnt")
+
+
+def landed_file_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed file with the first file of exactly the same content, so that counts can leave out files that
+    landed again under another path. A file without copies is its own original.
+
+    A file's content is told by 240 bits that add up over its lines, in any order: no task sees a whole file.
+    """
+    digest = F.sha2(F.concat(F.col("line_no").cast("string"), F.lit(":"), F.col("value")), 256)
+    lines = text_lines(spark, folder).select("file_path", "landed_at", digest.alias("digest"))
+    parts = [F.bit_xor(F.conv(F.substring("digest", at, 15), 16, 10).cast("long")).alias(f"part_{at}") for at in (1, 16, 31, 46)]
+    files = lines.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("lines"), *parts)
+    content = ["lines", "part_1", "part_16", "part_31", "part_46"]
+    originals = files.groupBy(*content).agg(F.min_by("file_path", F.struct("landed_at", "file_path")).alias("original_path"))
+    return files.join(originals, content).select("file_path", "original_path", "lines")

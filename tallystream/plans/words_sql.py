@@ -29,3 +29,11 @@ SELECT file_path, line_no, CAST(token_pos AS INTEGER) AS token_pos, word,
                           ORDER BY landed_at, file_path, line_no, token_pos) AS running_cnt
 FROM occurrences
 """
+
+FIRST_FILE_OF_SAME_CONTENT_SQL = """
+WITH files AS (
+    SELECT file_path, min(landed_at) AS landed_at, count(*) AS lines, list({'n': line_no, 'v': value} ORDER BY line_no) AS content
+    FROM text_lines GROUP BY file_path
+)
+SELECT file_path, first_value(file_path) OVER (PARTITION BY content ORDER BY landed_at, file_path) AS original_path, lines FROM files
+"""

@@ -1,4 +1,4 @@
-"""A table of one row per key that micro-batches keep current, in files by hash of the key.
+"""A table of rows per key that micro-batches keep current, in files by hash of the key.
 
 A batch reads and rewrites only the shards that its own keys fall into, so its cost follows what it brings,
 not what the stream has ever seen. A small index names the batch that last wrote each shard.
@@ -47,7 +47,8 @@ class LatestRows:
     def write(self, rows: DataFrame, touched: set[int]) -> None:
         """Makes ``rows`` the whole content of the shards ``touched``. Other shards stay as they are."""
         folder = f"{self.path}/rows/{self.batch_id}"
-        (rows.withColumn("shard", self._shard()).repartition(max(1, len(touched)), "shard")
+        # Rebalancing gives a shard with very many rows to several tasks.
+        (rows.withColumn("shard", self._shard()).hint("rebalance", "shard")
          .write.mode("overwrite").partitionBy("shard").parquet(folder))
         written = self.spark.read.schema("shard int").parquet(folder)
         filled = {row.shard for row in written.distinct().collect()}

@@ -7,7 +7,8 @@ import os
 import pytest
 
 from frames import column_names, diff_rows, duck_connection, duck_rows, spark_rows
-from tallystream.plans import devices, devices_sql, keyed, keyed_sql, startup, startup_sql, words, words_sql
+from tallystream.plans import (device_history, devices, devices_sql, keyed, keyed_sql, startup, startup_sql, topic_care, topic_care_sql,
+                               words, words_sql)
 from tallystream.streaming import replay
 
 JOBS = [
@@ -51,6 +52,10 @@ JOBS = [
     (devices.daily_first_startups, devices_sql.FIRST_STARTUP_OF_DEVICE_AND_DAY_SQL),
     (devices.device_latest_startup, devices_sql.LATEST_STARTUP_OF_DEVICE_SQL),
     (devices.channel_retention, devices_sql.CHANNEL_RETENTION_SQL),
+    (device_history.device_history, devices_sql.DEVICE_HISTORY_SQL),
+    (topic_care.landed_topic_audit, topic_care_sql.TOPIC_FINDINGS_SQL),
+    (topic_care.startup_daily_archive, topic_care_sql.STARTUP_RECORDS_BY_DAY_SQL),
+    (words.landed_file_copies, words_sql.FIRST_FILE_OF_SAME_CONTENT_SQL),
     (replay.channel_count_window_replay, startup_sql.CHANNEL_COUNT_WINDOW_SQL),
     (replay.channel_window_corrections, startup_sql.CHANNEL_WINDOW_REVISIONS_SQL),
     (replay.running_word_count_replay, words_sql.RUNNING_WORD_COUNTS_SQL),
@@ -63,6 +68,8 @@ BUCKETED = [
     (startup.channel_running_reduce, startup_sql.CHANNEL_RUNNING_COUNT_SQL),
     (startup.channel_count_changelog, startup_sql.CHANNEL_COUNT_CHANGELOG_SQL),
     (words.running_word_count, words_sql.RUNNING_WORD_COUNTS_SQL),
+    (device_history.device_history, devices_sql.DEVICE_HISTORY_SQL),
+    (topic_care.landed_topic_audit, topic_care_sql.TOPIC_FINDINGS_SQL),
     (replay.channel_count_window_replay, startup_sql.CHANNEL_COUNT_WINDOW_SQL),
     (replay.channel_window_corrections, startup_sql.CHANNEL_WINDOW_REVISIONS_SQL),
     (replay.running_word_count_replay, words_sql.RUNNING_WORD_COUNTS_SQL),
