@@ -24,8 +24,9 @@ def audit(raw: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Dat
     offset = F.col("msg_offset")
     key = F.concat(F.coalesce(F.octet_length("msg_key").cast("string"), F.lit("none")), F.lit(":"), F.coalesce("msg_key", F.lit("")))
     bucket = floor_bucket(offset, bucket_width(raw, offset, rows_per_bucket))
+    # Copies of a record have its content too, so they are counted by hash aggregation on all of it.
     records = (raw.select(*PARTITION, "msg_offset", F.sha2(F.concat(key, F.col("value")), 256).alias("content"))
-               .groupBy(*PARTITION, "msg_offset").agg(F.count(F.lit(1)).alias("copies"), F.min("content").alias("content")))
+               .groupBy(*PARTITION, "msg_offset", "content").agg(F.count(F.lit(1)).alias("copies")))
     placed = with_neighbours(records, PARTITION, ["msg_offset"], bucket, ["msg_offset", "content"])
 
     def finding(kind: str, first: Column, last: Column, cnt: Column) -> Column:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_SHARDS = 256
+#: Spark lists up to this many folders without a job of its own. Take more for tables of many GB, so that a batch of few keys rewrites less.
+DEFAULT_SHARDS = 32
 INDEX_SCHEMA = "shard int, version long, shards int"
 
 

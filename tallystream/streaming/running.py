@@ -19,7 +19,7 @@ from ..plans.startup import ARRIVAL_ORDER
 from ..plans.words import TOKEN_ARRIVAL_ORDER, token_bucket
 from ..sinks.files import write_batch_partition
 from .jobs import decoded_stream
-from .latest_rows import LatestRows
+from .latest_rows import DEFAULT_SHARDS, LatestRows
 
 Writer = Callable[[DataFrame, int], None]
 
@@ -27,7 +27,7 @@ Writer = Callable[[DataFrame, int], None]
 def running_counts(results_path: str, totals_path: str, key: str, order: list[str],
                    bucket_of: Callable[[DataFrame], Column], out: str = "cnt",
                    shape: Callable[[DataFrame], DataFrame] | None = None,
-                   rows_of: Callable[[DataFrame], DataFrame] | None = None) -> Writer:
+                   rows_of: Callable[[DataFrame], DataFrame] | None = None, shards: int = DEFAULT_SHARDS) -> Writer:
     """A ``foreachBatch`` writer: each row with its key's running count ``out`` over the whole
     stream, in ``order`` within a batch. ``rows_of`` may make the rows to count from a batch, which happens
     once, and ``shape`` may filter and rename the counted rows.
@@ -41,8 +41,8 @@ def running_counts(results_path: str, totals_path: str, key: str, order: list[st
         try:
             counted = running_count(rows, [key], order, bucket_of(rows), out="__in_batch")
             totals = rows.groupBy(key).agg(F.count(F.lit(1)).alias("total"))
-            latest = LatestRows(batch, totals_path, batch_id, [key])
-            touched = latest.shards_of(totals)
+            latest = LatestRows(batch, totals_path, batch_id, [key], shards)
+            touched = latest.shards_of(rows)
             before = latest.read(touched, totals.schema)
             counted = counted.join(before.withColumnRenamed(key, "__key"), F.col(key).eqNullSafe(F.col("__key")), "left").drop("__key")
             running = (F.coalesce("total", F.lit(0)) + F.col("__in_batch")).cast("long")
@@ -55,7 +55,7 @@ def running_counts(results_path: str, totals_path: str, key: str, order: list[st
 
 
 def channel_counts(results_path: str, totals_path: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                   shape: Callable[[DataFrame], DataFrame] | None = None) -> Writer:
+                   shape: Callable[[DataFrame], DataFrame] | None = None, shards: int = DEFAULT_SHARDS) -> Writer:
     """Writes each start-up record of a topic stream with its channel's running count ``cnt``. A channel that sends a large
     share of a batch is split over tasks."""
     def bucket_of(rows: DataFrame) -> Column:
@@ -64,7 +64,7 @@ def channel_counts(results_path: str, totals_path: str, rows_per_bucket: int = D
 
     plain = lambda counted: counted.select("kafka_partition", "msg_offset", "ch", "cnt")
     return running_counts(results_path, totals_path, "ch", ARRIVAL_ORDER, bucket_of, "cnt", shape or plain,
-                          lambda batch: decoded_stream(batch, fields=["ch"]))
+                          lambda batch: decoded_stream(batch, fields=["ch"]), shards)
 
 
 def channel_count_windows(results_path: str, totals_path: str, size: int = 10, slide: int = 2,
@@ -87,7 +87,7 @@ def channel_changes(results_path: str, totals_path: str, rows_per_bucket: int =
     return channel_counts(results_path, totals_path, rows_per_bucket, changes)
 
 
-def word_counts(results_path: str, totals_path: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Writer:
+def word_counts(results_path: str, totals_path: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, shards: int = DEFAULT_SHARDS) -> Writer:
     """Writes every token of a stream of text lines with its word's running count, however frequent the word."""
     def tokens(lines: DataFrame) -> DataFrame:
         split = lines.select("file_path", "line_no", "landed_at", explode_tokens(F.col("value")))
@@ -96,4 +96,4 @@ def word_counts(results_path: str, totals_path: str, rows_per_bucket: int = DEFA
     line_size = 2 * F.col("token_pos") - 1  # adds up to n * n over the n tokens of a line
     return running_counts(results_path, totals_path, "word", TOKEN_ARRIVAL_ORDER,
                           lambda rows: token_bucket(rows, F.lit(1), line_size, rows_per_bucket), "running_cnt",
-                          lambda counted: counted.drop("landed_at"), tokens)
+                          lambda counted: counted.drop("landed_at"), tokens, shards)
