@@ -49,8 +49,8 @@ def history_writer(path: str, shards: int = DEFAULT_SHARDS, rows_per_bucket: int
         touched = moments.shards_of(new)
         known = _newest_of_each_moment(new.union(moments.read(touched, MOMENTS_SCHEMA))).persist()
         try:
-            moments.write(known, touched)
-            history.write(periods(known, rows_per_bucket), touched)
+            moments.write(known, touched, all_filled=True)
+            history.write(periods(known, rows_per_bucket), touched, all_filled=True)
         finally:
             known.unpersist()
     return write

@@ -45,14 +45,16 @@ class LatestRows:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/rows/{self.versions[s]}/shard={s}" for s in written])
 
-    def write(self, rows: DataFrame, touched: set[int]) -> None:
-        """Makes ``rows`` the whole content of the shards ``touched``. Other shards stay as they are."""
+    def write(self, rows: DataFrame, touched: set[int], all_filled: bool = False) -> None:
+        """Makes ``rows`` the whole content of the shards ``touched``. Other shards stay as they are. ``all_filled`` says that every
+        touched shard has rows, which saves looking for empty ones."""
         folder = f"{self.path}/rows/{self.batch_id}"
         # Rebalancing gives a shard with very many rows to several tasks.
         (rows.withColumn("shard", self._shard()).hint("rebalance", "shard")
          .write.mode("overwrite").partitionBy("shard").parquet(folder))
-        written = self.spark.read.schema("shard int").parquet(folder)
-        filled = {row.shard for row in written.distinct().collect()}
+        filled = touched
+        if not all_filled:
+            filled = {row.shard for row in self.spark.read.schema("shard int").parquet(folder).distinct().collect()}
         versions = {s: v for s, v in self.versions.items() if s not in touched} | {s: self.batch_id for s in filled}
         index = [(s, v, self.shards) for s, v in sorted(versions.items())] or [(None, None, self.shards)]
         self.spark.createDataFrame(index, INDEX_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/index/{self.batch_id}")

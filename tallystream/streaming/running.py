@@ -48,7 +48,7 @@ def running_counts(results_path: str, totals_path: str, key: str, order: list[st
             running = (F.coalesce("total", F.lit(0)) + F.col("__in_batch")).cast("long")
             result = counted.withColumn(out, running).drop("total", "__in_batch")
             write_batch_partition(shape(result) if shape else result, results_path, batch_id)
-            latest.write(totals.union(before).groupBy(key).agg(F.sum("total").alias("total")), touched)
+            latest.write(totals.union(before).groupBy(key).agg(F.sum("total").alias("total")), touched, all_filled=True)
         finally:
             rows.unpersist()
     return write
