@@ -43,8 +43,8 @@ def test_every_link_is_found(spark):
     rows += [(2000 + i, v, 1, 0, "") for i, v in enumerate(odd * 2)] + [(3000, rows[3][1], None, 0, "")]
     want = all_pairs(rows)
     df = spark.createDataFrame(rows, SCHEMA)
-    for block in (1024, 16):
-        got = sorted(map(tuple, vectors.near_vectors(df, block_rows=block).collect()))
+    for block, length in ((1024, 256), (16, 256), (1024, 5), (16, 5)):
+        got = sorted(map(tuple, vectors.near_vectors(df, block_rows=block, list_rows=length).collect()))
         assert got == want
     assert sum(r[1] > 0 for r in want) > 100
 
