@@ -9,6 +9,8 @@ Only suffixes that can matter are refined. Each 200-byte string is represented b
 inside it, its anchor, so equal strings have equal anchors. Anchors in a bucket of one are done. If the
 stretch of text that an anchor stands for recurs as a whole, so does every string in it. Only the rest, at
 the edges of repeats, is refined to single 200-byte strings.
+
+Buckets take many times the memory of their text, so long texts are worked through in overlapping pieces.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from tallystream.sources.tables import read_table
 
 REPEAT_BYTES = 200
 ANCHOR_BYTES = 64
+#: Strings of a text whose buckets are held at once.
+PIECE_STRINGS = 1 << 22
 
 _ODD, _MORE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -106,7 +110,7 @@ def neighbours(rows: DataFrame) -> DataFrame:
         _with_neighbours, "bucket long, doc long, place long, same boolean, other boolean")
 
 
-def repeated_strings(texts: DataFrame) -> DataFrame:
+def repeated_strings(texts: DataFrame, piece_strings: int = PIECE_STRINGS) -> DataFrame:
     """From ``doc`` and ``body``: rows with ``doc`` and ``places``, the 200-byte strings in it that also start elsewhere. A
     place is the first string's start times 512 plus the number of consecutive ones."""
 
@@ -114,23 +118,26 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for doc, text in zip(batch.column(0), batch.column(1)):
                 body = _bytes(text.as_py())
-                if len(body) >= REPEAT_BYTES:
-                    kept = _buckets(body)
-                    anchor, first, end = _stretches(kept, len(body) - REPEAT_BYTES + 1, REPEAT_BYTES)
+                for start in range(0, len(body) - REPEAT_BYTES + 1, piece_strings):
+                    piece = body[start:start + piece_strings + REPEAT_BYTES - 1]
+                    kept = _buckets(piece)
+                    anchor, first, end = _stretches(kept, len(piece) - REPEAT_BYTES + 1, REPEAT_BYTES)
                     whole = _string_buckets(kept[128], first, end + REPEAT_BYTES - 1)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(kept[ANCHOR_BYTES][anchor].view(np.int64)), pa.array(whole.view(np.int64)),
-                         pa.array(np.full(len(first), doc.as_py())), pa.array(first * 512 + end - first)], ["bucket", "inner", "doc", "place"])
+                         pa.array(np.full(len(first), doc.as_py())), pa.array((start + first) * 512 + end - first)], ["bucket", "inner", "doc", "place"])
 
     def singles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text, open_places in zip(*batch.columns):
-                level = _buckets(_bytes(text.as_py()))[128]
-                places = np.asarray(open_places.values)
-                count = places % 512
-                start = np.repeat(places // 512 - np.cumsum(count) + count, count) + np.arange(count.sum())
-                bucket = pa.array(_string_buckets(level, start, start + REPEAT_BYTES).view(np.int64))
-                yield pa.RecordBatch.from_arrays([bucket, pa.array(np.full(len(start), doc.as_py())), pa.array(start * 512 + 1)], ["bucket", "doc", "place"])
+                body, ordered = _bytes(text.as_py()), np.sort(np.asarray(open_places.values))
+                for places in np.split(ordered, np.nonzero(np.diff(ordered // 512 // piece_strings))[0] + 1):
+                    base = int(places[0]) // 512 // piece_strings * piece_strings
+                    level = _buckets(body[base:base + piece_strings + 2 * REPEAT_BYTES])[128]
+                    count = places % 512
+                    start = np.repeat(places // 512 - base - np.cumsum(count) + count, count) + np.arange(count.sum())
+                    bucket = pa.array(_string_buckets(level, start, start + REPEAT_BYTES).view(np.int64))
+                    yield pa.RecordBatch.from_arrays([bucket, pa.array(np.full(len(start), doc.as_py())), pa.array((base + start) * 512 + 1)], ["bucket", "doc", "place"])
 
     rows = "bucket long, inner long, doc long, place long"
     found = settle(neighbours(texts.mapInArrow(anchors, rows)).groupBy("doc").agg(
@@ -147,7 +154,7 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     return found.select("doc", "places").union(single.select("doc", "places")).union(met).groupBy("doc").agg(F.flatten(F.collect_list("places")).alias("places"))
 
 
-def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", piece_strings: int = PIECE_STRINGS) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the bytes left over.
 
     A byte is removed if a 200-byte string that covers it also starts anywhere else, in the same document or
@@ -157,23 +164,20 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     body = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     keyed = documents.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("doc"), body.alias("body"))
-    places = repeated_strings(keyed.select("doc", "body"))
+    places = repeated_strings(keyed.select("doc", "body"), piece_strings)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, spans, kept = [], [], [], []
             for text, found in zip(batch.column("body"), batch.column("places")):
-                text = _bytes(text.as_py())
-                edge = np.zeros(len(text) + 1, np.int64)
-                if found.is_valid:
-                    at = np.asarray(found.values)
-                    np.add.at(edge, at // 512, 1)
-                    np.add.at(edge, at // 512 + at % 512 + REPEAT_BYTES - 1, -1)
-                gone = np.cumsum(edge)[:-1] > 0
+                text, at = text.as_py(), np.sort(np.asarray(found.values)) if found.is_valid else np.zeros(0, np.int64)
+                first, end = at // 512, np.maximum.accumulate(at // 512 + at % 512 + REPEAT_BYTES - 1)
+                apart = first[1:] > end[:-1]
+                first, end = first[np.append(True, apart)[:len(at)]], end[np.append(apart, True)[:len(at)]]
                 sizes.append(len(text))
-                removed.append(int(gone.sum()))
-                spans.append(int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)))
-                kept.append(text[~gone].tobytes())
+                removed.append(int((end - first).sum()))
+                spans.append(len(first))
+                kept.append(b"".join(text[a:b] for a, b in zip([0, *end.tolist()], [*first.tolist(), len(text)])))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans)), pa.array(kept, pa.binary())],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
