@@ -8,7 +8,8 @@ string, which makes it the same in every task without a common sort.
 Only suffixes that can matter are refined. Each 200-byte string is represented by the smallest short string
 inside it, its anchor, so equal strings have equal anchors. Anchors in a bucket of one are done. If the
 stretch of text that an anchor stands for recurs as a whole, so does every string in it. Only the rest, at
-the edges of repeats, is refined to single 200-byte strings.
+the edges of repeats, is refined: first to slots of four neighbouring strings, told apart by the 197 bytes
+that all four share, and where these recur with other bytes around them, to single 200-byte strings.
 
 Buckets take many times the memory of their text, so long texts are worked through in overlapping pieces.
 """
@@ -27,6 +28,7 @@ from tallystream.sources.tables import read_table
 
 REPEAT_BYTES = 200
 ANCHOR_BYTES = 64
+SLOT_STRINGS = 4
 #: Strings of a text whose buckets are held at once.
 PIECE_STRINGS = 1 << 22
 
@@ -76,6 +78,36 @@ def _bytes(body: bytes | None) -> np.ndarray:
     return np.frombuffer(body or b"", np.uint8)
 
 
+def _slots(body: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``bucket``, ``inner`` and ``place`` of the slots in the given places of a text. Slots are counted from the anchor, so equal
+    strings have the same turn in equal slots. ``bucket`` tells apart what a slot's strings share. ``inner`` holds the first and
+    last turn in use (2 bits each) and, from the inside out, the bytes before (from bit 8) and after (from bit 32)
+    that the strings of these turns cover."""
+    offset, last = places & 255, SLOT_STRINGS - 1
+    low = offset - (places >> 8 & 255) + 1
+    many = offset // SLOT_STRINGS - low // SLOT_STRINGS + 1
+    slot = (np.arange(many.sum()) - np.repeat(np.cumsum(many) - many - low // SLOT_STRINGS, many)) * SLOT_STRINGS
+    first, end = np.maximum(np.repeat(low, many) - slot, 0), np.minimum(np.repeat(offset, many) - slot, last)
+    start = np.repeat((places >> 16) + offset, many) - slot
+    bucket = _string_buckets(_buckets(body)[128], start, start + REPEAT_BYTES - last)
+    inner, padded = first | end << 2, np.pad(body, last).astype(np.int64)
+    for i in range(1, SLOT_STRINGS):
+        inner |= np.where(i <= end, padded[last + start - i], 0) << 8 * i
+        inner |= np.where(i <= last - first, padded[start + REPEAT_BYTES - 1 + i], 0) << 24 + 8 * i
+    return bucket.view(np.int64), inner, start - end << 16 | end - first + 1 << 8
+
+
+def _slot_strings(slots: DataFrame) -> DataFrame:
+    """The single strings of slots, each with a bucket for its own bytes."""
+    covered = [sum(255 << 8 * i for i in range(1, turn + 1)) + sum(255 << 24 + 8 * i for i in range(1, SLOT_STRINGS - turn)) for turn in range(SLOT_STRINGS)]
+    end = F.shiftright("inner", 2).bitwiseAND(3)
+    turns = slots.select("*", end.alias("end"), F.explode(F.sequence(F.col("inner").bitwiseAND(3), end)).alias("turn"))
+    mask = F.element_at(F.array(*[F.lit(c).cast("long") for c in covered]), (F.col("turn") + 1).cast("int"))
+    start = F.shiftright("place", 16) + F.col("end") - F.col("turn")
+    return turns.select(F.xxhash64("bucket", "turn", F.col("inner").bitwiseAND(mask)).alias("bucket"), F.lit(0).cast("long").alias("inner"), "doc",
+                        (start * 65536 + 256).alias("place"))
+
+
 def _with_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Passes on sorted rows (``bucket``, ``inner``, ``doc``, ``place``) that share buckets with a neighbour. ``same`` says that a
     neighbour has the same inner bucket. ``other`` says that one has the same bucket but another inner one; at a
@@ -86,8 +118,7 @@ def _with_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     def flagged(rows, near, equal):
         same, other = equal[:-1] | equal[1:], (near & ~equal)[:-1] | (near & ~equal)[1:]
         some = same | other
-        return pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (rows[0], rows[2], rows[3], same, other)],
-                                          ["bucket", "doc", "place", "same", "other"])
+        return pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (*rows, same, other)], [*names, "same", "other"])
 
     for batch in batches:
         if not batch.num_rows:
@@ -107,12 +138,13 @@ def neighbours(rows: DataFrame) -> DataFrame:
     """See above. Ranges of the sorted rows are dealt out evenly, also where a bucket holds many of them."""
     order = ["bucket", "inner", "doc", "place"]
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _with_neighbours, "bucket long, doc long, place long, same boolean, other boolean")
+        _with_neighbours, "bucket long, inner long, doc long, place long, same boolean, other boolean")
 
 
 def repeated_strings(texts: DataFrame, piece_strings: int = PIECE_STRINGS) -> DataFrame:
     """From ``doc`` and ``body``: rows with ``doc`` and ``places``, the 200-byte strings in it that also start elsewhere. A
-    place is the first string's start times 512 plus the number of consecutive ones."""
+    place holds the first string's start (from bit 16), the number of consecutive ones (8 bits) and the way from the
+    start to their anchor (8 bits)."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,33 +157,31 @@ def repeated_strings(texts: DataFrame, piece_strings: int = PIECE_STRINGS) -> Da
                     whole = _string_buckets(kept[128], first, end + REPEAT_BYTES - 1)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(kept[ANCHOR_BYTES][anchor].view(np.int64)), pa.array(whole.view(np.int64)),
-                         pa.array(np.full(len(first), doc.as_py())), pa.array((start + first) * 512 + end - first)], ["bucket", "inner", "doc", "place"])
+                         pa.array(np.full(len(first), doc.as_py())), pa.array(start + first << 16 | end - first << 8 | anchor - first)], ["bucket", "inner", "doc", "place"])
 
-    def singles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text, open_places in zip(*batch.columns):
                 body, ordered = _bytes(text.as_py()), np.sort(np.asarray(open_places.values))
-                for places in np.split(ordered, np.nonzero(np.diff(ordered // 512 // piece_strings))[0] + 1):
-                    base = int(places[0]) // 512 // piece_strings * piece_strings
-                    level = _buckets(body[base:base + piece_strings + 2 * REPEAT_BYTES])[128]
-                    count = places % 512
-                    start = np.repeat(places // 512 - base - np.cumsum(count) + count, count) + np.arange(count.sum())
-                    bucket = pa.array(_string_buckets(level, start, start + REPEAT_BYTES).view(np.int64))
-                    yield pa.RecordBatch.from_arrays([bucket, pa.array(np.full(len(start), doc.as_py())), pa.array((base + start) * 512 + 1)], ["bucket", "doc", "place"])
+                for places in np.split(ordered, np.nonzero(np.diff((ordered >> 16) // piece_strings))[0] + 1):
+                    base = (int(places[0]) >> 16) // piece_strings * piece_strings
+                    bucket, inner, place = _slots(body[base:base + piece_strings + 2 * REPEAT_BYTES], places - (base << 16))
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (bucket, inner, np.full(len(place), doc.as_py()), place + (base << 16))], ["bucket", "inner", "doc", "place"])
 
     rows = "bucket long, inner long, doc long, place long"
     found = settle(neighbours(texts.mapInArrow(anchors, rows)).groupBy("doc").agg(
         F.collect_list(F.when(F.col("same"), F.col("place"))).alias("places"), F.collect_list(F.when(F.col("other"), F.col("place"))).alias("open")))
     asked = texts.join(found.where(F.size("open") > 0).select("doc", "open"), "doc").select("doc", "body", "open")
-    single = neighbours(asked.mapInArrow(singles, "bucket long, doc long, place long").select("bucket", F.lit(0).cast("long").alias("inner"), "doc", "place"))
-    single = settle(single.groupBy("doc").agg(
+    slot = settle(neighbours(asked.mapInArrow(slots, rows)))
+    single = settle(neighbours(_slot_strings(slot.where("other"))).groupBy("doc").agg(
         F.collect_list(F.when(F.col("same"), F.col("place"))).alias("places"),
         F.collect_list(F.when(F.col("other"), F.struct("bucket", "place"))).alias("ends")))
     # With one inner bucket for all, "other" marks just the ends of partitions. An end may have its only equals
     # beyond the border, so ends are compared with each other, also those that have an equal on their own side.
     ends = single.select("doc", F.inline("ends"))
     met = ends.join(ends.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket").groupBy("doc").agg(F.collect_list("place").alias("places"))
-    return found.select("doc", "places").union(single.select("doc", "places")).union(met).groupBy("doc").agg(F.flatten(F.collect_list("places")).alias("places"))
+    whole = slot.where("same").groupBy("doc").agg(F.collect_list("place").alias("places"))
+    return found.select("doc", "places").union(whole).union(single.select("doc", "places")).union(met).groupBy("doc").agg(F.flatten(F.collect_list("places")).alias("places"))
 
 
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", piece_strings: int = PIECE_STRINGS) -> DataFrame:
@@ -171,7 +201,7 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             sizes, removed, spans, kept = [], [], [], []
             for text, found in zip(batch.column("body"), batch.column("places")):
                 text, at = text.as_py(), np.sort(np.asarray(found.values)) if found.is_valid else np.zeros(0, np.int64)
-                first, end = at // 512, np.maximum.accumulate(at // 512 + at % 512 + REPEAT_BYTES - 1)
+                first, end = at >> 16, np.maximum.accumulate((at >> 16) + (at >> 8 & 255) + REPEAT_BYTES - 1)
                 apart = first[1:] > end[:-1]
                 first, end = first[np.append(True, apart)[:len(at)]], end[np.append(apart, True)[:len(at)]]
                 sizes.append(len(text))
