@@ -43,3 +43,20 @@ SELECT mid, ts AS valid_from, lead(ts) OVER (PARTITION BY mid ORDER BY ts) AS va
        traits.uid AS uid, traits.area AS area, traits.os AS os, traits.ch AS ch, traits.vs AS vs
 FROM changes
 """
+
+LINKED_DEVICES_SQL = STARTUP_CTES + """
+, links AS (
+    SELECT DISTINCT mid, nullif(uid, '') AS uid FROM decoded WHERE mid <> ''
+),
+reached AS (
+    WITH RECURSIVE steps AS (
+        SELECT DISTINCT mid, mid AS other FROM links
+        UNION
+        SELECT s.mid, b.mid FROM steps s JOIN links a ON a.mid = s.other JOIN links b ON b.uid = a.uid
+    )
+    SELECT * FROM steps
+)
+SELECT r.mid, min(r.other) AS person, count(DISTINCT r.other) AS devices, count(DISTINCT l.uid) AS users
+FROM reached r JOIN links l ON l.mid = r.other
+GROUP BY r.mid
+"""
