@@ -46,13 +46,17 @@ def history_writer(path: str, shards: int = DEFAULT_SHARDS, rows_per_bucket: int
         records = deliveries(batch, fields=["mid", *TRAITS, "ts"]).where("ts > 0")
         new = records.select("mid", "ts", F.struct("kafka_ts", "kafka_partition", "msg_offset").alias("arrival"), F.struct(*TRAITS).alias("traits"))
         moments, history = (LatestRows(batch, f"{path}/{name}", batch_id, ["mid"], shards) for name in ("moments", "periods"))
-        touched = moments.shards_of(new)
-        known = _newest_of_each_moment(new.union(moments.read(touched, MOMENTS_SCHEMA))).persist()
+        # Kept, so that the batch is read and decoded once for both its shards and its rows.
+        known = newest = _newest_of_each_moment(new).persist()
         try:
+            touched = moments.shards_of(newest)
+            if touched & moments.versions.keys():
+                known = _newest_of_each_moment(newest.union(moments.read(touched, MOMENTS_SCHEMA))).persist()
             moments.write(known, touched, all_filled=True)
             history.write(periods(known, rows_per_bucket), touched, all_filled=True)
         finally:
             known.unpersist()
+            newest.unpersist()
     return write
 
 

@@ -49,6 +49,30 @@ def test_history_does_not_depend_on_the_order_of_batches(spark, data_root, tmp_p
     assert not diff_rows(spark_rows(histories.read_history(spark, str(tmp_path), 2)), spark_rows(histories.device_history(spark, folder)))
 
 
+def test_each_batch_is_read_once(spark, tmp_path):
+    write, rows_read = histories.history_writer(str(tmp_path), shards=4), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    for batch_id in range(2):
+        records = topic(spark, [(batch_id * 50 + i, startup(i + 1, f"u{batch_id}", f"m{i % 7}")) for i in range(50)])
+        write(records.mapInArrow(counted, records.schema), batch_id)
+        assert rows_read.value == 50 * (batch_id + 1)
+
+
+def test_odd_records_of_the_first_and_of_later_batches(spark, tmp_path):
+    write = histories.history_writer(str(tmp_path), shards=4)
+    odd = [(0, startup(10, "a", None)), (1, startup(10, "a", "")), (2, startup(0, "a")), (3, startup(None, "a")), (4, None),
+           (5, startup(10, "a")), (5, startup(10, "a")), (6, startup(10, None)), (7, startup(20, None)), (8, startup(30, ""))]
+    for batch_id, records in enumerate(([], odd, odd)):
+        write(topic(spark, records), batch_id)
+    got = histories.read_history(spark, str(tmp_path), 2).select("mid", "valid_from", "valid_to", "uid").collect()
+    assert sorted(map(tuple, got), key=lambda row: row[:2]) == [("", 10, None, "a"), ("m", 10, 30, None), ("m", 30, None, "")]
+
+
 def persons_by_search(pairs):
     users, devices = defaultdict(set), defaultdict(set)
     for mid, uid in pairs:
