@@ -26,6 +26,8 @@ from pyspark.sql import types as T
 
 # Rows per (key, bucket) group to aim for when a width is derived from the data.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Groups that keys are counted in to find large ones. Together they should hold far more rows than one key.
+KEY_GROUPS = 65_536
 
 
 def bucket_width(df: DataFrame, order_value: Column, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
@@ -49,6 +51,14 @@ def bucket_width(df: DataFrame, order_value: Column, rows_per_bucket: int = DEFA
     return min(max(1, math.ceil((hi - lo + 1) * rows_per_bucket / inside)), 2 ** 63 - 1)
 
 
+def has_large_key(df: DataFrame, keys: list[str], rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> bool:
+    """Whether a key may have more than a tenth of ``rows_per_bucket`` rows. Smaller ones need no buckets: a task takes many of
+    them. Rows are counted by hash of the key, so that what is shuffled does not grow with the number of keys."""
+    group = F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS)).alias("group")
+    largest = df.groupBy(group).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    return largest is not None and largest * 10 > rows_per_bucket
+
+
 def floor_bucket(order_value: Column, width: int) -> Column:
     """Bucket id of an integer value: the largest multiple of ``width`` not above it.
     Non-decreasing in the value, exact in integer arithmetic."""
@@ -186,12 +196,21 @@ def running_sum(df: DataFrame, keys: list[str], order: list[Column | str], bucke
     return joined.select(*cols)
 
 
-def with_neighbours(df: DataFrame, keys: list[str], order: list[str], bucket: Column, columns: list[str]) -> DataFrame:
+def with_neighbours(df: DataFrame, keys: list[str], order: list[str], bucket: Column | None, columns: list[str]) -> DataFrame:
     """Adds ``before`` and ``after``: ``columns`` of the key's previous and next row in ``order`` as structs, null at its ends,
     and ``position``, counted from 1. ``bucket`` is as in :func:`running_count`; neighbours are also found across buckets,
-    from a small table of each bucket's first and last row. ``order`` must tell a key's rows apart."""
-    staged, slots, part, types = _stage(df, keys, bucket)
+    from a small table of each bucket's first and last row. ``order`` must tell a key's rows apart.
+
+    Without a ``bucket`` each key is worked on whole, in one shuffle, which rows already placed by ``keys`` do not need
+    again. That suits keys of few rows each, see :func:`has_large_key`."""
+    if bucket is None:
+        along = Window.partitionBy(*keys).orderBy(*order)
+        # Moved column by column: a struct of them would cross the shuffle next to the columns themselves.
+        beside = lambda moved: F.when(moved(F.lit(True)).over(along), F.struct(*[moved(c).over(along).alias(c) for c in columns]))
+        return df.select(*keys, *[c for c in df.columns if c not in keys], beside(F.lag).alias("before"), beside(F.lead).alias("after"),
+                         F.row_number().over(along).cast("long").alias("position"))
     row, place = F.struct(*columns), F.struct(*order)
+    staged, slots, part, types = _stage(df, keys, bucket)
     inside, across = Window.partitionBy(*part).orderBy(*order), Window.partitionBy(*slots).orderBy("__b")
     edges = staged.groupBy(*part).agg(F.min_by(row, place).alias("__first"), F.max_by(row, place).alias("__last"), F.count(F.lit(1)).alias("__n"))
     edges = edges.select(*part, F.lag("__last").over(across).alias("__in"), F.lead("__first").over(across).alias("__out"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import smallest_reachable
-from ..operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_width, floor_bucket, with_neighbours
+from ..operators.ordered import DEFAULT_ROWS_PER_BUCKET, bucket_width, floor_bucket, has_large_key, with_neighbours
 from ..session import job_folder
 from ..streaming.latest_rows import DEFAULT_SHARDS, LatestRows
 from .devices import deliveries
@@ -29,7 +29,9 @@ def _newest_of_each_moment(moments: DataFrame) -> DataFrame:
 def periods(moments: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """From one row per device ``mid`` and ``ts`` with its ``traits``: the longest periods without a change. ``valid_to`` is the start of
     the device's next period, null for its last. A device with very many rows is split over buckets of time."""
-    bucket = floor_bucket(F.col("ts"), bucket_width(moments, F.col("ts"), rows_per_bucket))
+    bucket = None
+    if has_large_key(moments, ["mid"], rows_per_bucket):
+        bucket = floor_bucket(F.col("ts"), bucket_width(moments, F.col("ts"), rows_per_bucket))
     seen = with_neighbours(moments.select("mid", "ts", "traits"), ["mid"], ["ts"], bucket, ["traits"])
     changes = seen.where(F.col("before").isNull() | ~F.col("before.traits").eqNullSafe(F.col("traits"))).select("mid", "ts", "traits")
     return with_neighbours(changes, ["mid"], ["ts"], bucket, ["ts"]).select(

@@ -73,6 +73,15 @@ def test_odd_records_of_the_first_and_of_later_batches(spark, tmp_path):
     assert sorted(map(tuple, got), key=lambda row: row[:2]) == [("", 10, None, "a"), ("m", 10, 30, None), ("m", 30, None, "")]
 
 
+def test_devices_of_few_records_take_one_shuffle(spark):
+    rows = [(mid, ts, (None if ts % 5 == 0 else "u" * (ts // 4 % 3),)) for mid in (None, "", "a", "b") for ts in range(-20, 20)]
+    moments = spark.createDataFrame(rows, "mid string, ts long, traits struct<uid string>")
+    whole, cut = histories.periods(moments), histories.periods(moments, rows_per_bucket=6)
+    shuffles = lambda found: found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert shuffles(whole) == 1 < shuffles(cut)
+    assert whole.dtypes == cut.dtypes and not diff_rows(spark_rows(whole), spark_rows(cut))
+
+
 def persons_by_search(pairs):
     users, devices = defaultdict(set), defaultdict(set)
     for mid, uid in pairs:
