Topic audit shuffles its records from one scan, with shorter digests

Symptom: landed_topic_audit wrote seven times its input to shuffles and read twelve times its input back.
Evidence: gaps, copies and runs of retries were found in two passes that needed different columns, so Spark scanned, hashed and shuffled the records once for each; digests travelled as 64 characters.
Fix: one pass over the records marks gaps, copies and both ends of runs, and only these marks are compared again. Digests travel as 32 bytes. The search for neighbours now reads the same columns in both its branches, so they share one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 496 -> 311 s, shuffle 2.57 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.33 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 1598 -> 834 s, shuffle 15.44 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 1.98 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 403 MB; with hot keys, at 1 GB of input CPU 478 -> 306 s, shuffle 2.57 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.33 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -212,8 +212,11 @@ def with_neighbours(df: DataFrame, keys: list[str], order: list[str], bucket: Co
     row, place = F.struct(*columns), F.struct(*order)
     staged, slots, part, types = _stage(df, keys, bucket)
     inside, across = Window.partitionBy(*part).orderBy(*order), Window.partitionBy(*slots).orderBy("__b")
-    edges = staged.groupBy(*part).agg(F.min_by(row, place).alias("__first"), F.max_by(row, place).alias("__last"), F.count(F.lit(1)).alias("__n"))
-    edges = edges.select(*part, F.lag("__last").over(across).alias("__in"), F.lead("__first").over(across).alias("__out"),
+    # Whole rows, of which the wanted columns are taken afterwards: both branches then read the same columns, and Spark reuses the one exchange.
+    whole = F.struct(*[c for c in staged.columns if c not in part])
+    edges = staged.groupBy(*part).agg(F.min_by(whole, place).alias("__first"), F.max_by(whole, place).alias("__last"), F.count(F.lit(1)).alias("__n"))
+    wanted = lambda edge: F.struct(*[F.col(f"{edge}.{c}") for c in columns])
+    edges = edges.select(*part, F.lag(wanted("__last")).over(across).alias("__in"), F.lead(wanted("__first")).over(across).alias("__out"),
                          (F.sum("__n").over(across.rowsBetween(Window.unboundedPreceding, 0)) - F.col("__n")).alias("__base"))
     local = staged.select("*", F.lag(row).over(inside).alias("__lag"), F.lead(row).over(inside).alias("__lead"), F.row_number().over(inside).alias("__pos"))
     joined = local.join(edges, on=part, how="left")

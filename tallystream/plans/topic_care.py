@@ -25,23 +25,28 @@ def audit(raw: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Dat
     key = F.concat(F.coalesce(F.octet_length("msg_key").cast("string"), F.lit("none")), F.lit(":"), F.coalesce("msg_key", F.lit("")))
     bucket = floor_bucket(offset, bucket_width(raw, offset, rows_per_bucket))
     # Copies of a record have its content too, so they are counted by hash aggregation on all of it.
-    records = (raw.select(*PARTITION, "msg_offset", F.sha2(F.concat(key, F.col("value")), 256).alias("content"))
+    records = (raw.select(*PARTITION, "msg_offset", F.unhex(F.sha2(F.concat(key, F.col("value")), 256)).alias("content"))
                .groupBy(*PARTITION, "msg_offset", "content").agg(F.count(F.lit(1)).alias("copies")))
     placed = with_neighbours(records, PARTITION, ["msg_offset"], bucket, ["msg_offset", "content"])
 
-    def finding(kind: str, first: Column, last: Column, cnt: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), first.alias("first_offset"), last.alias("last_offset"), cnt.cast("long").alias("cnt"))
+    def mark(kind: str, at: Column, number: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), at.alias("msg_offset"), number.cast("long").alias("number"))
 
+    # One pass over the records marks all that is worth reporting: findings, and the first and last record of each run.
     gap = offset - F.col("before.msg_offset") - 1
-    single = placed.select(*PARTITION, F.inline(F.array_compact(F.array(
-        F.when(gap > 0, finding("missing", F.col("before.msg_offset") + 1, offset - 1, gap)),
-        F.when(F.col("copies") > 1, finding("redelivered", offset, offset, F.col("copies") - 1))))))
-
     same = lambda side: F.coalesce(F.col(f"{side}.content") == F.col("content"), F.lit(False))
-    ends = placed.where(same("before") != same("after")).select(*PARTITION, "msg_offset", F.col("position").alias("place"), same("after").alias("starts"))
-    runs = with_neighbours(ends, PARTITION, ["msg_offset"], bucket, ["msg_offset", "place"]).where("starts")
-    retries = runs.select(*PARTITION, finding("retry", offset, F.col("after.msg_offset"), F.col("after.place") - F.col("place")).alias("run"))
-    return single.union(retries.select(*PARTITION, "run.*"))
+    marks = placed.select(*PARTITION, F.inline(F.array_compact(F.array(
+        F.when(gap > 0, mark("missing", F.col("before.msg_offset") + 1, gap)),
+        F.when(F.col("copies") > 1, mark("redelivered", offset, F.col("copies") - 1)),
+        F.when(same("before") != same("after"), mark("retry", offset, F.col("position")))))))
+
+    # First and last records of runs take turns, so every other mark of a run begins one and the mark after it ends it.
+    found = with_neighbours(marks, [*PARTITION, "kind"], ["msg_offset", "number"], bucket, ["msg_offset", "number"])
+    kind, number = F.col("kind"), F.col("number")
+    last = F.when(kind == "missing", offset + number - 1).when(kind == "redelivered", offset).otherwise(F.col("after.msg_offset"))
+    cnt = F.when(kind == "retry", F.col("after.number") - number).otherwise(number)
+    return found.where((kind != "retry") | (F.col("position") % 2 == 1)).select(
+        *PARTITION, "kind", offset.alias("first_offset"), last.alias("last_offset"), cnt.alias("cnt"))
 
 
 def landed_topic_audit(spark: SparkSession, folder: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:

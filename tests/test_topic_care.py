@@ -1,6 +1,8 @@
 """The archive by day over several runs, and findings of the topic audit. All records are made up."""
 
 import os
+import random
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
@@ -51,3 +53,39 @@ def test_findings_of_the_audit(spark):
     for rows_per_bucket in (1, 1000):
         got = {tuple(row)[2:] for row in topic_care.audit(raw, rows_per_bucket).collect()}
         assert got == {("missing", 5, 6, 2), ("missing", 11, 11, 1), ("redelivered", 8, 8, 2), ("retry", 3, 7, 2)}
+
+
+AUDITED = "topic string, kafka_partition int, msg_offset long, msg_key string, value string"
+
+
+def findings_by_search(rows):
+    place = lambda row: row[:2]
+    for partition, group in groupby(sorted(set(rows), key=lambda row: row[:3]), key=place):
+        group = list(group)
+        for one, two in zip(group, group[1:]):
+            if two[2] - one[2] > 1:
+                yield *partition, "missing", one[2] + 1, two[2] - 1, two[2] - one[2] - 1
+        yield from ((*partition, "redelivered", row[2], row[2], rows.count(row) - 1) for row in group if rows.count(row) > 1)
+        while group:
+            run = [row for i, row in enumerate(group) if i == 0 or row[4] is not None and all(other[3:] == group[0][3:] for other in group[:i + 1])]
+            if len(run) > 1:
+                yield *partition, "retry", run[0][2], run[-1][2], len(run) - 1
+            group = group[len(run):]
+
+
+def test_findings_equal_a_plain_search(spark):
+    draw = random.Random(5)
+    rows = [("t", partition, offset, draw.choice([None, "", "k"]) if offset % 4 == 0 else "k", draw.choice([None, "", "v", "v", "v"]))
+            for partition in (0, 1) for offset in range(120) if draw.random() < 0.8]
+    rows += draw.choices(rows, k=40)
+    for rows_per_bucket in (7, 1000):
+        got = topic_care.audit(spark.createDataFrame(rows, AUDITED), rows_per_bucket).collect()
+        assert sorted(map(tuple, got)) == sorted(findings_by_search(rows))
+    assert topic_care.audit(spark.createDataFrame([], AUDITED)).collect() == []
+
+
+def test_the_audit_shuffles_records_from_one_scan(spark, data_root):
+    found = topic_care.audit(startup_raw(spark, os.path.join(data_root, "odd")))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in plan and plan.count("FileScan") == 1
