@@ -27,7 +27,8 @@ def audit(raw: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Dat
     # Copies of a record have its content too, so they are counted by hash aggregation on all of it.
     records = (raw.select(*PARTITION, "msg_offset", F.unhex(F.sha2(F.concat(key, F.col("value")), 256)).alias("content"))
                .groupBy(*PARTITION, "msg_offset", "content").agg(F.count(F.lit(1)).alias("copies")))
-    placed = with_neighbours(records, PARTITION, ["msg_offset"], bucket, ["msg_offset", "content"])
+    # With all columns asked for, the search for neighbours needs one shuffle of the records instead of two.
+    placed = with_neighbours(records, PARTITION, ["msg_offset"], bucket, ["msg_offset", "content", "copies"])
 
     def mark(kind: str, at: Column, number: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), at.alias("msg_offset"), number.cast("long").alias("number"))
